@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from voltstack.operators.sizing import bounded_broadcast
 
 
-def year_coverage(versions: DataFrame, key: str, first_year: Column, last_year: Column) -> DataFrame:
-    """(key, lookup_year, version columns…): the version answering for each year.
+def year_coverage(versions: DataFrame, key: str, base_year: Column, last_year: Column) -> DataFrame:
+    """(key, lookup_year, version columns...): the version answering for each year.
 
     A version of year Y answers for Y up to the year before the key's next
-    version; the newest answers up to ``last_year``. A version with NULL year
-    counts as valid from the start (``first_year``). Ties on a year keep the
-    version listed last by the dimension key (``_tie``).
+    version; the newest answers up to ``last_year`` (the newest version year of
+    all keys). A version with NULL year counts as valid from the start, here
+    ``base_year`` (one before the oldest version year).
     """
     w = Window.partitionBy(key).orderBy(F.col("year").asc_nulls_first(), F.col("_tie"))
-    lo = F.coalesce(F.col("year"), first_year)
-    nxt = F.lead(F.coalesce(F.col("year"), first_year)).over(w)
+    lo = F.coalesce(F.col("year"), base_year)
+    nxt = F.lead(F.coalesce(F.col("year"), base_year)).over(w)
     hi = F.coalesce(nxt - 1, F.greatest(last_year, lo))
     spans = versions.withColumn("_lo", lo).withColumn("_hi", hi)
     spans = spans.filter(F.col("_hi") >= F.col("_lo"))
@@ -38,21 +38,23 @@ def asof_year_lookup(facts: DataFrame, fact_key: str, fact_year: Column, version
 
     A fact with no applicable version gets key 0 and NULL carried columns.
     ``prefer_last`` breaks ties between versions of one year by the larger
-    dimension key (else the smaller).
+    dimension key (else the smaller). The fact year is clamped into the
+    versions' year range, so the expansion depends only on the versions.
     """
-    years = facts.select(fact_year.alias("y"))
-    bounds = years.agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
-    first_year = bounds.select(F.col("lo") - lag_years).scalar()
-    last_year = bounds.select(F.col("hi") - lag_years).scalar()
     tie = F.col(id_col) if prefer_last else -F.col(id_col)
-    v = versions.select(F.col(version_key).alias("_vkey"), "year", id_col, *carry, tie.alias("_tie"))
-    cover = year_coverage(v, "_vkey", first_year, last_year)
+    v = versions.select(F.col(version_key).alias("_vkey"), F.col("year").cast("int").alias("year"), id_col, *carry,
+                        tie.alias("_tie"))
+    bounds = v.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    base_year = bounds.select(F.coalesce(F.col("lo") - 1, F.lit(0))).scalar()
+    last_year = bounds.select(F.coalesce(F.col("hi"), F.lit(0))).scalar()
+    cover = year_coverage(v, "_vkey", base_year, last_year)
     cover = (cover.groupBy("_vkey", "lookup_year")
              .agg(F.max(F.struct("year", "_tie", id_col, *carry)).alias("_v"))
              .select("_vkey", "lookup_year", F.col(f"_v.{id_col}").alias(id_col),
                      *[F.col(f"_v.{c}").alias(c) for c in carry]))
     cover = bounded_broadcast(cover, "dimension")
-    joined = facts.withColumn("_fyear", fact_year - lag_years).join(
+    clamped = F.greatest(F.least(fact_year - lag_years, last_year), base_year)
+    joined = facts.withColumn("_fyear", clamped).join(
         cover, (F.col(fact_key) == F.col("_vkey")) & (F.col("_fyear") == F.col("lookup_year")), "left")
     return (joined.withColumn(id_col, F.coalesce(F.col(id_col), F.lit(0)).cast("int"))
             .drop("_vkey", "lookup_year", "_fyear"))

@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # MIN/MAX/COUNT of plain columns answered from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
