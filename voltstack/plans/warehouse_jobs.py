@@ -59,10 +59,14 @@ FACT_KEY_DIMENSION = {
 class Warehouse:
     """Lazily built dimensions and fact inputs over one staging folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, time_step_minutes: int = 60, lag_years: int = 0):
+    def __init__(self, spark: SparkSession, data_dir: str, time_step_minutes: int = 60, lag_years: int = 0,
+                 overrides: dict[str, DataFrame] | None = None, staged_weather: DataFrame | None = None,
+                 date_range: tuple | None = None):
         apply_job_conf(spark)
         self.spark = spark
-        self.st = Staging(spark, data_dir)
+        self.st = Staging(spark, data_dir, overrides)
+        self.staged_weather = staged_weather
+        self.date_range = date_range
         self.time_step_minutes = time_step_minutes
         self.lag_years = lag_years
         self._dims: dict[str, DataFrame] = {}
@@ -89,9 +93,12 @@ class Warehouse:
         return self.dimension("dim_date")
 
     def build_dim_date(self) -> DataFrame:
-        grid = self.st.grid_readings
-        start = F.to_date(grid.select(F.min("timestamp")).scalar())
-        end = F.to_date(grid.select(F.max("timestamp")).scalar())
+        if self.date_range is not None:
+            start, end = (F.lit(d).cast("date") for d in self.date_range)
+        else:
+            grid = self.st.grid_readings
+            start = F.to_date(grid.select(F.min("timestamp")).scalar())
+            end = F.to_date(grid.select(F.max("timestamp")).scalar())
         return D.dim_date(self.spark, start, end, self.st.public_holidays)
 
     def dim_time(self) -> DataFrame:
@@ -137,14 +144,17 @@ class Warehouse:
         return self._dims[name]
 
     # -------------------------------------------------------- fact steps
-    def energy(self) -> DataFrame:
+    def energy(self, current: DataFrame | None = None) -> DataFrame:
         """Consolidated energy with renewable share and forecast deviation per row."""
-        cons = E.renewable_share(E.energy_consolidate(self.current))
+        cons = E.renewable_share(E.energy_consolidate(self.current if current is None else current))
         return cons.withColumn("consumption_deviation",
                                E.deviation_expr(F.col("actual_consumption"), F.col("forecasted_consumption")))
 
     def weather_utc(self, drop_implausible: bool = False) -> DataFrame:
         """Weather per city and UTC hour: condition, daily range, defaults and degree days."""
+        if self.staged_weather is not None:
+            # Decoded from payloads: already in UTC with condition, range and defaults.
+            return WX.weather_climate_join(self.staged_weather, self.st.climate_daily)
         w = WX.collapse_repeats(self.st.table("weather_hourly", with_landing_order=True))
         if drop_implausible:
             w = w.withColumn("temperature_avg", W.plausible_temperature())
@@ -157,14 +167,14 @@ class Warehouse:
         })
         return WX.weather_climate_join(w, self.st.climate_daily)
 
-    def energy_weather(self) -> DataFrame:
+    def energy_weather(self, current: DataFrame | None = None) -> DataFrame:
         """Energy rows left-joined to the same-hour weather of every city of the country."""
         weather = self.weather_utc().select(
             F.col("timestamp_utc").alias("timestamp"), F.col("country_code").alias("country"), "subzone_code",
             "weather_condition", "temperature_avg", "temperature_min", "temperature_max", "humidity",
             F.col("precipitation").cast("decimal(8,2)").alias("precipitation"), "wind_speed", "wind_direction",
             "cloud_cover", "solar_radiation", "air_pressure", "heating_degree_days", "cooling_degree_days")
-        return self.energy().join(weather, ["timestamp", "country"], "left")
+        return self.energy(current).join(weather, ["timestamp", "country"], "left")
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Add the seven dimension keys (0 on a miss) and the profile population."""
@@ -183,9 +193,13 @@ class Warehouse:
                                  "profile_id", carry=("population",), lag_years=self.lag_years, prefer_last=False)
         return out
 
-    def fact_rows(self, zero_fill: bool = True) -> DataFrame:
-        """The energy-weather fact: one row per (timestamp, zone_code, generation_type, subzone_code)."""
-        rows = self.with_keys(self.energy_weather())
+    def fact_rows(self, zero_fill: bool = True, current: DataFrame | None = None) -> DataFrame:
+        """The energy-weather fact: one row per (timestamp, zone_code, generation_type, subzone_code).
+
+        ``current`` restricts the build to given current readings (a refresh
+        of some zone-hours); by default all staged readings are used.
+        """
+        rows = self.with_keys(self.energy_weather(current))
         pop = F.col("population")
         rows = rows.withColumn(
             "per_capita_consumption",

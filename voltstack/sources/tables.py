@@ -45,13 +45,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 class Staging:
-    """Lazy access to the staged tables of one data folder."""
+    """Lazy access to the staged tables of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``overrides`` replaces named tables by frames computed in the same run
+    (for example series just decoded from landed payloads).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str, with_landing_order: bool = False) -> DataFrame:
+        if name in self.overrides:
+            df = self.overrides[name]
+            if with_landing_order and LANDING_ORDER not in df.columns:
+                order = F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
+                df = df.withColumn(LANDING_ORDER, order)
+            return df
         return read_table(self.spark, self.data_dir, name, with_landing_order)
 
     def __getattr__(self, name: str) -> DataFrame:
