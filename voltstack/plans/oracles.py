@@ -1,11 +1,12 @@
 """DuckDB SQL stating what jobs return, over the staged tables registered as views by name.
 
-Used by the test suite to check the Spark jobs against an independent
-formulation.
+Each statement lives beside its job; this module gathers them by job name.
 """
 
 from __future__ import annotations
 
 from voltstack.plans.energy_jobs import SQL as ENERGY_SQL
+from voltstack.plans.indicator_jobs import SQL as INDICATOR_SQL
+from voltstack.plans.weather_jobs import SQL as WEATHER_SQL
 
-ORACLE_SQL: dict[str, str] = {**ENERGY_SQL}
+ORACLE_SQL: dict[str, str] = {**ENERGY_SQL, **WEATHER_SQL, **INDICATOR_SQL}
