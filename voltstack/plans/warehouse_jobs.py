@@ -420,10 +420,14 @@ def _audit_row(fact: DataFrame, wh: Warehouse, suffix: str) -> DataFrame:
 
 
 def quality_audit_repair(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Audit the fact, repair it (written), and audit again: one row per check with before and after."""
+    """Audit the fact, repair it (written), and audit again: one row per check with before and after.
+
+    The fact is written once and both audits read written tables, so the
+    fact plan runs once and the audits start from a short lineage.
+    """
     wh = Warehouse(spark, data_dir)
     store = store or TableStore(spark)
-    fact = wh.fact_rows()
+    fact = write_fact(store, wh.fact_rows())
     repaired = write_fact(store, orphan_key_repair_of(fact, wh), "fact_energy_weather_repaired")
     before = Q.to_rows(_audit_row(fact, wh, "before"), "check_name", "before")
     after = Q.to_rows(_audit_row(repaired, wh, "after"), "check_name", "after")
@@ -432,10 +436,10 @@ def quality_audit_repair(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def null_repair(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Profile fact NULLs, fill sentinels, verify none remain; the fact is rewritten only when the gate passes."""
+    """Profile fact NULLs, fill sentinels, verify none remain; the not-null fact is written only when the gate passes."""
     wh = Warehouse(spark, data_dir)
     store = store or TableStore(spark)
-    fact = wh.fact_rows()
+    fact = write_fact(store, wh.fact_rows())
     filled = Q.sentinel_fill(fact)
     before = Q.null_profile(fact, "fact").select("column_name", F.col("null_count").alias("nulls_before"))
     after = Q.null_profile(filled, "fact").select("column_name", F.col("null_count").alias("nulls_after"))
