@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltstack.operators.sizing import bounded_broadcast
+from voltstack.operators.sizing import bounded_broadcast, row_bound
 
 
 def year_coverage(versions: DataFrame, key: str, base_year: Column, last_year: Column) -> DataFrame:
@@ -44,15 +44,17 @@ def asof_year_lookup(facts: DataFrame, fact_key: str, fact_year: Column, version
     tie = F.col(id_col) if prefer_last else -F.col(id_col)
     v = versions.select(F.col(version_key).alias("_vkey"), F.col("year").cast("int").alias("year"), id_col, *carry,
                         tie.alias("_tie"))
-    bounds = v.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    base_year = bounds.select(F.coalesce(F.col("lo") - 1, F.lit(0))).scalar()
-    last_year = bounds.select(F.coalesce(F.col("hi"), F.lit(0))).scalar()
+    # Year bounds of the (small) version table, read once and used as literals.
+    lo, hi, n = v.agg(F.min("year"), F.max("year"), F.count(F.lit(1))).first()
+    base_year = F.lit((lo - 1) if lo is not None else 0)
+    last_year = F.lit(hi if hi is not None else 0)
+    span = (hi - lo + 2) if lo is not None else 1
     cover = year_coverage(v, "_vkey", base_year, last_year)
     cover = (cover.groupBy("_vkey", "lookup_year")
              .agg(F.max(F.struct("year", "_tie", id_col, *carry)).alias("_v"))
              .select("_vkey", "lookup_year", F.col(f"_v.{id_col}").alias(id_col),
                      *[F.col(f"_v.{c}").alias(c) for c in carry]))
-    cover = bounded_broadcast(cover, "dimension")
+    cover = bounded_broadcast(cover, "dimension", known_rows=n * span)
     clamped = F.greatest(F.least(fact_year - lag_years, last_year), base_year)
     joined = facts.withColumn("_fyear", clamped).join(
         cover, (F.col(fact_key) == F.col("_vkey")) & (F.col("_fyear") == F.col("lookup_year")), "left")
@@ -69,7 +71,8 @@ def key_lookup(facts: DataFrame, dim: DataFrame, fact_cols: list[Column], dim_co
     """
     agg = F.max(id_col) if last_wins else F.min(id_col)
     d = dim.groupBy(*dim_cols).agg(agg.alias(id_col))
-    d = bounded_broadcast(d.select(*[F.col(c).alias(f"_d_{c}") for c in dim_cols], id_col), "dimension")
+    d = bounded_broadcast(d.select(*[F.col(c).alias(f"_d_{c}") for c in dim_cols], id_col), "dimension",
+                          known_rows=row_bound(dim))
     cond = None
     for fc, dc in zip(fact_cols, dim_cols):
         part = fc == F.col(f"_d_{dc}")

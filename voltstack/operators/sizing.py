@@ -22,9 +22,26 @@ ROW_BOUNDS = {
 }
 
 
-def bounded_broadcast(df: DataFrame, kind: str, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most the bound's rows, else ``df`` unchanged."""
+def bounded_broadcast(df: DataFrame, kind: str, max_rows: int | None = None,
+                      known_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most the bound's rows, else ``df`` unchanged.
+
+    ``known_rows`` is an upper bound already established (for example the row
+    count of the dimension ``df`` was derived from); then no counting job runs.
+    """
     bound = max_rows if max_rows is not None else ROW_BOUNDS[kind]
-    if df.limit(bound + 1).count() <= bound:
+    rows = known_rows if known_rows is not None else df.limit(bound + 1).count()
+    if rows <= bound:
         return F.broadcast(df)
     return df
+
+
+def row_bound(df: DataFrame) -> int | None:
+    """The row bound recorded on a frame by :func:`with_row_bound`, if any."""
+    return getattr(df, "_voltstack_rows", None)
+
+
+def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` has at most ``rows`` rows (kept on the frame object)."""
+    df._voltstack_rows = rows
+    return df

@@ -20,51 +20,66 @@ WEATHER_COLUMNS = ("timestamp", "country_code", "zone_name", "subzone_code", "su
                    "cloud_cover", "air_pressure", "solar_radiation", "latitude", "longitude")
 
 
+LOCAL_DATE = "_local_date"
+
+
+def by_city_day(weather: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add the local date and hash-partition by (subzone_code, local date).
+
+    De-duplication, the repeated-hour ranking, the daily temperature range and
+    the join to daily climate are all keyed by a superset of these columns, so
+    they run inside this one partitioning without further shuffles.
+    """
+    w = weather.withColumn(LOCAL_DATE, F.to_date("timestamp"))
+    keys = ["subzone_code", LOCAL_DATE]
+    return w.repartition(partitions, *keys) if partitions else w.repartition(*keys)
+
+
 def collapse_repeats(df: DataFrame, columns=WEATHER_COLUMNS) -> DataFrame:
     """Exact repeated rows collapse to one, keeping the first landing position."""
+    keys = list(columns) + ([LOCAL_DATE] if LOCAL_DATE in df.columns else [])
     if LANDING_ORDER in df.columns:
-        return df.groupBy(*columns).agg(F.min(LANDING_ORDER).alias(LANDING_ORDER))
-    return df.select(*columns).distinct()
+        return df.groupBy(*keys).agg(F.min(LANDING_ORDER).alias(LANDING_ORDER))
+    return df.select(*keys).distinct()
 
 
 def zone_timezones(registry: DataFrame) -> DataFrame:
     """(zone_name, timezone) pairs of the registry, a bounded lookup."""
-    return bounded_broadcast(registry.select("zone_name", "timezone").dropDuplicates(["zone_name"]),
+    return bounded_broadcast(registry.groupBy("zone_name").agg(F.min("timezone").alias("timezone")),
                              "zone_registry")
 
 
-def to_utc(weather: DataFrame, registry: DataFrame) -> DataFrame:
+def to_utc(weather: DataFrame, registry: DataFrame, collapsed: bool = False) -> DataFrame:
     """Add ``timezone`` and ``timestamp_utc`` to weather rows.
 
     The time zone is the one of the registry zone with the row's zone_name;
-    unknown zones give NULL. In a repeated local hour the city's first row in
-    landing order is summer time and any other row standard time; a local time
-    in the skipped spring hour moves forward. Only rows in a repeated hour are
-    ranked, so the ordering window touches a handful of rows a year per city.
+    unknown zones give NULL. In a repeated local hour the city's first
+    distinct reading in landing order is summer time and any other standard
+    time; a local time in the skipped spring hour moves forward. The ranking
+    windows are keyed by (subzone_code, local date, ...), so on input from
+    :func:`by_city_day` they need no shuffle. ``collapsed`` says exact repeats
+    were already collapsed, so each row's landing order is its first.
     """
-    tz = zone_timezones(registry)
-    w = weather.join(tz, "zone_name", "left")
+    w = weather if LOCAL_DATE in weather.columns else weather.withColumn(LOCAL_DATE, F.to_date("timestamp"))
+    w = w.join(zone_timezones(registry), "zone_name", "left")
     first_utc = T.local_to_utc("timestamp", "timezone")
-    w = w.withColumn("timestamp_utc", first_utc).withColumn(
-        "_repeated", F.coalesce(T.is_repeated_local_hour("timestamp", "timezone"), F.lit(False)))
-    plain = w.filter(~F.col("_repeated")).drop("_repeated")
-    repeated = w.filter(F.col("_repeated")).drop("_repeated")
-    if LANDING_ORDER in weather.columns:
-        # Distinct readings of the same city and local hour, ranked by first landing.
-        content = [c for c in weather.columns if c != LANDING_ORDER]
-        first_seen = F.min(LANDING_ORDER).over(Window.partitionBy(*content))
-        ranked = repeated.withColumn("_first_seen", first_seen).withColumn(
-            "_occurrence", F.dense_rank().over(Window.partitionBy("subzone_code", "timestamp").orderBy("_first_seen")))
-        repeated = ranked.withColumn(
-            "timestamp_utc",
-            F.when(F.col("_occurrence") > 1, F.col("timestamp_utc") + F.expr("INTERVAL 1 HOUR"))
-            .otherwise(F.col("timestamp_utc"))).drop("_first_seen", "_occurrence")
-    return plain.unionByName(repeated)
+    repeated = F.coalesce(T.is_repeated_local_hour("timestamp", "timezone"), F.lit(False))
+    if LANDING_ORDER in w.columns:
+        content = [c for c in weather.columns if c not in (LANDING_ORDER, LOCAL_DATE)]
+        first_seen = (F.col(LANDING_ORDER) if collapsed
+                      else F.min(LANDING_ORDER).over(Window.partitionBy("subzone_code", LOCAL_DATE, *content)))
+        w = w.withColumn("_first_seen", first_seen)
+        occurrence = F.dense_rank().over(
+            Window.partitionBy("subzone_code", LOCAL_DATE, "timestamp").orderBy("_first_seen"))
+        utc = F.when(repeated & (occurrence > 1), first_utc + F.expr("INTERVAL 1 HOUR")).otherwise(first_utc)
+        return w.withColumn("timestamp_utc", utc).drop("_first_seen")
+    return w.withColumn("timestamp_utc", first_utc)
 
 
 def daily_temperature_range(weather: DataFrame, temperature: str = "temperature_avg") -> DataFrame:
     """Add min and max of non-NULL temperatures over the row's city and local date."""
-    w = Window.partitionBy("subzone_code", F.to_date("timestamp"))
+    day = F.col(LOCAL_DATE) if LOCAL_DATE in weather.columns else F.to_date("timestamp")
+    w = Window.partitionBy("subzone_code", day)
     return (weather.withColumn("temperature_min", F.min(temperature).over(w))
             .withColumn("temperature_max", F.max(temperature).over(w)))
 
@@ -102,18 +117,22 @@ def degree_days(climate: DataFrame) -> DataFrame:
 def weather_climate_join(weather: DataFrame, climate: DataFrame) -> DataFrame:
     """Add degree days of the city's local date; 0 when no climate row matches.
 
-    A matched day with a NULL mean keeps NULL degree days.
+    A matched day with a NULL mean keeps NULL degree days. The join key is
+    (subzone_code, local date), the partitioning of :func:`by_city_day`.
     """
     days = climate_by_city_day(climate).select(
-        "subzone_code", F.col("date").alias("_local_date"), "heating_degree_days", "cooling_degree_days",
+        "subzone_code", F.col("date").alias(LOCAL_DATE), "heating_degree_days", "cooling_degree_days",
         F.lit(True).alias("_matched"))
-    joined = weather.withColumn("_local_date", F.to_date("timestamp")).join(days, ["subzone_code", "_local_date"], "left")
+    had_date = LOCAL_DATE in weather.columns
+    w = weather if had_date else weather.withColumn(LOCAL_DATE, F.to_date("timestamp"))
+    joined = w.join(days, ["subzone_code", LOCAL_DATE], "left")
     matched = F.col("_matched").isNotNull()
-    return (joined.withColumn("heating_degree_days",
-                              F.when(matched, F.col("heating_degree_days")).otherwise(F.lit(0)).cast("decimal(5,2)"))
-            .withColumn("cooling_degree_days",
-                        F.when(matched, F.col("cooling_degree_days")).otherwise(F.lit(0)).cast("decimal(5,2)"))
-            .drop("_local_date", "_matched"))
+    out = (joined.withColumn("heating_degree_days",
+                             F.when(matched, F.col("heating_degree_days")).otherwise(F.lit(0)).cast("decimal(5,2)"))
+           .withColumn("cooling_degree_days",
+                       F.when(matched, F.col("cooling_degree_days")).otherwise(F.lit(0)).cast("decimal(5,2)"))
+           .drop("_matched"))
+    return out if had_date else out.drop(LOCAL_DATE)
 
 
 def weather_enriched_hourly(weather: DataFrame, climate: DataFrame, registry: DataFrame,
@@ -122,16 +141,16 @@ def weather_enriched_hourly(weather: DataFrame, climate: DataFrame, registry: Da
 
     Exact repeats collapse; implausible temperatures become NULL first (when
     ``drop_implausible``); then UTC time, condition, daily range, solar and
-    pressure defaults and degree days.
+    pressure defaults and degree days. One shuffle by (city, local date).
     """
-    w = collapse_repeats(weather)
+    w = collapse_repeats(by_city_day(weather))
     if drop_implausible:
         w = w.withColumn("temperature_avg", W.plausible_temperature())
-    w = to_utc(w, registry)
+    w = to_utc(w, registry, collapsed=True)
     w = with_condition(w)
     w = daily_temperature_range(w)
     w = w.withColumns({
         "solar_radiation": F.coalesce(F.col("solar_radiation"), W.solar_proxy()).cast("decimal(7,2)"),
         "air_pressure": F.coalesce(F.col("air_pressure"), F.lit(W.STANDARD_PRESSURE)).cast("decimal(7,2)"),
     })
-    return weather_climate_join(w, climate)
+    return weather_climate_join(w, climate).drop(LOCAL_DATE)

@@ -55,7 +55,7 @@ def first_city_weather(st: Staging, order_col: str) -> DataFrame:
     chosen = (w.groupBy("country_code").agg(F.min(F.struct(order_col, "subzone_code")).alias("c"))
               .select("country_code", F.col("c.subzone_code").alias("subzone_code")))
     w = w.join(chosen, ["country_code", "subzone_code"], "left_semi")
-    return WX.to_utc(w, st.zone_registry)
+    return WX.to_utc(w, st.zone_registry, collapsed=True)
 
 
 def load_hourly_weather(st: Staging, existing: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def time_location_spine(st: Staging, end=None, existing: DataFrame | None = None
     prices = PR.resolved_prices(st.day_ahead_prices, st.zone_registry)
     price = (prices.filter(F.col("price").isNotNull()).groupBy("zone_code", hour)
              .agg(F.avg("price").alias("price")))
-    w = WX.to_utc(WX.collapse_repeats(st.table("weather_hourly", with_landing_order=True)), st.zone_registry)
+    w = WX.to_utc(WX.collapse_repeats(st.table("weather_hourly", with_landing_order=True)), st.zone_registry,
+                  collapsed=True)
     city = (w.groupBy("zone_name").agg(F.min("subzone_code").alias("subzone_code")))
     banded = (w.join(city, ["zone_name", "subzone_code"], "left_semi")
               .groupBy("zone_name", F.col("timestamp_utc").alias("timestamp"))

@@ -22,6 +22,7 @@ from voltstack.operators import indicators as I
 from voltstack.operators import lookups as L
 from voltstack.operators import quality as Q
 from voltstack.operators import weather as WX
+from voltstack.operators.sizing import with_row_bound
 from voltstack.session import apply_job_conf
 from voltstack.sources.store import TableStore
 from voltstack.sources.tables import Staging
@@ -140,7 +141,8 @@ class Warehouse:
     def dimension(self, name: str) -> DataFrame:
         """Dimension ``name``, built once per job and kept in memory (dimensions are small)."""
         if name not in self._dims:
-            self._dims[name] = getattr(self, "build_" + name)().persist()
+            dim = getattr(self, "build_" + name)().persist()
+            self._dims[name] = with_row_bound(dim, dim.count())
         return self._dims[name]
 
     # -------------------------------------------------------- fact steps
@@ -155,17 +157,17 @@ class Warehouse:
         if self.staged_weather is not None:
             # Decoded from payloads: already in UTC with condition, range and defaults.
             return WX.weather_climate_join(self.staged_weather, self.st.climate_daily)
-        w = WX.collapse_repeats(self.st.table("weather_hourly", with_landing_order=True))
+        w = WX.collapse_repeats(WX.by_city_day(self.st.table("weather_hourly", with_landing_order=True)))
         if drop_implausible:
             w = w.withColumn("temperature_avg", W.plausible_temperature())
-        w = WX.to_utc(w, self.registry)
+        w = WX.to_utc(w, self.registry, collapsed=True)
         w = WX.with_condition(w)
         w = WX.daily_temperature_range(w)
         w = w.withColumns({
             "solar_radiation": F.coalesce(F.col("solar_radiation"), W.solar_proxy()).cast("decimal(8,2)"),
             "air_pressure": F.coalesce(F.col("air_pressure"), F.lit(W.STANDARD_PRESSURE)).cast("decimal(8,2)"),
         })
-        return WX.weather_climate_join(w, self.st.climate_daily)
+        return WX.weather_climate_join(w, self.st.climate_daily).drop(WX.LOCAL_DATE)
 
     def energy_weather(self, current: DataFrame | None = None) -> DataFrame:
         """Energy rows left-joined to the same-hour weather of every city of the country."""
