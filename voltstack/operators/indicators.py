@@ -186,7 +186,11 @@ def implausible_indicator(value="value", dataset="dataset_name", sector_rule: bo
 
 def indicator_wide_imputed(indicators: DataFrame) -> DataFrame:
     """Pivot, household size above 10 to NULL, then country defaults, energy poverty and profile class."""
-    wide = indicator_pivot(indicators)
+    return impute_wide(indicator_pivot(indicators))
+
+
+def impute_wide(wide: DataFrame) -> DataFrame:
+    """Imputations of :func:`indicator_wide_imputed` applied to an existing wide table."""
     wide = wide.withColumn("avg_household_size",
                            F.when(~(F.col("avg_household_size") > 10), F.col("avg_household_size")))
     wide = energy_poverty_impute(country_default_impute(wide))

@@ -31,22 +31,24 @@ def run_date(indicators: DataFrame) -> F.Column:
     return F.to_date(indicators.select(F.max("extracted_at")).scalar())
 
 
-def zone_dimension_from(indicators: DataFrame, registry: DataFrame) -> DataFrame:
-    return D.dim_bidding_zone(registry, I.indicator_pivot(indicators))
+def zone_dimension_from(indicators: DataFrame, registry: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    return D.dim_bidding_zone(registry, wide if wide is not None else I.indicator_pivot(indicators))
 
 
-def profile_dimension_from(indicators: DataFrame, registry: DataFrame) -> DataFrame:
-    dim = D.dim_socioeconomic_profile(registry, I.indicator_wide_imputed(indicators)).drop("profile_kind")
+def profile_dimension_from(indicators: DataFrame, registry: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    wide = wide if wide is not None else I.indicator_pivot(indicators)
+    dim = D.dim_socioeconomic_profile(registry, I.impute_wide(wide)).drop("profile_kind")
     return (dim.withColumn("business_key", F.concat(F.col("country_code"), F.lit("_"),
                                                     F.coalesce(F.col("year").cast("string"), F.lit(""))))
             .withColumn("row_hash", F.md5(D.canonical_text(*PROFILE_TRACKED))))
 
 
-def zone_merge(st: Staging) -> tuple[DataFrame, DataFrame]:
+def zone_merge(st: Staging, first_wide: DataFrame | None = None,
+               latest_wide: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge the zone dimension of the newest extraction into the state built from the first one."""
     iv = st.indicator_values
-    state = M.initial_versions(zone_dimension_from(I.first_extraction(iv), st.zone_registry))
-    staging = zone_dimension_from(iv, st.zone_registry)
+    state = M.initial_versions(zone_dimension_from(I.first_extraction(iv), st.zone_registry, first_wide))
+    staging = zone_dimension_from(iv, st.zone_registry, latest_wide)
     return M.scd2_merge(state, staging, run_date(iv))
 
 
@@ -67,15 +69,19 @@ def scd2_dimension_refresh(spark: SparkSession, data_dir: str, store: TableStore
     st = _staging(spark, data_dir)
     store = store or TableStore(spark)
     iv = st.indicator_values
-    zones, zone_log = zone_merge(st)
-    p_state = M.initial_versions(profile_dimension_from(I.first_extraction(iv), st.zone_registry))
-    profiles, profile_log = M.scd2_merge(p_state, profile_dimension_from(iv, st.zone_registry), run_date(iv))
-    store.replace(zones, "dim_bidding_zone_versions")
-    store.replace(profiles, "dim_socioeconomic_profile_versions")
+    first_wide = I.indicator_pivot(I.first_extraction(iv)).persist()
+    latest_wide = I.indicator_pivot(iv).persist()
+    zones, zone_log = zone_merge(st, first_wide, latest_wide)
+    p_state = M.initial_versions(profile_dimension_from(None, st.zone_registry, first_wide))
+    profiles, profile_log = M.scd2_merge(p_state, profile_dimension_from(None, st.zone_registry, latest_wide),
+                                         run_date(iv))
     log = (zone_log.withColumn("dimension", F.lit("dim_bidding_zone"))
            .unionByName(profile_log.withColumn("dimension", F.lit("dim_socioeconomic_profile"))))
-    written = store.replace(log, "scd2_change_log")
-    return written.groupBy("dimension", "change_type").agg(F.count(F.lit(1)).alias("changes"))
+    written = store.replace_all({"dim_bidding_zone_versions": zones, "dim_socioeconomic_profile_versions": profiles,
+                                 "scd2_change_log": log})
+    first_wide.unpersist()
+    latest_wide.unpersist()
+    return written["scd2_change_log"].groupBy("dimension", "change_type").agg(F.count(F.lit(1)).alias("changes"))
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:

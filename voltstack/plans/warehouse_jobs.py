@@ -8,6 +8,7 @@ country); dimension keys come from broadcast lookups of bounded dimensions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,12 @@ class Warehouse:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return I.indicator_pivot(self.st.indicator_values)
+        """The wide indicator table, kept in memory: countries x years, small."""
+        return I.indicator_pivot(self.st.indicator_values).persist()
 
     @cached_property
     def wide_imputed(self) -> DataFrame:
-        return I.indicator_wide_imputed(self.st.indicator_values)
+        return I.impute_wide(self.wide)
 
     # -------------------------------------------------------- dimensions
     def dim_date(self) -> DataFrame:
@@ -138,11 +140,22 @@ class Warehouse:
     def build_dim_weather_condition(self) -> DataFrame:
         return D.dim_weather_condition(self.st.condition_codes)
 
+    def build_all_dimensions(self) -> None:
+        """Build the seven dimensions, submitting their independent Spark jobs concurrently."""
+        pending = [name for name, _ in DIMENSIONS if name not in self._dims]
+        _ = self.wide
+        with ThreadPoolExecutor(max_workers=len(pending) or 1) as pool:
+            built = list(pool.map(lambda n: (n, self._build(n)), pending))
+        self._dims.update(dict(built))
+
+    def _build(self, name: str) -> DataFrame:
+        dim = getattr(self, "build_" + name)().persist()
+        return with_row_bound(dim, dim.count())
+
     def dimension(self, name: str) -> DataFrame:
         """Dimension ``name``, built once per job and kept in memory (dimensions are small)."""
         if name not in self._dims:
-            dim = getattr(self, "build_" + name)().persist()
-            self._dims[name] = with_row_bound(dim, dim.count())
+            self._dims[name] = self._build(name)
         return self._dims[name]
 
     # -------------------------------------------------------- fact steps
@@ -180,6 +193,7 @@ class Warehouse:
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Add the seven dimension keys (0 on a miss) and the profile population."""
+        self.build_all_dimensions()
         ts = F.col("timestamp")
         out = L.key_lookup(rows, self.dim_date(), [F.to_date(ts)], ["full_date"], "date_id")
         out = L.key_lookup(out, self.dim_time(), [F.hour(ts), F.minute(ts)], ["hour", "minute"], "time_id")
@@ -334,6 +348,7 @@ def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimensions_with_unknown(wh: Warehouse) -> dict[str, DataFrame]:
+    wh.build_all_dimensions()
     return {name: D.with_unknown_member(wh.dimension(name), key) for name, key in DIMENSIONS}
 
 
@@ -349,16 +364,20 @@ def unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def row_counts(tables: list[tuple[str, DataFrame]], name_col: str) -> DataFrame:
+    out = None
+    for name, df in tables:
+        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(name_col), "rows")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def dimension_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write all seven dimensions, each with one unknown member; report rows written per dimension."""
     wh = Warehouse(spark, data_dir)
     store = store or TableStore(spark)
-    out = None
-    for name, dim in dimensions_with_unknown(wh).items():
-        written = store.replace(dim, name)
-        one = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dimension"), "rows")
-        out = one if out is None else out.unionByName(one)
-    return out
+    written = store.replace_all(dimensions_with_unknown(wh))
+    return row_counts(list(written.items()), "dimension")
 
 
 # ---------------------------------------------------------------- jobs: the fact
@@ -466,21 +485,17 @@ def source_copies(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Replace all fourteen tables: dimensions with unknown members first, six source copies, the fact last."""
+    """Replace all fourteen tables: dimensions with unknown members first, six source copies, the fact last.
+
+    Tables within each group are independent and written concurrently.
+    """
     wh = Warehouse(spark, data_dir)
     store = store or TableStore(spark)
-    counts = []
-    for name, dim in dimensions_with_unknown(wh).items():
-        counts.append((name, store.replace(dim, name)))
-    for name, src in source_copies(wh).items():
-        counts.append((name, store.replace(Q.conform_columns(src, src.schema), name)))
+    dims = store.replace_all(dimensions_with_unknown(wh))
+    sources = store.replace_all({name: Q.conform_columns(src, src.schema) for name, src in source_copies(wh).items()})
     fact = wh.fact_rows()
-    counts.append(("fact_energy_weather", write_fact(store, Q.conform_columns(fact, fact.schema))))
-    out = None
-    for name, df in counts:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        out = one if out is None else out.unionByName(one)
-    return out
+    written = write_fact(store, Q.conform_columns(fact, fact.schema))
+    return row_counts(list(dims.items()) + list(sources.items()) + [("fact_energy_weather", written)], "table_name")
 
 
 def conform_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:

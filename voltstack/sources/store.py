@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,14 @@ class TableStore:
         entry.coalesce(1).write.mode("append").json(f"{self.path(name)}/_log")
         return self.read(name)
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several independent tables, their Spark jobs submitted concurrently."""
+        if not tables:
+            return {}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            written = pool.map(lambda item: (item[0], self.replace(item[1], item[0])), tables.items())
+            return dict(written)
+
     def current_location(self, name: str) -> str | None:
         try:
             log = self.spark.read.schema("snapshot string, location string").json(f"{self.path(name)}/_log")
