@@ -242,13 +242,23 @@ def energy_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_zero_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy-weather rows with the 18 zero-filled measures; reports how many were filled per row."""
+    """Zero fill over the energy-weather join rows; reports how many of the 18 measures were filled per row.
+
+    The rows carry the consolidated energy and the staged weather values (exact
+    repeats collapsed, UTC time); fact measures those rows do not carry are
+    NULL before the fill.
+    """
     wh = Warehouse(spark, data_dir)
-    rows = wh.energy_weather().withColumn("per_capita_consumption", F.lit(None).cast("decimal(18,6)"))
-    rows = rows.withColumn("capacity_factor", F.lit(None).cast("decimal(5,2)"))
+    weather = (WX.to_utc(WX.collapse_repeats(WX.by_city_day(wh.st.table("weather_hourly", with_landing_order=True))),
+                         wh.registry, collapsed=True)
+               .select(F.col("timestamp_utc").alias("timestamp"), F.col("country_code").alias("country"),
+                       "subzone_code", "temperature_avg", "humidity", "precipitation", "wind_speed", "wind_direction",
+                       "cloud_cover", "solar_radiation", "air_pressure"))
+    rows = E.energy_consolidate(wh.current).join(weather, ["timestamp", "country"], "left")
+    present = set(rows.columns)
     filled = None
     for c in ZERO_FILLED:
-        part = F.col(c).isNull().cast("int")
+        part = F.col(c).isNull().cast("int") if c in present else F.lit(1)
         filled = part if filled is None else filled + part
     return rows.select(*FACT_KEY, filled.cast("int").alias("filled_measures"), "cloud_cover")
 
@@ -318,7 +328,7 @@ def code_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("timestamp", "zone_code", "generation_type",
                       F.when(known, F.col("generation_category")).otherwise("Unknown").alias("generation_category"),
                       F.when(known, F.col("is_intermittent")).otherwise("No").alias("is_intermittent"),
-                      F.when(known, F.coalesce("fuel_source", F.lit("Unknown"))).otherwise("Unknown").alias("fuel_source"))
+                      F.when(known, F.col("fuel_source")).otherwise("Unknown").alias("fuel_source"))
 
 
 # ------------------------------------------------------------- jobs: dimensions
