@@ -164,3 +164,21 @@ def append_new_keys(target: DataFrame, source: DataFrame, store: TableStore | No
     counts = appended.agg(F.count(F.lit(1)).alias("accepted")).select(
         "accepted", (total - F.col("accepted")).alias("rejected"))
     return appended, counts
+
+
+# DuckDB formulations of label resolution, over the staged tables as views.
+ZONE_CODE_NORMALIZE_SQL = """
+WITH labels AS (SELECT DISTINCT area_code FROM day_ahead_prices),
+m AS (SELECT zone_code AS label, zone_code, country, 1 AS strength FROM zone_registry
+      UNION ALL SELECT alias, zone_code, country, 2 FROM zone_registry WHERE alias IS NOT NULL
+      UNION ALL SELECT country, zone_code, country, 3 FROM zone_registry),
+best AS (SELECT * FROM m QUALIFY strength = min(strength) OVER (PARTITION BY label))
+SELECT DISTINCT l.area_code, b.zone_code,
+       CASE WHEN b.zone_code IS NOT NULL THEN b.country
+            WHEN l.area_code LIKE '10Y%' AND substr(l.area_code, 6, 1) = '-'
+                 AND regexp_matches(substr(l.area_code, 4, 2), '^[A-Za-z]{2}$') THEN substr(l.area_code, 4, 2)
+            ELSE l.area_code END AS short_code
+FROM labels l LEFT JOIN best b ON b.label = l.area_code
+"""
+
+SQL = {"zone_code_normalize": ZONE_CODE_NORMALIZE_SQL}

@@ -518,3 +518,83 @@ def conform_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                              "generation_amount")]
                           + [T.StructField("temperature_avg", T.DecimalType(5, 2))])
     return Q.conform_columns(E.energy_consolidate(wh.current), target)
+
+
+# DuckDB formulations of warehouse jobs, over the staged tables as views.
+DIM_DATE_SQL = """
+WITH b AS (SELECT CAST(min(timestamp) AS DATE) AS s, CAST(max(timestamp) AS DATE) AS e FROM grid_readings),
+days AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d, s FROM b),
+h AS (SELECT month, day, arg_min(holiday_name, (CASE country_code WHEN 'PL' THEN 0 WHEN 'DE' THEN 1 ELSE 2 END, holiday_name)) AS holiday_name,
+             arg_min(holiday_type, (CASE country_code WHEN 'PL' THEN 0 WHEN 'DE' THEN 1 ELSE 2 END, holiday_name)) AS holiday_type
+      FROM public_holidays WHERE country_code IN ('PL', 'DE', 'FR') GROUP BY 1, 2)
+SELECT CAST(date_diff('day', s, d) + 1 AS INTEGER) AS date_id, d AS full_date, dayname(d) AS day_of_week,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
+       CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter' WHEN month(d) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(d) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,
+       CASE WHEN isodow(d) IN (6, 7) THEN 'Yes' ELSE 'No' END AS is_weekend,
+       CASE WHEN h.holiday_name IS NOT NULL THEN 'Yes' ELSE 'No' END AS is_holiday,
+       coalesce(h.holiday_name, '') AS holiday_name, coalesce(h.holiday_type, '') AS holiday_type,
+       CASE WHEN isodow(d) NOT IN (6, 7) AND h.holiday_name IS NULL THEN 'Yes' ELSE 'No' END AS is_school_day
+FROM days LEFT JOIN h ON h.month = month(d) AND h.day = day(d)
+"""
+
+DIM_WEATHER_ZONE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY zone_code) AS INTEGER) AS weather_zone_id, zone_name AS weather_zone_name,
+       zone_code AS bidding_zone_code, coalesce(climate_zone, 'Unknown') AS climate_zone,
+       CAST(coalesce(elevation_avg, 0) AS DECIMAL(8,2)) AS elevation_avg,
+       coalesce(coastal_proximity, 'Unknown') AS coastal_proximity,
+       coalesce(urbanization_level, 'Unknown') AS urbanization_level
+FROM zone_registry
+"""
+
+CODE_ENRICHMENT_SQL = """
+WITH cur AS (SELECT * FROM grid_readings
+             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
+                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1)
+SELECT c.timestamp, c.zone_code, c.generation_type,
+       CASE WHEN p.psr_code IS NULL THEN 'Unknown' ELSE p.generation_category END AS generation_category,
+       CASE WHEN p.psr_code IS NULL THEN 'No' ELSE p.is_intermittent END AS is_intermittent,
+       CASE WHEN p.psr_code IS NULL THEN 'Unknown' ELSE p.fuel_source END AS fuel_source
+FROM cur c LEFT JOIN production_types p ON p.psr_code = c.generation_type
+WHERE c.data_type = 'generation'
+"""
+
+PER_CAPITA_CONSUMPTION_SQL = """
+WITH cur AS (SELECT * FROM grid_readings
+             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
+                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
+load AS (SELECT timestamp, zone_code, max(country) AS country,
+                sum(CASE WHEN data_type = 'actual_load' THEN quantity END) AS actual
+         FROM cur WHERE data_type IN ('actual_load', 'forecast') GROUP BY 1, 2),
+pop AS (SELECT country_code, TRY_CAST(left(time_period, 4) AS INTEGER) AS year, max(value) AS population
+        FROM indicator_values
+        WHERE extracted_at = (SELECT max(extracted_at) FROM indicator_values)
+          AND dataset_name = 'population' AND value IS NOT NULL AND NOT isnan(value)
+        GROUP BY 1, 2),
+pick AS (SELECT l.timestamp, l.zone_code, l.actual, p.population,
+                row_number() OVER (PARTITION BY l.timestamp, l.zone_code ORDER BY p.year DESC) AS rn
+         FROM load l LEFT JOIN pop p ON p.country_code = l.country AND p.year <= year(l.timestamp))
+SELECT timestamp, zone_code, population,
+       CAST(CASE WHEN population > 0 AND actual IS NOT NULL THEN round(actual / population, 6) END
+            AS DECIMAL(18,6)) AS per_capita_consumption
+FROM pick WHERE rn = 1
+"""
+
+WEATHER_ZONE_LOOKUP_SQL = """
+WITH cur AS (SELECT * FROM grid_readings
+             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
+                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
+zh AS (SELECT DISTINCT timestamp, zone_code FROM cur WHERE data_type IN ('actual_load', 'forecast')),
+wz AS (SELECT zone_code, CAST(row_number() OVER (ORDER BY zone_code) AS INTEGER) AS weather_zone_id FROM zone_registry)
+SELECT zh.timestamp, zh.zone_code, coalesce(wz.weather_zone_id, 0) AS weather_zone_id
+FROM zh LEFT JOIN wz USING (zone_code)
+"""
+
+SQL = {
+    "dim_date": DIM_DATE_SQL,
+    "dim_weather_zone": DIM_WEATHER_ZONE_SQL,
+    "code_enrichment": CODE_ENRICHMENT_SQL,
+    "per_capita_consumption": PER_CAPITA_CONSUMPTION_SQL,
+    "weather_zone_lookup": WEATHER_ZONE_LOOKUP_SQL,
+}
