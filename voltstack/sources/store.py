@@ -79,9 +79,12 @@ class TableStore:
         return reader.parquet(location)
 
     # ---------------------------------------------------------------- append
-    def append(self, df: DataFrame, name: str) -> None:
-        """Add the rows of ``df`` to append-only table ``name``."""
-        df.write.mode("append").parquet(f"{self.path(name)}/rows")
+    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        """Add the rows of ``df`` to append-only table ``name`` (optionally partitioned)."""
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(name)}/rows")
 
     def read_appended(self, name: str, schema) -> DataFrame:
         try:

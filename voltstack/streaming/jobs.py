@@ -97,21 +97,31 @@ FACT_REFRESH_COLUMNS = ("timestamp", "zone_code", "generation_type", "subzone_co
                         "generation_amount", "consumption_deviation", "renewable_percentage")
 
 
+READINGS_LOG_SCHEMA = ("timestamp timestamp_ntz, quantity decimal(15,2), zone_code string, zone_name string, "
+                       "country string, data_type string, generation_type string, loaded_at timestamp_ntz, "
+                       "batch_id long, reading_day date")
+
+
 def fact_refresh_handler(store: TableStore, warehouse, readings_table: str, fact_table: str):
-    """Per micro-batch: log the readings, rebuild the fact rows of the zone-hours they touch."""
+    """Per micro-batch: log the readings, rebuild the fact rows of the zone-hours they touch.
+
+    The readings log is partitioned by reading day and the touched zone-hours
+    are joined on (reading_day, timestamp, zone_code), so dynamic partition
+    pruning reads only the days a batch touches, not the whole log.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("timestamp", "quantity", "zone_code", "zone_name", "country", "data_type",
                             "generation_type", "loaded_at")
-        log_schema = ("timestamp timestamp_ntz, quantity decimal(15,2), zone_code string, zone_name string, "
-                      "country string, data_type string, generation_type string, loaded_at timestamp_ntz, "
-                      "batch_id long")
-        log = store.read_appended(readings_table, log_schema)
+        log = store.read_appended(readings_table, READINGS_LOG_SCHEMA)
         fresh = _new_rows(rows.distinct(), log, ["timestamp", "zone_code", "data_type", "generation_type",
                                                  "loaded_at", "quantity"])
-        store.append(fresh.withColumn("batch_id", F.lit(batch_id)), readings_table)
-        log = store.read_appended(readings_table, log_schema)
-        touched = log.filter(F.col("batch_id") == batch_id).select("timestamp", "zone_code").distinct()
-        affected = log.join(touched, ["timestamp", "zone_code"], "left_semi").drop("batch_id")
+        store.append(fresh.withColumn("batch_id", F.lit(batch_id)).withColumn("reading_day", F.to_date("timestamp")),
+                     readings_table, partition_by=["reading_day"])
+        log = store.read_appended(readings_table, READINGS_LOG_SCHEMA)
+        touched = (log.filter(F.col("batch_id") == batch_id)
+                   .select("reading_day", "timestamp", "zone_code").distinct())
+        affected = (log.join(F.broadcast(touched), ["reading_day", "timestamp", "zone_code"], "left_semi")
+                    .drop("batch_id", "reading_day"))
         current = E.current_readings(E.by_zone_hour(affected))
         fact = warehouse.fact_rows(current=current).select(*FACT_REFRESH_COLUMNS)
         store.append(fact.withColumn("batch_id", F.lit(batch_id)), fact_table)
