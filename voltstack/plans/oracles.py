@@ -5,6 +5,7 @@ Each statement lives beside its job; this module gathers them by job name.
 
 from __future__ import annotations
 
+from voltstack.plans.analytics_jobs import SQL as ANALYTICS_SQL
 from voltstack.plans.energy_jobs import SQL as ENERGY_SQL
 from voltstack.plans.indicator_jobs import SQL as INDICATOR_SQL
 from voltstack.plans.merge_jobs import SQL as MERGE_SQL
@@ -13,4 +14,4 @@ from voltstack.plans.warehouse_jobs import SQL as WAREHOUSE_SQL
 from voltstack.plans.weather_jobs import SQL as WEATHER_SQL
 
 ORACLE_SQL: dict[str, str] = {**ENERGY_SQL, **WEATHER_SQL, **INDICATOR_SQL, **OPS_SQL, **WAREHOUSE_SQL,
-                              **MERGE_SQL}
+                              **MERGE_SQL, **ANALYTICS_SQL}
