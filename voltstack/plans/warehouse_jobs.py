@@ -598,3 +598,116 @@ SQL = {
     "per_capita_consumption": PER_CAPITA_CONSUMPTION_SQL,
     "weather_zone_lookup": WEATHER_ZONE_LOOKUP_SQL,
 }
+
+ENERGY_WEATHER_JOIN_SQL = """
+WITH cur AS (SELECT * FROM grid_readings
+             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
+                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
+keys AS (SELECT timestamp, zone_code, max(country) AS country FROM cur
+         WHERE data_type IN ('actual_load', 'forecast', 'generation') GROUP BY 1, 2),
+load AS (SELECT timestamp, zone_code,
+                CAST(sum(CASE WHEN data_type = 'actual_load' THEN quantity END) AS DECIMAL(18,2)) AS actual_consumption
+         FROM cur WHERE data_type IN ('actual_load', 'forecast') GROUP BY 1, 2),
+gen AS (SELECT timestamp, zone_code, generation_type, CAST(sum(quantity) AS DECIMAL(18,2)) AS generation_amount
+        FROM cur WHERE data_type = 'generation' GROUP BY 1, 2, 3),
+cons AS (SELECT k.timestamp, k.country, k.zone_code, g.generation_type, l.actual_consumption, g.generation_amount
+         FROM keys k LEFT JOIN load l USING (timestamp, zone_code) LEFT JOIN gen g USING (timestamp, zone_code)),
+w AS (SELECT DISTINCT * FROM weather_hourly),
+wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.*
+       FROM w LEFT JOIN zone_registry r ON r.zone_name = w.zone_name)
+SELECT c.timestamp, c.zone_code, c.generation_type, wu.subzone_code, c.actual_consumption, c.generation_amount,
+       wu.temperature_avg, wu.wind_speed, wu.cloud_cover
+FROM cons c LEFT JOIN wu ON wu.ts_utc = c.timestamp AND wu.country_code = c.country
+"""
+
+SQL["energy_weather_join"] = ENERGY_WEATHER_JOIN_SQL
+
+
+def _fact_sql() -> str:
+    from voltstack.plans.energy_jobs import ENERGY_CONSOLIDATE_SQL, RENEWABLE_LIST_SQL
+    from voltstack.plans.indicator_jobs import INDICATOR_PIVOT_SQL
+    from voltstack.plans.weather_jobs import WEATHER_CONDITION_CASE_SQL
+    return f"""
+WITH cons AS ({ENERGY_CONSOLIDATE_SQL}),
+e AS (SELECT *, sum(generation_amount) OVER (PARTITION BY timestamp, zone_code) AS total FROM cons),
+e2 AS (SELECT e.*,
+         CAST(CASE WHEN generation_type IN {RENEWABLE_LIST_SQL} AND generation_amount IS NOT NULL AND total > 0
+                   THEN round(generation_amount * 100 / total, 2) ELSE 0 END AS DECIMAL(5,2)) AS renewable_percentage,
+         CASE WHEN actual_consumption > 0 AND forecasted_consumption IS NOT NULL
+              THEN CAST(round((forecasted_consumption - actual_consumption) * 100.0 / actual_consumption, 2)
+                        AS DECIMAL(10,2)) END AS consumption_deviation
+       FROM e),
+w AS (SELECT DISTINCT * FROM weather_hourly),
+cl AS (SELECT subzone_code, date, max(temperature_mean) AS m FROM climate_daily GROUP BY 1, 2),
+wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.country_code, w.subzone_code,
+              w.temperature_avg, w.humidity, w.precipitation, w.wind_speed, w.wind_direction, w.cloud_cover,
+              {WEATHER_CONDITION_CASE_SQL} AS weather_condition,
+              min(w.temperature_avg) OVER (PARTITION BY w.subzone_code, CAST(w.timestamp AS DATE)) AS temperature_min,
+              max(w.temperature_avg) OVER (PARTITION BY w.subzone_code, CAST(w.timestamp AS DATE)) AS temperature_max,
+              coalesce(w.solar_radiation, (100 - w.cloud_cover) / 100 * 1000) AS solar_radiation,
+              coalesce(w.air_pressure, 1013.25) AS air_pressure,
+              CASE WHEN cl.date IS NULL THEN 0 WHEN cl.m IS NULL THEN NULL ELSE greatest(18 - cl.m, 0) END AS hdd,
+              CASE WHEN cl.date IS NULL THEN 0 WHEN cl.m IS NULL THEN NULL ELSE greatest(cl.m - 18, 0) END AS cdd
+       FROM w LEFT JOIN zone_registry r ON r.zone_name = w.zone_name
+       LEFT JOIN cl ON cl.subzone_code = w.subzone_code AND cl.date = CAST(w.timestamp AS DATE)),
+ew AS (SELECT e2.*, wu.* EXCLUDE (ts_utc, country_code) FROM e2
+       LEFT JOIN wu ON wu.ts_utc = e2.timestamp AND wu.country_code = e2.country),
+b AS (SELECT CAST(min(timestamp) AS DATE) AS s, CAST(max(timestamp) AS DATE) AS t FROM grid_readings),
+dd AS (SELECT d, CAST(date_diff('day', s, d) + 1 AS INTEGER) AS date_id
+       FROM (SELECT CAST(unnest(generate_series(s, t, INTERVAL 1 DAY)) AS DATE) AS d, s FROM b)),
+gt AS (SELECT psr_code, CAST(row_number() OVER (ORDER BY psr_code) AS INTEGER) AS gid FROM production_types),
+wc AS (SELECT condition_type, CAST(row_number() OVER (ORDER BY condition_type) AS INTEGER) AS cid FROM condition_codes),
+wz AS (SELECT zone_code, CAST(row_number() OVER (ORDER BY zone_code) AS INTEGER) AS wzid FROM zone_registry),
+wide AS ({INDICATOR_PIVOT_SQL}),
+ver AS (SELECT country_code, year, population FROM wide WHERE data_quality_score > 0),
+bz AS (SELECT r.zone_code, v.year,
+              row_number() OVER (ORDER BY r.zone_code, v.year NULLS FIRST) AS bid
+       FROM zone_registry r LEFT JOIN ver v ON v.country_code = r.country),
+pr AS (SELECT c.country_code, v.year, CAST(coalesce(round(v.population, 0), 0) AS BIGINT) AS population,
+              row_number() OVER (ORDER BY c.country_code, v.year NULLS FIRST) AS pid
+       FROM (SELECT DISTINCT country AS country_code FROM zone_registry) c LEFT JOIN ver v USING (country_code)),
+fy AS (SELECT DISTINCT zone_code, country, year(timestamp) AS y FROM ew),
+bzpick AS (SELECT fy.zone_code, fy.y, arg_max(bz.bid, coalesce(bz.year, -1)) AS bid
+           FROM fy JOIN bz ON bz.zone_code = fy.zone_code AND (bz.year <= fy.y OR bz.year IS NULL) GROUP BY 1, 2),
+prpick AS (SELECT fy.country, fy.y, arg_max(pr.pid, coalesce(pr.year, -1)) AS pid,
+                  arg_max(pr.population, coalesce(pr.year, -1)) AS population
+           FROM fy JOIN pr ON pr.country_code = fy.country AND (pr.year <= fy.y OR pr.year IS NULL) GROUP BY 1, 2)
+SELECT ew.timestamp, ew.zone_code, ew.generation_type, ew.subzone_code,
+       coalesce(dd.date_id, 0) AS date_id,
+       CAST(CASE WHEN minute(ew.timestamp) = 0 THEN hour(ew.timestamp) + 1 ELSE 0 END AS INTEGER) AS time_id,
+       CAST(coalesce(bzpick.bid, 0) AS INTEGER) AS bidding_zone_id, coalesce(wz.wzid, 0) AS weather_zone_id,
+       coalesce(gt.gid, 0) AS generation_type_id, coalesce(wc.cid, 0) AS weather_condition_id,
+       CAST(coalesce(prpick.pid, 0) AS INTEGER) AS profile_id,
+       CAST(coalesce(ew.actual_consumption, 0) AS DECIMAL(18,2)) AS actual_consumption,
+       CAST(coalesce(ew.forecasted_consumption, 0) AS DECIMAL(18,2)) AS forecasted_consumption,
+       CAST(coalesce(ew.generation_amount, 0) AS DECIMAL(18,2)) AS generation_amount,
+       CAST(coalesce(ew.consumption_deviation, 0) AS DECIMAL(10,2)) AS consumption_deviation,
+       CAST(coalesce(CASE WHEN prpick.population > 0 AND ew.actual_consumption IS NOT NULL
+                          THEN round(ew.actual_consumption / prpick.population, 6) END, 0) AS DECIMAL(18,6))
+         AS per_capita_consumption,
+       CAST(0 AS DECIMAL(5,2)) AS capacity_factor,
+       CAST(coalesce(ew.renewable_percentage, 0) AS DECIMAL(5,2)) AS renewable_percentage,
+       CAST(coalesce(ew.temperature_avg, 0) AS DECIMAL(5,2)) AS temperature_avg,
+       CAST(coalesce(ew.temperature_min, 0) AS DECIMAL(5,2)) AS temperature_min,
+       CAST(coalesce(ew.temperature_max, 0) AS DECIMAL(5,2)) AS temperature_max,
+       CAST(coalesce(ew.humidity, 0) AS DECIMAL(5,2)) AS humidity,
+       CAST(coalesce(ew.precipitation, 0) AS DECIMAL(8,2)) AS precipitation,
+       CAST(coalesce(ew.wind_speed, 0) AS DECIMAL(5,2)) AS wind_speed,
+       CAST(coalesce(ew.wind_direction, 0) AS INTEGER) AS wind_direction,
+       CAST(ew.cloud_cover AS DECIMAL(5,2)) AS cloud_cover,
+       CAST(coalesce(ew.solar_radiation, 0) AS DECIMAL(8,2)) AS solar_radiation,
+       CAST(coalesce(ew.air_pressure, 0) AS DECIMAL(8,2)) AS air_pressure,
+       CAST(coalesce(ew.hdd, 0) AS DECIMAL(5,2)) AS heating_degree_days,
+       CAST(coalesce(ew.cdd, 0) AS DECIMAL(5,2)) AS cooling_degree_days
+FROM ew
+LEFT JOIN dd ON dd.d = CAST(ew.timestamp AS DATE)
+LEFT JOIN gt ON gt.psr_code = ew.generation_type
+LEFT JOIN wc ON wc.condition_type = ew.weather_condition
+LEFT JOIN wz ON wz.zone_code = ew.zone_code
+LEFT JOIN bzpick ON bzpick.zone_code = ew.zone_code AND bzpick.y = year(ew.timestamp)
+LEFT JOIN prpick ON prpick.country = ew.country AND prpick.y = year(ew.timestamp)
+"""
+
+
+FACT_ENERGY_WEATHER_SQL = _fact_sql()
+SQL["fact_energy_weather"] = FACT_ENERGY_WEATHER_SQL
