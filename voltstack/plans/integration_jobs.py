@@ -162,7 +162,7 @@ def nightly_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None
     """Every stage in order: payloads to staging, dimensions, the fact, rebuild and NULL repair.
 
     Staged series are decoded from the landed payloads of ``data_dir``; the
-    reference tables (registry, holidays, codes, indicators) are read from it.
+    lookup tables (registry, holidays, codes, indicators) are read from it.
     Returns (stage, rows) per stage.
     """
     apply_job_conf(spark)

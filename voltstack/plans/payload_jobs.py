@@ -106,7 +106,10 @@ def payload_decode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
              .join(dups, "payload_id", "left")
              .join(rejected, "payload_id", "left")
              .join(superseded, "payload_id", "left"))
-    n = lambda c: F.sum(F.coalesce(F.col(c), F.lit(False)).cast("long"))
+
+    def n(c: str):
+        return F.sum(F.coalesce(F.col(c), F.lit(False)).cast("long"))
+
     out = flags.groupBy("source").agg(F.count(F.lit(1)).alias("payloads"), n("is_duplicate").alias("duplicates"),
                                       n("is_rejected").alias("rejected"), n("is_superseded").alias("superseded"))
     return out.withColumn("decoded", F.col("payloads") - F.col("rejected"))
@@ -135,6 +138,11 @@ def grid_staging_load(spark: SparkSession, data_dir: str, store: TableStore | No
     return staged
 
 
+def _round_5_2(c: str):
+    """A value rounded half up to 2 places as decimal(5,2), NULL when it does not fit."""
+    return F.round(F.col(c), 2).try_cast("decimal(5,2)")
+
+
 def subzone_of(request_key) -> "F.Column":
     """The city code: third '/'-separated part of a request key."""
     return F.get(F.split(request_key, "/"), 2)
@@ -147,7 +155,7 @@ def weather_staged_rows(parsed: DataFrame) -> DataFrame:
     first_utc = T.local_to_utc(F.col("local_time"), F.col("timezone"))
     occurrence = F.row_number().over(Window.partitionBy("payload_id", "local_time").orderBy("idx"))
     repeated = F.coalesce(T.is_repeated_local_hour(F.col("local_time"), F.col("timezone")), F.lit(False))
-    d52 = lambda c: F.round(F.col(c), 2).try_cast("decimal(5,2)")
+    d52 = _round_5_2
     base = rows.select(
         "payload_id", sub.alias("subzone_code"), F.substring(sub, 1, 2).alias("country_code"),
         F.col("local_time").alias("timestamp"),
@@ -192,7 +200,7 @@ def climate_staged_rows(parsed: DataFrame) -> DataFrame:
     chosen = P.source_fallback(usable).select("payload_id")
     rows = P.climate_rows(parsed.join(chosen, "payload_id", "left_semi"))
     sub = subzone_of(F.col("request_key"))
-    d52 = lambda c: F.round(F.col(c), 2).try_cast("decimal(5,2)")
+    d52 = _round_5_2
     base = rows.filter(F.col("date").isNotNull()).select(
         "payload_id", sub.alias("subzone_code"), "date", F.substring(sub, 1, 2).alias("country_code"),
         d52("temperature_max").alias("temperature_max"), d52("temperature_min").alias("temperature_min"),
