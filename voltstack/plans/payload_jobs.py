@@ -91,14 +91,15 @@ def payload_decode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     first_id = F.min("payload_id").over(Window.partitionBy("source", "request_key", "_digest"))
     dups = (payloads.withColumn("_digest", digest).withColumn("_first", first_id)
             .select("payload_id", (F.col("payload_id") > F.col("_first")).alias("is_duplicate")))
-    grid = P.parse_grid(payloads)
-    rejected = (P.grid_xml_rejects(grid).select("payload_id")
-                .unionByName(P.parse_weather(payloads).filter(F.col("status").isin("ragged", "unparseable"))
+    parsed = {"grid": P.parse_grid(payloads).persist(), "weather": P.parse_weather(payloads),
+              "climate": P.parse_climate(payloads), "statistics": P.parse_cubes(payloads)}
+    rejected = (P.grid_xml_rejects(parsed["grid"]).select("payload_id")
+                .unionByName(parsed["weather"].filter(F.col("status").isin("ragged", "unparseable"))
                              .select("payload_id"))
-                .unionByName(P.parse_climate(payloads).filter(~F.col("has_daily")).select("payload_id"))
-                .unionByName(P.parse_cubes(payloads).filter(~F.col("has_values")).select("payload_id"))
+                .unionByName(parsed["climate"].filter(~F.col("has_daily")).select("payload_id"))
+                .unionByName(parsed["statistics"].filter(~F.col("has_values")).select("payload_id"))
                 .withColumn("is_rejected", F.lit(True)))
-    usable = P.usable_payloads(payloads)
+    usable = P.usable_payloads(parsed=parsed)
     chosen = P.source_fallback(usable).select("payload_id", F.lit(True).alias("is_chosen"))
     superseded = (usable.join(chosen, "payload_id", "left")
                   .select("payload_id", F.col("is_chosen").isNull().alias("is_superseded")))

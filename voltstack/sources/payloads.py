@@ -203,9 +203,18 @@ def grid_staged_rows(parsed: DataFrame, registry: DataFrame) -> DataFrame:
                     "zone_name", "country", "payload_id"))
 
 
-def grid_has_data(parsed: DataFrame) -> DataFrame:
-    """payload_id of grid payloads with at least one Point carrying a quantity."""
-    return grid_points(parsed).select("payload_id").distinct()
+def grid_has_data(parsed: DataFrame) -> Column:
+    """True for a well-formed GL_MarketDocument with at least one Point carrying a quantity.
+
+    Nested ``exists`` over the parsed document: no explode and no shuffle.
+    """
+    def has_qty(pt):
+        return F.coalesce(F.trim(pt["quantity"]) != "", F.lit(False))
+
+    has_point = F.exists(F.col("doc.TimeSeries"),
+                         lambda ts: F.exists(ts["Period"], lambda p: F.exists(p["Point"], has_qty)))
+    ok = (F.col("root") == "GL_MarketDocument") & F.col("doc._corrupt_record").isNull()
+    return F.coalesce(ok & has_point, F.lit(False))
 
 
 # ------------------------------------------------------------------ weather JSON
@@ -403,22 +412,22 @@ def jsonstat_keyed_decode(cubes: DataFrame, geo: str = "geo", time: str = "time"
 
 
 # --------------------------------------------------------------------- fallback
-def usable_payloads(payloads: DataFrame) -> DataFrame:
+def usable_payloads(payloads: DataFrame | None = None, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
     """(payload_id, request_key, source, priority) of payloads that hold data.
 
     grid: at least one Point with a quantity; weather: non-empty hourly time;
-    climate: non-empty daily time; statistics: at least one value.
+    climate: non-empty daily time; statistics: at least one value. Pass
+    ``parsed`` (frames of parse_grid, parse_weather, parse_climate,
+    parse_cubes keyed by source) to reuse documents already parsed.
     """
-    grid = parse_grid(payloads)
-    grid_ok = grid.join(grid_has_data(grid), "payload_id", "left_semi").select(
-        "payload_id", "request_key", F.lit("grid").alias("source"), "priority")
-    w = parse_weather(payloads)
-    weather_ok = w.filter(F.coalesce(F.size("time") > 0, F.lit(False))).select(
-        "payload_id", "request_key", F.lit("weather").alias("source"), "priority")
-    climate_ok = parse_climate(payloads).filter("has_daily").select(
-        "payload_id", "request_key", F.lit("climate").alias("source"), "priority")
-    stats_ok = parse_cubes(payloads).filter("has_values").select(
-        "payload_id", "request_key", F.lit("statistics").alias("source"), "priority")
+    parsed = parsed or {"grid": parse_grid(payloads), "weather": parse_weather(payloads),
+                        "climate": parse_climate(payloads), "statistics": parse_cubes(payloads)}
+    cols = ["payload_id", "request_key", "priority"]
+    grid_ok = parsed["grid"].filter(grid_has_data(parsed["grid"])).select(*cols, F.lit("grid").alias("source"))
+    weather_ok = parsed["weather"].filter(F.coalesce(F.size("time") > 0, F.lit(False))).select(
+        *cols, F.lit("weather").alias("source"))
+    climate_ok = parsed["climate"].filter("has_daily").select(*cols, F.lit("climate").alias("source"))
+    stats_ok = parsed["statistics"].filter("has_values").select(*cols, F.lit("statistics").alias("source"))
     return grid_ok.unionByName(weather_ok).unionByName(climate_ok).unionByName(stats_ok)
 
 
