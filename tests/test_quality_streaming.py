@@ -84,3 +84,20 @@ def test_fact_plan_has_no_python_and_broadcasts_dimensions(spark, sf_mid):
     plan = warehouse_jobs.Warehouse(spark, sf_mid).fact_rows()._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert plan.count("BroadcastHashJoin") >= 7
+
+
+def test_fact_refresh_replayed_batch_changes_nothing(spark, sf_mid, tmp_path):
+    from voltstack.sources.tables import Staging
+    grid = Staging(spark, sf_mid).grid_readings
+    day = grid.select(F.min(F.to_date("timestamp"))).first()[0]
+    batch = grid.filter(F.to_date("timestamp") == F.lit(day))
+    wh = warehouse_jobs.Warehouse(spark, sf_mid, date_range=(str(day), str(day)))
+    store = TableStore(spark, str(tmp_path / "store"))
+    handle = SJ.fact_refresh_handler(store, wh, "readings", "fact")
+    handle(batch, 0)
+    once = SJ.fact_refresh_result(store, "fact")
+    n = once.count()
+    handle(batch, 0)
+    twice = SJ.fact_refresh_result(store, "fact")
+    assert n > 0 and twice.count() == n
+    assert once.exceptAll(twice).count() == 0

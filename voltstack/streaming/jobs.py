@@ -53,20 +53,25 @@ def stream_grid_append(stream: DataFrame, store: TableStore, checkpoint: str, ta
 # -------------------------------------------------------------- payload decode
 DECODED_SCHEMA = ("timestamp timestamp_ntz, zone_code string, data_type string, generation_type string, "
                   "quantity_text string, payload_id long, doc_order struct<series:int,period:int,point:int>")
-QUARANTINE_SCHEMA = "payload_id long, request_key string, kind string, reason_code string, reason_text string"
 
 
 def payload_decode_handler(store: TableStore, table: str):
+    """Per micro-batch: decode grid payloads not decoded before; log points, rejects and decoded ids.
+
+    The skip check reads only the small log of decoded payload ids. A crash
+    between the appends can leave repeated point rows, which the result's
+    per-key reduction absorbs.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = P.parse_grid(P.spread_payloads(batch)).persist()
+        done = store.read_appended(f"{table}_payloads", "payload_id long")
+        fresh = batch.join(done, "payload_id", "left_anti")
+        parsed = P.parse_grid(P.spread_payloads(fresh)).persist()
         pts = (P.resolved_points(parsed).filter(F.col("data_type").isNotNull())
                .select("timestamp", "zone_code", "data_type", "generation_type", "quantity_text", "payload_id",
                        "doc_order"))
-        known = store.read_appended(table, DECODED_SCHEMA).select("payload_id").distinct()
-        store.append(pts.join(known, "payload_id", "left_anti"), table)
-        rejects = P.grid_xml_rejects(parsed)
-        known_q = store.read_appended(f"{table}_quarantine", QUARANTINE_SCHEMA).select("payload_id")
-        store.append(rejects.join(known_q, "payload_id", "left_anti"), f"{table}_quarantine")
+        store.append(pts, table)
+        store.append(P.grid_xml_rejects(parsed), f"{table}_quarantine")
+        store.append(parsed.select("payload_id"), f"{table}_payloads")
         parsed.unpersist()
     return handle
 
@@ -122,18 +127,23 @@ def fact_refresh_handler(store: TableStore, warehouse, readings_table: str, fact
                    .select("reading_day", "timestamp", "zone_code").distinct())
         affected = (log.join(F.broadcast(touched), ["reading_day", "timestamp", "zone_code"], "left_semi")
                     .drop("batch_id", "reading_day"))
+        logged = store.read_appended(fact_table, FACT_LOG_SCHEMA).filter(F.col("batch_id") == batch_id)
+        if logged.limit(1).count() > 0:
+            return  # this batch's refresh was logged before a restart
         current = E.current_readings(E.by_zone_hour(affected))
         fact = warehouse.fact_rows(current=current).select(*FACT_REFRESH_COLUMNS)
-        store.append(fact.withColumn("batch_id", F.lit(batch_id)), fact_table)
+        store.append(fact.withColumn("batch_id", F.lit(batch_id)), fact_table, partition_by=["batch_id"])
     return handle
 
 
+FACT_LOG_SCHEMA = ("timestamp timestamp_ntz, zone_code string, generation_type string, subzone_code string, "
+                   "actual_consumption decimal(18,2), generation_amount decimal(18,2), "
+                   "consumption_deviation decimal(10,2), renewable_percentage decimal(5,2), batch_id long")
+
+
 def fact_refresh_result(store: TableStore, fact_table: str) -> DataFrame:
     """Current fact: for each zone-hour, the rows of the newest refresh that rebuilt it."""
-    schema = ("timestamp timestamp_ntz, zone_code string, generation_type string, subzone_code string, "
-              "actual_consumption decimal(18,2), generation_amount decimal(18,2), "
-              "consumption_deviation decimal(10,2), renewable_percentage decimal(5,2), batch_id long")
-    log = store.read_appended(fact_table, schema)
+    log = store.read_appended(fact_table, FACT_LOG_SCHEMA)
     newest = log.groupBy("timestamp", "zone_code").agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, ["timestamp", "zone_code", "batch_id"], "left_semi").select(*FACT_REFRESH_COLUMNS)
 
