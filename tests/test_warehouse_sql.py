@@ -50,3 +50,15 @@ def test_approx_distinct_coverage_within_five_percent(spark, sf_mid):
         r = got[(country, date)]
         assert r.zones == zones
         assert abs(r.reporting_intervals - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_versioned_dimensions_match_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    compare(warehouse_jobs.dim_socioeconomic_profile(spark, d), warehouse_jobs.SQL["dim_socioeconomic_profile"], d)
+    zones = warehouse_jobs.dim_bidding_zone(spark, d)
+    compare(zones.drop("row_hash"), warehouse_jobs.DIM_BIDDING_ZONE_WITHOUT_HASH_SQL, d)
+    hashes = zones.select("row_hash").distinct().count()
+    tracked = zones.select("bidding_zone_name", "primary_country", "population", "gdp_per_capita",
+                           "energy_intensity", "electricity_price_avg").distinct().count()
+    assert hashes == tracked

@@ -711,3 +711,55 @@ LEFT JOIN prpick ON prpick.country = ew.country AND prpick.y = year(ew.timestamp
 
 FACT_ENERGY_WEATHER_SQL = _fact_sql()
 SQL["fact_energy_weather"] = FACT_ENERGY_WEATHER_SQL
+
+
+def _dimension_sql() -> tuple[str, str]:
+    from voltstack.plans.indicator_jobs import ENERGY_POVERTY_CASE_SQL, INDICATOR_PIVOT_SQL, _default_case
+    pov = _default_case("poverty_by_degree_of_urbanization", *I.COUNTRY_DEFAULTS["poverty_by_degree_of_urbanization"])
+    heat = _default_case("primary_heating_type", *I.HEATING_IMPUTE)
+    profile = f"""
+WITH wide AS ({INDICATOR_PIVOT_SQL}),
+imp AS (SELECT country_code, year, data_quality_score, gdp_per_capita, unemployment_rate, population,
+               CAST({pov} AS DOUBLE) AS pov, coalesce(energy_poverty_rate, {ENERGY_POVERTY_CASE_SQL}) AS epr,
+               {heat} AS heat FROM wide),
+ver AS (SELECT *, lead(year) OVER (PARTITION BY country_code ORDER BY year) AS nxt FROM imp
+        WHERE data_quality_score > 0),
+cz AS (SELECT country AS country_code, min(zone_code) AS bidding_zone_code FROM zone_registry GROUP BY 1),
+j AS (SELECT cz.country_code, cz.bidding_zone_code, ver.* EXCLUDE (country_code)
+      FROM cz LEFT JOIN ver USING (country_code))
+SELECT CAST(row_number() OVER (ORDER BY country_code, year NULLS FIRST) AS INTEGER) AS profile_id, country_code,
+       CAST(year AS INTEGER) AS year, bidding_zone_code,
+       CAST(coalesce(round(gdp_per_capita, 2), 0) AS DECIMAL(12,2)) AS avg_income_level,
+       CAST(coalesce(round(unemployment_rate, 2), 0) AS DECIMAL(5,2)) AS unemployment_rate,
+       CAST(coalesce(round(pov, 2), 0) AS DECIMAL(5,2)) AS urbanization_rate,
+       CAST(coalesce(round(epr, 2), 0) AS DECIMAL(5,2)) AS energy_poverty_rate,
+       coalesce(heat, 'Natural Gas') AS primary_heating_type,
+       CAST(30 AS DECIMAL(5,2)) AS residential_percentage, CAST(25 AS DECIMAL(5,2)) AS commercial_percentage,
+       CAST(45 AS DECIMAL(5,2)) AS industrial_percentage,
+       CAST(coalesce(round(population, 0), 0) AS BIGINT) AS population,
+       CASE WHEN year IS NULL THEN DATE '2020-01-01' ELSE make_date(year + 1, 1, 1) END AS valid_from,
+       CASE WHEN year IS NULL OR nxt IS NULL THEN DATE '9999-12-31' ELSE make_date(nxt, 12, 31) END AS valid_to,
+       CASE WHEN year IS NULL OR nxt IS NULL THEN 'Yes' ELSE 'No' END AS is_current
+FROM j
+"""
+    zone = f"""
+WITH wide AS ({INDICATOR_PIVOT_SQL}),
+ver AS (SELECT *, lead(year) OVER (PARTITION BY country_code ORDER BY year) AS nxt FROM wide
+        WHERE data_quality_score > 0),
+j AS (SELECT r.zone_code, r.zone_name, r.country, r.timezone, v.* EXCLUDE (country_code, country_name)
+      FROM zone_registry r LEFT JOIN ver v ON v.country_code = r.country)
+SELECT CAST(row_number() OVER (ORDER BY zone_code, year NULLS FIRST) AS INTEGER) AS bidding_zone_id,
+       zone_code AS bidding_zone_code, zone_name AS bidding_zone_name, country AS primary_country, timezone,
+       CAST(year AS INTEGER) AS year, coalesce(population, 0) AS population, coalesce(gdp_per_capita, 0) AS gdp_per_capita,
+       coalesce(energy_intensity, 0) AS energy_intensity, coalesce(electricity_price_avg, 0) AS electricity_price_avg,
+       CASE WHEN year IS NULL THEN DATE '2020-01-01' ELSE make_date(year + 1, 1, 1) END AS valid_from,
+       CASE WHEN year IS NULL OR nxt IS NULL THEN DATE '9999-12-31' ELSE make_date(nxt, 12, 31) END AS valid_to,
+       CASE WHEN year IS NULL OR nxt IS NULL THEN 'Yes' ELSE 'No' END AS is_current,
+       zone_code || '_' || coalesce(CAST(year AS VARCHAR), '') AS business_key
+FROM j
+"""
+    return profile, zone
+
+
+DIM_SOCIOECONOMIC_PROFILE_SQL, DIM_BIDDING_ZONE_WITHOUT_HASH_SQL = _dimension_sql()
+SQL["dim_socioeconomic_profile"] = DIM_SOCIOECONOMIC_PROFILE_SQL
