@@ -33,3 +33,25 @@ def test_nightly_run_reports_every_stage(spark, sf_small, tmp_path):
     assert names[:4] == ["staging_grid_series", "staging_weather", "staging_climate", "staging_indicators"]
     assert "fact_energy_weather" in names and "dim_date" in names
     assert dict((s, n) for _, s, n in stages)["fact_energy_weather"] > 0
+
+
+def test_staging_scan_reads_missing_tables_as_empty(spark, sf_small, tmp_path):
+    import shutil
+    from voltstack.plans import ops_jobs
+    folder = tmp_path / "partial"
+    folder.mkdir()
+    for name in ("grid_readings", "zone_registry", "indicator_values", "production_types", "condition_codes",
+                 "public_holidays"):
+        shutil.copy(f"{sf_small}/{name}.parquet", folder / f"{name}.parquet")
+    rows = {r.table_name: (r.present, r.rows) for r in ops_jobs.staging_scan(spark, str(folder)).collect()}
+    assert rows["weather_hourly"] == (False, 0) and rows["landed_payloads"] == (False, 0)
+    assert rows["grid_readings"][0] and rows["grid_readings"][1] > 0
+    assert rows["dim_time"][1] == 24
+
+
+def test_dim_time_follows_reading_resolution(spark, sf_mid):
+    from voltstack.plans import ops_jobs
+    out = ops_jobs.dim_time(spark, sf_mid)
+    assert out.count() == 96
+    peaks = {(r.hour, r.minute): r.is_peak_hour for r in out.collect()}
+    assert peaks[(7, 15)] == "Yes" and peaks[(6, 45)] == "No" and peaks[(20, 45)] == "Yes"
