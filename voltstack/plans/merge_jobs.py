@@ -10,7 +10,6 @@ from voltstack.operators import energy as E
 from voltstack.operators import indicators as I
 from voltstack.operators import merge as M
 from voltstack.operators import prices as PR
-from voltstack.plans.warehouse_jobs import Warehouse
 from voltstack.session import apply_job_conf
 from voltstack.sources.store import TableStore
 from voltstack.sources.tables import Staging

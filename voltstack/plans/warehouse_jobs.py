@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltstack.functions import time as TM
 from voltstack.functions import weather as W
 from voltstack.operators import dimensions as D
 from voltstack.operators import energy as E
