@@ -1,8 +1,8 @@
 """Energy series: current readings, stacking, consolidation, shares and deviations.
 
 All operators here are keyed by (timestamp, zone_code) or a finer key, so the
-readings are hash-partitioned on (timestamp, zone_code) once and every later
-aggregate and window reuses that partitioning instead of shuffling again.
+current readings are hash-partitioned on (timestamp, zone_code) once and every
+later aggregate and window reuses that partitioning instead of shuffling again.
 Zones are few, so the time column is part of the partition key to spread the
 work; a zone that holds a third of the rows still splits across hours.
 """
@@ -29,6 +29,17 @@ def by_zone_hour(readings: DataFrame, partitions: int | None = None) -> DataFram
     return readings.repartition(*ZONE_HOUR)
 
 
+def current_by_zone_hour(readings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Current readings, hash-partitioned by (timestamp, zone_code).
+
+    De-duplication runs first: its partial aggregation collapses copies of a
+    reading before any shuffle, so a key repeated many times never lands whole
+    in one task. Only the reduced rows are then partitioned for the zone-hour
+    operators.
+    """
+    return by_zone_hour(current_readings(readings), partitions)
+
+
 def current_readings(readings: DataFrame) -> DataFrame:
     """One row per reading key: the latest delivery.
 

@@ -23,18 +23,33 @@ WEATHER_COLUMNS = ("timestamp", "country_code", "zone_name", "subzone_code", "su
 LOCAL_DATE = "_local_date"
 
 
+def with_local_date(weather: DataFrame) -> DataFrame:
+    if LOCAL_DATE in weather.columns:
+        return weather
+    return weather.withColumn(LOCAL_DATE, F.to_date("timestamp"))
+
+
 def by_city_day(weather: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add the local date and hash-partition by (subzone_code, local date).
 
-    De-duplication, the repeated-hour ranking, the daily temperature range and
-    the join to daily climate are all keyed by a superset of these columns, so
-    they run inside this one partitioning without further shuffles.
+    The repeated-hour ranking, the daily temperature range and the join to
+    daily climate are all keyed by a superset of these columns, so they run
+    inside this one partitioning without further shuffles.
     """
-    w = weather.withColumn(LOCAL_DATE, F.to_date("timestamp"))
+    w = with_local_date(weather)
     keys = ["subzone_code", LOCAL_DATE]
     return w.repartition(partitions, *keys) if partitions else w.repartition(*keys)
 
 
+def distinct_by_city_day(weather: DataFrame) -> DataFrame:
+    """Exact repeats collapsed, then partitioned by (subzone_code, local date).
+
+    Collapsing first lets partial aggregation merge copies before the shuffle,
+    so many copies of one row never meet in one task.
+    """
+    return by_city_day(collapse_repeats(with_local_date(weather)))
+
+
 def collapse_repeats(df: DataFrame, columns=WEATHER_COLUMNS) -> DataFrame:
     """Exact repeated rows collapse to one, keeping the first landing position."""
     keys = list(columns) + ([LOCAL_DATE] if LOCAL_DATE in df.columns else [])
@@ -143,7 +158,7 @@ def weather_enriched_hourly(weather: DataFrame, climate: DataFrame, registry: Da
     ``drop_implausible``); then UTC time, condition, daily range, solar and
     pressure defaults and degree days. One shuffle by (city, local date).
     """
-    w = collapse_repeats(by_city_day(weather))
+    w = distinct_by_city_day(weather)
     if drop_implausible:
         w = w.withColumn("temperature_avg", W.plausible_temperature())
     w = to_utc(w, registry, collapsed=True)

@@ -63,7 +63,7 @@ def load_hourly_weather(st: Staging, existing: DataFrame) -> DataFrame:
 
     ``existing`` holds (timestamp, zone_code) cells already loaded; they are skipped.
     """
-    cur = E.current_readings(E.by_zone_hour(st.grid_readings)).filter(F.col("data_type") == "actual_load")
+    cur = E.current_by_zone_hour(st.grid_readings).filter(F.col("data_type") == "actual_load")
     zones = F.broadcast(st.zone_registry.select("zone_code", F.col("country").alias("_country")))
     load = cur.join(zones, "zone_code").select("timestamp", "zone_code", "_country",
                                                F.col("quantity").alias("actual_load"))
@@ -94,7 +94,7 @@ def time_location_spine(st: Staging, end=None, existing: DataFrame | None = None
     start = end - F.make_dt_interval(F.lit(days))
     spine = zone_hour_spine(st.zone_registry, start, end)
     hour = F.date_trunc("HOUR", F.col("timestamp")).cast("timestamp_ntz").alias("timestamp")
-    cur = E.current_readings(E.by_zone_hour(grid)).filter(F.col("data_type") == "actual_load")
+    cur = E.current_by_zone_hour(grid).filter(F.col("data_type") == "actual_load")
     load = cur.groupBy("zone_code", hour).agg(F.avg(F.col("quantity").cast("double")).alias("load"))
     prices = PR.resolved_prices(st.day_ahead_prices, st.zone_registry)
     price = (prices.filter(F.col("price").isNotNull()).groupBy("zone_code", hour)

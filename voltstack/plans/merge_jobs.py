@@ -99,7 +99,7 @@ def zone_code_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated energy rows with their hour-zone price, plus price-only rows where no fact exists."""
     st = _staging(spark, data_dir)
-    facts = E.energy_consolidate(E.current_readings(E.by_zone_hour(st.grid_readings))).select(
+    facts = E.energy_consolidate(E.current_by_zone_hour(st.grid_readings)).select(
         "timestamp", "zone_code", "generation_type", "actual_consumption", "generation_amount")
     prices = (PR.price_series(st.table("day_ahead_prices", with_landing_order=True), st.zone_registry)
               .filter(F.col("price").isNotNull()).select("timestamp", "zone_code", "price"))

@@ -85,35 +85,35 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_decode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source: payloads, duplicates, rejected, superseded by a preferred fallback, decoded."""
+    """Per source: payloads, duplicates, rejected, superseded by a preferred fallback, decoded.
+
+    Duplicates are counted as payloads minus distinct (request_key, payload
+    digest) pairs, an aggregate whose partial step merges copies before the
+    shuffle, so a large group of identical payloads never meets in one task.
+    """
     payloads = landed(_staging(spark, data_dir))
     digest = F.sha2(F.col("payload"), 256)
-    first_id = F.min("payload_id").over(Window.partitionBy("source", "request_key", "_digest"))
-    dups = (payloads.withColumn("_digest", digest).withColumn("_first", first_id)
-            .select("payload_id", (F.col("payload_id") > F.col("_first")).alias("is_duplicate")))
+    totals = payloads.groupBy("source").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        (F.count(F.lit(1)) - F.count_distinct(F.col("request_key"), digest)).alias("duplicates"))
     parsed = {"grid": P.parse_grid(payloads).persist(), "weather": P.parse_weather(payloads),
               "climate": P.parse_climate(payloads), "statistics": P.parse_cubes(payloads)}
-    rejected = (P.grid_xml_rejects(parsed["grid"]).select("payload_id")
+    rejected = (P.grid_xml_rejects(parsed["grid"]).select(F.lit("grid").alias("source"))
                 .unionByName(parsed["weather"].filter(F.col("status").isin("ragged", "unparseable"))
-                             .select("payload_id"))
-                .unionByName(parsed["climate"].filter(~F.col("has_daily")).select("payload_id"))
-                .unionByName(parsed["statistics"].filter(~F.col("has_values")).select("payload_id"))
-                .withColumn("is_rejected", F.lit(True)))
+                             .select(F.lit("weather").alias("source")))
+                .unionByName(parsed["climate"].filter(~F.col("has_daily")).select(F.lit("climate").alias("source")))
+                .unionByName(parsed["statistics"].filter(~F.col("has_values"))
+                             .select(F.lit("statistics").alias("source")))
+                .groupBy("source").agg(F.count(F.lit(1)).alias("rejected")))
     usable = P.usable_payloads(parsed=parsed)
-    chosen = P.source_fallback(usable).select("payload_id", F.lit(True).alias("is_chosen"))
-    superseded = (usable.join(chosen, "payload_id", "left")
-                  .select("payload_id", F.col("is_chosen").isNull().alias("is_superseded")))
-    flags = (payloads.select("payload_id", "source")
-             .join(dups, "payload_id", "left")
-             .join(rejected, "payload_id", "left")
-             .join(superseded, "payload_id", "left"))
-
-    def n(c: str):
-        return F.sum(F.coalesce(F.col(c), F.lit(False)).cast("long"))
-
-    out = flags.groupBy("source").agg(F.count(F.lit(1)).alias("payloads"), n("is_duplicate").alias("duplicates"),
-                                      n("is_rejected").alias("rejected"), n("is_superseded").alias("superseded"))
-    return out.withColumn("decoded", F.col("payloads") - F.col("rejected"))
+    chosen = P.source_fallback(usable).select("payload_id")
+    superseded = (usable.join(chosen, "payload_id", "left_anti")
+                  .groupBy("source").agg(F.count(F.lit(1)).alias("superseded")))
+    out = totals.join(rejected, "source", "left").join(superseded, "source", "left")
+    return out.select("source", "payloads", F.col("duplicates").cast("long").alias("duplicates"),
+                      F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+                      F.coalesce("superseded", F.lit(0)).cast("long").alias("superseded"),
+                      (F.col("payloads") - F.coalesce("rejected", F.lit(0))).cast("long").alias("decoded"))
 
 
 # -------------------------------------------------------------- staging loads

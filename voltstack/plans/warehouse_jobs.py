@@ -79,7 +79,7 @@ class Warehouse:
 
     @cached_property
     def current(self) -> DataFrame:
-        return E.current_readings(E.by_zone_hour(self.st.grid_readings))
+        return E.current_by_zone_hour(self.st.grid_readings)
 
     @cached_property
     def wide(self) -> DataFrame:
@@ -169,7 +169,7 @@ class Warehouse:
         if self.staged_weather is not None:
             # Decoded from payloads: already in UTC with condition, range and defaults.
             return WX.weather_climate_join(self.staged_weather, self.st.climate_daily)
-        w = WX.collapse_repeats(WX.by_city_day(self.st.table("weather_hourly", with_landing_order=True)))
+        w = WX.distinct_by_city_day(self.st.table("weather_hourly", with_landing_order=True))
         if drop_implausible:
             w = w.withColumn("temperature_avg", W.plausible_temperature())
         w = WX.to_utc(w, self.registry, collapsed=True)
@@ -248,7 +248,7 @@ def measure_zero_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL before the fill.
     """
     wh = Warehouse(spark, data_dir)
-    weather = (WX.to_utc(WX.collapse_repeats(WX.by_city_day(wh.st.table("weather_hourly", with_landing_order=True))),
+    weather = (WX.to_utc(WX.distinct_by_city_day(wh.st.table("weather_hourly", with_landing_order=True)),
                          wh.registry, collapsed=True)
                .select(F.col("timestamp_utc").alias("timestamp"), F.col("country_code").alias("country"),
                        "subzone_code", "temperature_avg", "humidity", "precipitation", "wind_speed", "wind_direction",

@@ -130,7 +130,7 @@ def fact_refresh_handler(store: TableStore, warehouse, readings_table: str, fact
         logged = store.read_appended(fact_table, FACT_LOG_SCHEMA).filter(F.col("batch_id") == batch_id)
         if logged.limit(1).count() > 0:
             return  # this batch's refresh was logged before a restart
-        current = E.current_readings(E.by_zone_hour(affected))
+        current = E.current_by_zone_hour(affected)
         fact = warehouse.fact_rows(current=current).select(*FACT_REFRESH_COLUMNS)
         store.append(fact.withColumn("batch_id", F.lit(batch_id)), fact_table, partition_by=["batch_id"])
     return handle
