@@ -24,3 +24,15 @@ def test_weather_enriched_hourly_matches_sql(spark, request, folder):
 def test_fact_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     compare(warehouse_jobs.Warehouse(spark, d).fact_rows(), warehouse_jobs.SQL["fact_energy_weather"], d, tol=2e-6)
+
+
+@pytest.mark.parametrize("name", ["dimension_key_lookup", "fact_rule_audit", "orphan_key_audit", "orphan_key_repair"])
+def test_fact_jobs_match_sql(spark, sf_mid, name):
+    compare(getattr(warehouse_jobs, name)(spark, sf_mid), warehouse_jobs.SQL[name], sf_mid)
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("name", ["asof_year_lookup", "unknown_members"])
+def test_lookup_jobs_match_sql(spark, request, folder, name):
+    d = request.getfixturevalue(folder)
+    compare(getattr(warehouse_jobs, name)(spark, d), warehouse_jobs.SQL[name], d)

@@ -762,3 +762,79 @@ FROM j
 
 DIM_SOCIOECONOMIC_PROFILE_SQL, DIM_BIDDING_ZONE_WITHOUT_HASH_SQL = _dimension_sql()
 SQL["dim_socioeconomic_profile"] = DIM_SOCIOECONOMIC_PROFILE_SQL
+
+# Jobs over the fact, stated on top of its SQL formulation. Fact keys there are
+# either a dimension's key or 0, so a key is an orphan exactly when it is 0.
+DIMENSION_KEY_LOOKUP_SQL = f"""
+WITH f AS ({FACT_ENERGY_WEATHER_SQL})
+SELECT timestamp, zone_code, generation_type, subzone_code, date_id, time_id, generation_type_id,
+       weather_condition_id FROM f
+"""
+
+FACT_RULE_AUDIT_SQL = f"""
+WITH f AS ({FACT_ENERGY_WEATHER_SQL})
+SELECT 'missing_date_key' AS rule_name, count(CASE WHEN date_id IS NULL OR date_id = 0 THEN 1 END) AS violations FROM f
+UNION ALL SELECT 'missing_time_key', count(CASE WHEN time_id IS NULL OR time_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'missing_zone_key', count(CASE WHEN bidding_zone_id IS NULL OR bidding_zone_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'missing_weather_zone_key', count(CASE WHEN weather_zone_id IS NULL OR weather_zone_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'bad_temperature', count(CASE WHEN temperature_avg < -80 OR temperature_avg > 80 THEN 1 END) FROM f
+"""
+
+ORPHAN_KEY_AUDIT_SQL = f"""
+WITH f AS ({FACT_ENERGY_WEATHER_SQL})
+SELECT 'date_id' AS key_name, count(CASE WHEN date_id = 0 THEN 1 END) AS orphan_count FROM f
+UNION ALL SELECT 'time_id', count(CASE WHEN time_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'bidding_zone_id', count(CASE WHEN bidding_zone_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'weather_zone_id', count(CASE WHEN weather_zone_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'generation_type_id', count(CASE WHEN generation_type_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'weather_condition_id', count(CASE WHEN weather_condition_id = 0 THEN 1 END) FROM f
+UNION ALL SELECT 'profile_id', count(CASE WHEN profile_id = 0 THEN 1 END) FROM f
+"""
+
+ORPHAN_KEY_REPAIR_SQL = f"""
+WITH f AS ({FACT_ENERGY_WEATHER_SQL})
+SELECT timestamp, zone_code, generation_type, subzone_code, date_id, time_id, bidding_zone_id, weather_zone_id,
+       generation_type_id, weather_condition_id, profile_id,
+       CASE WHEN temperature_avg BETWEEN -80 AND 80 THEN temperature_avg END AS temperature_avg
+FROM f
+"""
+
+SQL.update({
+    "dimension_key_lookup": DIMENSION_KEY_LOOKUP_SQL,
+    "fact_rule_audit": FACT_RULE_AUDIT_SQL,
+    "orphan_key_audit": ORPHAN_KEY_AUDIT_SQL,
+    "orphan_key_repair": ORPHAN_KEY_REPAIR_SQL,
+})
+
+ASOF_YEAR_LOOKUP_SQL = f"""
+WITH cur AS (SELECT * FROM grid_readings
+             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
+                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
+zh AS (SELECT timestamp, zone_code, max(country) AS country FROM cur
+       WHERE data_type IN ('actual_load', 'forecast') GROUP BY 1, 2),
+bz AS ({DIM_BIDDING_ZONE_WITHOUT_HASH_SQL}),
+pr AS ({DIM_SOCIOECONOMIC_PROFILE_SQL}),
+b AS (SELECT zh.timestamp, zh.zone_code, arg_max(bz.bidding_zone_id, coalesce(bz.year, -1)) AS bid
+      FROM zh JOIN bz ON bz.bidding_zone_code = zh.zone_code AND (bz.year <= year(zh.timestamp) OR bz.year IS NULL)
+      GROUP BY 1, 2),
+p AS (SELECT zh.timestamp, zh.zone_code, arg_max(pr.profile_id, coalesce(pr.year, -1)) AS pid,
+             arg_max(pr.population, coalesce(pr.year, -1)) AS population
+      FROM zh JOIN pr ON pr.country_code = zh.country AND (pr.year <= year(zh.timestamp) OR pr.year IS NULL)
+      GROUP BY 1, 2)
+SELECT zh.timestamp, zh.zone_code, CAST(coalesce(b.bid, 0) AS INTEGER) AS bidding_zone_id,
+       CAST(coalesce(p.pid, 0) AS INTEGER) AS profile_id, p.population
+FROM zh LEFT JOIN b USING (timestamp, zone_code) LEFT JOIN p USING (timestamp, zone_code)
+"""
+
+UNKNOWN_MEMBERS_SQL = f"""
+SELECT 'dim_date' AS dimension, CAST(1 AS BIGINT) AS unknown_rows,
+       (SELECT count(*) FROM ({DIM_DATE_SQL})) + 1 AS total_rows
+UNION ALL SELECT 'dim_time', 1, 25
+UNION ALL SELECT 'dim_bidding_zone', 1, (SELECT count(*) FROM ({DIM_BIDDING_ZONE_WITHOUT_HASH_SQL})) + 1
+UNION ALL SELECT 'dim_weather_zone', 1, (SELECT count(*) FROM zone_registry) + 1
+UNION ALL SELECT 'dim_socioeconomic_profile', 1, (SELECT count(*) FROM ({DIM_SOCIOECONOMIC_PROFILE_SQL})) + 1
+UNION ALL SELECT 'dim_generation_type', 1, (SELECT count(*) FROM production_types) + 1
+UNION ALL SELECT 'dim_weather_condition', 1, (SELECT count(*) FROM condition_codes) + 1
+"""
+
+SQL.update({"asof_year_lookup": ASOF_YEAR_LOOKUP_SQL, "unknown_members": UNKNOWN_MEMBERS_SQL})
