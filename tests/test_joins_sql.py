@@ -36,3 +36,11 @@ def test_fact_jobs_match_sql(spark, sf_mid, name):
 def test_lookup_jobs_match_sql(spark, request, folder, name):
     d = request.getfixturevalue(folder)
     compare(getattr(warehouse_jobs, name)(spark, d), warehouse_jobs.SQL[name], d)
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_zero_fill_and_merge_match_sql(spark, request, folder):
+    from voltstack.plans import merge_jobs
+    d = request.getfixturevalue(folder)
+    compare(warehouse_jobs.measure_zero_fill_job(spark, d), warehouse_jobs.SQL["measure_zero_fill"], d)
+    compare(merge_jobs.scd2_merge(spark, d), merge_jobs.SQL["scd2_merge"], d)

@@ -180,4 +180,30 @@ SELECT DISTINCT l.area_code, b.zone_code,
 FROM labels l LEFT JOIN best b ON b.label = l.area_code
 """
 
-SQL = {"zone_code_normalize": ZONE_CODE_NORMALIZE_SQL}
+
+
+def _scd2_merge_sql() -> str:
+    from voltstack.plans.warehouse_jobs import DIM_BIDDING_ZONE_WITHOUT_HASH_SQL as latest
+    first = latest.replace("max(extracted_at)", "min(extracted_at)")
+    tracked = ("bidding_zone_name", "primary_country", "population", "gdp_per_capita", "energy_intensity",
+               "electricity_price_avg")
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM t.{c}" for c in tracked)
+    return f"""
+WITH s AS ({first}), t AS ({latest}),
+rd AS (SELECT CAST(max(extracted_at) AS DATE) AS d FROM indicator_values),
+j AS (SELECT s.business_key AS sk, t.business_key AS tk, s.population AS sp, s.gdp_per_capita AS sg,
+             t.population AS tp, t.gdp_per_capita AS tg, (s.business_key IS NOT NULL AND t.business_key IS NOT NULL
+             AND ({differs})) AS changed
+      FROM s FULL JOIN t ON s.business_key = t.business_key)
+SELECT sk AS business_key, DATE '2020-01-01' AS valid_from,
+       CASE WHEN changed THEN rd.d ELSE DATE '9999-12-31' END AS valid_to,
+       CASE WHEN changed THEN 'No' ELSE 'Yes' END AS is_current, sp AS population, sg AS gdp_per_capita
+FROM j, rd WHERE sk IS NOT NULL
+UNION ALL
+SELECT tk, rd.d, DATE '9999-12-31', 'Yes', tp, tg FROM j, rd WHERE sk IS NULL OR changed
+"""
+
+
+SCD2_MERGE_SQL = _scd2_merge_sql()
+
+SQL = {"zone_code_normalize": ZONE_CODE_NORMALIZE_SQL, "scd2_merge": SCD2_MERGE_SQL}

@@ -838,3 +838,30 @@ UNION ALL SELECT 'dim_weather_condition', 1, (SELECT count(*) FROM condition_cod
 """
 
 SQL.update({"asof_year_lookup": ASOF_YEAR_LOOKUP_SQL, "unknown_members": UNKNOWN_MEMBERS_SQL})
+
+MEASURE_ZERO_FILL_SQL = """
+WITH cur AS (SELECT * FROM grid_readings
+             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
+                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
+keys AS (SELECT timestamp, zone_code, max(country) AS country FROM cur
+         WHERE data_type IN ('actual_load', 'forecast', 'generation') GROUP BY 1, 2),
+load AS (SELECT timestamp, zone_code, sum(CASE WHEN data_type = 'actual_load' THEN quantity END) AS a,
+                sum(CASE WHEN data_type = 'forecast' THEN quantity END) AS f
+         FROM cur WHERE data_type IN ('actual_load', 'forecast') GROUP BY 1, 2),
+gen AS (SELECT timestamp, zone_code, generation_type, sum(quantity) AS g FROM cur
+        WHERE data_type = 'generation' GROUP BY 1, 2, 3),
+cons AS (SELECT k.timestamp, k.country, k.zone_code, g.generation_type, l.a, l.f, g.g
+         FROM keys k LEFT JOIN load l USING (timestamp, zone_code) LEFT JOIN gen g USING (timestamp, zone_code)),
+w AS (SELECT DISTINCT * FROM weather_hourly),
+wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.*
+       FROM w LEFT JOIN zone_registry r ON r.zone_name = w.zone_name)
+SELECT c.timestamp, c.zone_code, c.generation_type, wu.subzone_code,
+       CAST(8 + (c.a IS NULL)::INT + (c.f IS NULL)::INT + (c.g IS NULL)::INT + (wu.temperature_avg IS NULL)::INT
+              + (wu.humidity IS NULL)::INT + (wu.precipitation IS NULL)::INT + (wu.wind_speed IS NULL)::INT
+              + (wu.wind_direction IS NULL)::INT + (wu.solar_radiation IS NULL)::INT + (wu.air_pressure IS NULL)::INT
+            AS INTEGER) AS filled_measures,
+       wu.cloud_cover
+FROM cons c LEFT JOIN wu ON wu.ts_utc = c.timestamp AND wu.country_code = c.country
+"""
+
+SQL["measure_zero_fill"] = MEASURE_ZERO_FILL_SQL
