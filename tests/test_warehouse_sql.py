@@ -10,9 +10,14 @@ from tests.oracle import compare, duck
 from voltstack.plans import energy_jobs, merge_jobs, ops_jobs, warehouse_jobs
 
 
+# Jobs whose function name differs from the job name.
+JOB_FUNCTIONS = {"measure_zero_fill": warehouse_jobs.measure_zero_fill_job}
+
+
 @pytest.mark.parametrize("name", sorted(warehouse_jobs.SQL))
 def test_warehouse_jobs_match_sql(spark, sf_mid, name):
-    compare(getattr(warehouse_jobs, name)(spark, sf_mid), warehouse_jobs.SQL[name], sf_mid, tol=1e-6)
+    job = JOB_FUNCTIONS.get(name) or getattr(warehouse_jobs, name)
+    compare(job(spark, sf_mid), warehouse_jobs.SQL[name], sf_mid, tol=1e-6)
 
 
 def test_zone_code_normalize_matches_sql(spark, sf_mid, odd_dir):
