@@ -160,3 +160,10 @@ def test_fallback_takes_lowest_priority_with_data(spark):
                           (13, "climate", "c/2", 1, json.dumps({"latitude": 1.0}))])
     chosen = {r.request_key: r.payload_id for r in P.source_fallback(P.usable_payloads(rows)).collect()}
     assert chosen == {"c/1": 11}
+
+
+def test_weather_decode_matches_sql(spark, sf_mid, odd_dir):
+    from tests.oracle import compare
+    from voltstack.plans import payload_jobs
+    for d in (sf_mid, odd_dir):
+        compare(payload_jobs.weather_hourly_decode(spark, d), payload_jobs.SQL["weather_hourly_decode"], d, tol=1e-9)

@@ -258,3 +258,30 @@ def statistics_staging_load(spark: SparkSession, data_dir: str, store: TableStor
                .select(F.regexp_extract("request_key", r"^statistics/(.*)$", 1).alias("dataset_name")))
     store.replace(missing, "staging_indicators_missing")
     return staged
+
+
+# DuckDB formulation of the hourly weather decode, over the landed payloads as a view.
+_HOURLY = ("temperature_2m", "relativehumidity_2m", "relative_humidity_2m", "precipitation", "windspeed_10m",
+           "wind_speed_10m", "winddirection_10m", "wind_direction_10m", "cloudcover", "cloud_cover", "pressure_msl",
+           "shortwave_radiation")
+WEATHER_HOURLY_DECODE_SQL = f"""
+WITH p AS (SELECT payload_id, CAST(payload AS JSON) AS j FROM landed_payloads
+           WHERE source = 'weather' AND json_valid(payload)),
+a AS (SELECT payload_id, CAST(j -> '$.hourly.time' AS VARCHAR[]) AS t,
+             {", ".join(f"CAST(j -> '$.hourly.{n}' AS DOUBLE[]) AS {n}" for n in _HOURLY)}
+      FROM p),
+ok AS (SELECT * FROM a WHERE t IS NOT NULL AND len(t) > 0
+       AND {" AND ".join(f"({n} IS NULL OR len({n}) = len(t))" for n in _HOURLY)})
+SELECT payload_id, CAST(i - 1 AS INTEGER) AS idx,
+       try_strptime(t[i], '%Y-%m-%dT%H:%M') AS local_time,
+       temperature_2m[i] AS temperature,
+       coalesce(relativehumidity_2m, relative_humidity_2m)[i] AS humidity,
+       precipitation[i] AS precipitation,
+       coalesce(windspeed_10m, wind_speed_10m)[i] AS wind_speed,
+       CAST(round(coalesce(winddirection_10m, wind_direction_10m)[i]) AS INTEGER) AS wind_direction,
+       coalesce(cloudcover, cloud_cover)[i] AS cloud_cover,
+       pressure_msl[i] AS pressure_msl, shortwave_radiation[i] AS shortwave_radiation
+FROM ok, range(1, len(t) + 1) AS r(i)
+"""
+
+SQL = {"weather_hourly_decode": WEATHER_HOURLY_DECODE_SQL}
