@@ -167,3 +167,10 @@ def test_weather_decode_matches_sql(spark, sf_mid, odd_dir):
     from voltstack.plans import payload_jobs
     for d in (sf_mid, odd_dir):
         compare(payload_jobs.weather_hourly_decode(spark, d), payload_jobs.SQL["weather_hourly_decode"], d, tol=1e-9)
+
+
+def test_climate_decode_matches_sql(spark, sf_mid, odd_dir):
+    from tests.oracle import compare
+    from voltstack.plans import payload_jobs
+    for d in (sf_mid, odd_dir):
+        compare(payload_jobs.climate_daily_decode(spark, d), payload_jobs.SQL["climate_daily_decode"], d, tol=1e-9)

@@ -284,4 +284,17 @@ SELECT payload_id, CAST(i - 1 AS INTEGER) AS idx,
 FROM ok, range(1, len(t) + 1) AS r(i)
 """
 
-SQL = {"weather_hourly_decode": WEATHER_HOURLY_DECODE_SQL}
+CLIMATE_DAILY_DECODE_SQL = """
+WITH p AS (SELECT payload_id, CAST(payload AS JSON) AS j FROM landed_payloads
+           WHERE source = 'climate' AND json_valid(payload)),
+a AS (SELECT payload_id, CAST(j -> '$.daily.time' AS VARCHAR[]) AS t,
+             CAST(j -> '$.daily.temperature_2m_max' AS DOUBLE[]) AS mx,
+             CAST(j -> '$.daily.temperature_2m_min' AS DOUBLE[]) AS mn,
+             CAST(j -> '$.daily.temperature_2m_mean' AS DOUBLE[]) AS me
+      FROM p)
+SELECT payload_id, TRY_CAST(t[i] AS DATE) AS date, mx[i] AS temperature_max, mn[i] AS temperature_min,
+       me[i] AS temperature_mean
+FROM a, range(1, len(t) + 1) AS r(i) WHERE t IS NOT NULL
+"""
+
+SQL = {"weather_hourly_decode": WEATHER_HOURLY_DECODE_SQL, "climate_daily_decode": CLIMATE_DAILY_DECODE_SQL}
