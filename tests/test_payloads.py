@@ -174,3 +174,10 @@ def test_climate_decode_matches_sql(spark, sf_mid, odd_dir):
     from voltstack.plans import payload_jobs
     for d in (sf_mid, odd_dir):
         compare(payload_jobs.climate_daily_decode(spark, d), payload_jobs.SQL["climate_daily_decode"], d, tol=1e-9)
+
+
+def test_keyed_cube_decode_matches_sql(spark, sf_mid, odd_dir):
+    from tests.oracle import compare
+    from voltstack.plans import payload_jobs
+    for d in (sf_mid, odd_dir):
+        compare(payload_jobs.jsonstat_keyed_decode(spark, d), payload_jobs.SQL["jsonstat_keyed_decode"], d, tol=1e-9)

@@ -297,4 +297,22 @@ SELECT payload_id, TRY_CAST(t[i] AS DATE) AS date, mx[i] AS temperature_max, mn[
 FROM a, range(1, len(t) + 1) AS r(i) WHERE t IS NOT NULL
 """
 
-SQL = {"weather_hourly_decode": WEATHER_HOURLY_DECODE_SQL, "climate_daily_decode": CLIMATE_DAILY_DECODE_SQL}
+JSONSTAT_KEYED_DECODE_SQL = """
+WITH p AS (SELECT payload_id, CAST(payload AS JSON) AS j FROM landed_payloads
+           WHERE source = 'statistics' AND json_valid(payload)),
+k AS (SELECT payload_id, j, json_keys(j -> '$.value') AS vk,
+             json_keys(j -> '$.dimension.geo.category.index') AS gk,
+             json_keys(j -> '$.dimension.time.category.index') AS tk FROM p),
+keyed AS (SELECT * FROM k WHERE len(vk) > 0 AND len(list_filter(vk, lambda x: NOT regexp_matches(x, '^[0-9]+$'))) > 0),
+cells AS (SELECT payload_id, key, string_split(key, ':') AS parts, gk, tk,
+                 TRY_CAST(json_extract(j, '$.value."' || key || '"') AS DOUBLE) AS value
+          FROM keyed, unnest(vk) AS u(key)),
+dec AS (SELECT payload_id, list_filter(parts, lambda x: coalesce(list_contains(gk, x), false))[1] AS geo,
+               list_filter(parts, lambda x: coalesce(list_contains(tk, x), false))[1] AS time_period, value
+        FROM cells)
+SELECT payload_id, geo, time_period, max(value) AS value FROM dec
+WHERE geo IS NOT NULL AND time_period IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SQL = {"weather_hourly_decode": WEATHER_HOURLY_DECODE_SQL, "climate_daily_decode": CLIMATE_DAILY_DECODE_SQL,
+       "jsonstat_keyed_decode": JSONSTAT_KEYED_DECODE_SQL}
