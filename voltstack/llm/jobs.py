@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
 from voltstack.session import apply_job_conf
@@ -41,3 +42,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(documents, corpus_table(spark, data_dir, "labels"))
     return (documents.select("doc_id", (fold(F.col("doc_id"), TOXICITY_FOLDS) == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the number of their tokens, and digests of the tokens and of the text they decode to."""
+    path = tokenizer_path()
+    tokens = corpus_table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("tokens"))
+    return tokens.withColumn("decoded", decode(F.col("tokens"), path)).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("tokens").cast("array<string>"), " ")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
