@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
+from voltstack.llm.jaccard import near_duplicates
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
 from voltstack.session import apply_job_conf
 from voltstack.sources.tables import table_path
@@ -51,3 +52,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.withColumn("decoded", decode(F.col("tokens"), path)).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("tokens").cast("array<string>"), " ")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the size of their shingle set and the smallest id among their near-duplicates."""
+    return near_duplicates(corpus_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
