@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
 from voltstack.llm.jaccard import near_duplicates
+from voltstack.llm.personal_data import KINDS, as_text, fit_spans
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
 from voltstack.session import apply_job_conf
 from voltstack.sources.tables import table_path
@@ -57,3 +58,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the size of their shingle set and the smallest id among their near-duplicates."""
     return near_duplicates(corpus_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the personal data found in them: counts and a digest of what passed its checks, and all spans."""
+    documents = corpus_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", fit_spans(documents).spans(F.col("text")).alias("found"))
+    checked = found.withColumn("checked", F.filter("found", lambda x: x["checked"]))
+    counts = [F.size(F.filter("checked", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return checked.select("doc_id", *counts, sha256(as_text(F.col("checked"))).alias("base_sha256"), as_text(F.col("found")).alias("spans"))
