@@ -53,7 +53,7 @@ def test_every_window_is_found(spark):
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
-    assert [tuple(r) for r in benchmark_overlap(documents, items).collect()] == [(1, 3, 0, [])]
+    assert [(r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in benchmark_overlap(documents, items).collect()] == [(1, 3, 0, [])]
     assert benchmark_overlap(documents.limit(0), items).collect() == []
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from voltstack.llm.bitmaps import key_filter, maybe_in
 from voltstack.llm.blocks import LETTERS, LOWER, ByteHashes, ngram_hashes, owners, spans, text_blocks
+from voltstack.llm.frames import row_key
 
 WINDOW = 13
 GRAM = 5
@@ -108,7 +109,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, id_column: str
                       text_column: str = "text") -> DataFrame:
     """How much of each document occurs in ``benchmark``.
 
-    Returns a row for each row of ``documents``: its id, ``n_words``, ``n_hit``
+    Returns a row for each row of ``documents``: its id, ``row_key``, ``n_words``, ``n_hit``
     (words inside any occurrence of an item's window) and ``item_ids`` (items
     with such windows, sorted as strings). Null and empty texts have no words
     and no hits; empty items have no windows; repeated rows are judged alike,
@@ -118,7 +119,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, id_column: str
     number = F.monotonically_increasing_id().alias("number")
     text = F.col(text_column).alias("text")
     items = benchmark.select(F.struct(number, F.col(item_column).cast("string").alias("id")).alias("row"), text)
-    texts = documents.select(F.struct(number, F.col(id_column).alias("id")).alias("row"), text)
+    texts = documents.select(F.struct(number, F.col(id_column).alias("id"), row_key(id_column, text_column).alias("key")).alias("row"), text)
 
     def scan(rows: DataFrame, **options) -> DataFrame:
         schema = f"row {rows.schema['row'].dataType.simpleString()}, {_SCHEMA}"
@@ -136,7 +137,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, id_column: str
     hit = back + ahead >= F.col("needed")
     ranges = F.collect_set(F.when(hit, F.struct((F.col("at") - back).alias("first"), (F.col("at") + ahead).alias("last"))))
     return (matched.groupBy("row", "n_words").agg(_covered(ranges).alias("n_hit"), F.array_sort(F.collect_set(F.when(hit, F.col("item")))).alias("item_ids"))
-            .select(F.col("row.id").alias(id_column), "n_words", "n_hit", "item_ids"))
+            .select(F.col("row.id").alias(id_column), F.col("row.key").alias("row_key"), "n_words", "n_hit", "item_ids"))
 
 
 def contaminated() -> Column:

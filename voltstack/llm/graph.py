@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltstack.session import checkpoint_dir
-
-
-def saved(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept in the shared checkpoint folder, where lost executors take nothing with them."""
-    checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+from voltstack.llm.frames import saved
 
 
 def components(edges: DataFrame) -> DataFrame:

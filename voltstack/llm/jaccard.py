@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from voltstack.llm.bitmaps import key_filter, maybe_in
 from voltstack.llm.blocks import LOWER, ByteHashes, byte_class, mixed, ngram_hashes, spans, text_blocks
-from voltstack.llm.graph import components, saved
+from voltstack.llm.frames import row_key, saved
+from voltstack.llm.graph import components
 
 SHINGLE = 5
 # Links need this share of common shingles, in percent.
@@ -127,14 +128,14 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The near-duplicate group of each document.
 
-    Returns a row for each row of ``documents``: its id, ``text_hash``,
-    ``n_shingles`` and ``component_id``, the smallest id that links reach from
-    it. A text of fewer than five words is one shingle; null, empty and blank
+    Returns a row for each row of ``documents``: its id, ``row_key``,
+    ``n_shingles``, ``component_id``, the smallest id that links reach from it,
+    and ``component``, which tells groups apart even where ids repeat. A text of fewer than five words is one shingle; null, empty and blank
     texts have none and link with nothing. Rows without id join groups but never
     name them. Other columns are ignored. Shingles and sets are told apart by
     64-bit hashes.
     """
-    texts = documents.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")).alias("row"), F.col(text_column).alias("text"))
+    texts = documents.select(F.struct(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("key")).alias("row"), F.col(text_column).alias("text"))
     schema = f"row {texts.schema['row'].dataType.simpleString()}, size long, point long, rare array<long>"
     rows = saved(texts.mapInArrow(partial(_points, levels=shingle_levels(texts)), schema))
 
@@ -145,8 +146,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     typical = regions.groupBy("point").agg(F.count("*").alias("ties")).join(points, "point")
     regions = saved(regions.join(typical.select("point", "ties", "copies"), "point"))
 
-    wanted = key_filter(typical.select(F.xxhash64("row").alias("key")), "key")
-    sets = saved(texts.select("text", F.xxhash64("row").alias("key")).mapInArrow(partial(_members, wanted=wanted), "point long, shingles array<long>")
+    wanted = key_filter(typical.select("row.key"), "key")
+    sets = saved(texts.select("text", "row.key").mapInArrow(partial(_members, wanted=wanted), "point long, shingles array<long>")
                  .join(typical.select("point"), "point", "left_semi").dropDuplicates(["point"]))
 
     links, groups = None, None
@@ -171,8 +172,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     named = points.join(groups.withColumnRenamed("node", "point"), "point", "left").withColumn("component", F.coalesce("component", "point"))
     names = named.groupBy("component").agg(F.min("row.id").alias("component_id"))
-    named = named.join(names, "component").select("point", "component_id")
-    key = F.coalesce("point", F.xxhash64("row"))
-    return (rows.select("row", "size", key.alias("point")).join(named, "point", "left")
-            .select(F.col("row.id").alias(id_column), F.col("row.text_hash").alias("text_hash"), F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("row.id")).alias("component_id")))
+    named = named.join(names, "component").select("point", "component", "component_id")
+    # Texts without shingles keep a key of their own, so that they spread over the join's tasks.
+    alone = F.col("size") == 0
+    return (rows.select("row", "size", F.coalesce("point", "row.key").alias("point")).join(named, "point", "left")
+            .select(F.col("row.id").alias(id_column), F.col("row.key").alias("row_key"), F.col("size").alias("n_shingles"),
+                    F.when(alone, F.col("row.id")).otherwise(F.col("component_id")).alias("component_id"),
+                    F.when(alone, F.col("row.key")).otherwise(F.col("component")).alias("component")))

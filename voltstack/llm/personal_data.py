@@ -18,7 +18,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltstack.llm.graph import saved
+from voltstack.llm.frames import saved
 
 KINDS = ["email", "ip", "card", "phone"]
 
