@@ -8,7 +8,7 @@ never depends on the data, so every task can hold a filter.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # 2**23 cells, one megabyte; bitmap_construct_agg fills 2**15 of them at a time.
@@ -30,11 +30,6 @@ def key_filter(keys: DataFrame, key: str) -> np.ndarray:
 
 
 def maybe_in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """False where unsigned 64-bit ``keys`` are certainly not in the filter."""
-    cells = keys >> np.uint64(64 - CELL_BITS)
+    """False where unsigned 64-bit ``keys`` are certainly not in the filter, which has a power of two of cells."""
+    cells = keys >> np.uint64(64 - (len(bitmap) * 8 - 1).bit_length())
     return (bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def spread(*columns: Column) -> Column:
-    """Bigint key of ``columns`` whose leading bits are well spread."""
-    return F.xxhash64(*columns)

@@ -8,9 +8,12 @@ form a region around the pivot that is most typical of them. A point belongs to
 the regions of all its rare shingles, which replicates it wherever a partner may
 be. Points near a pivot are linked through it. Regions that still hold several
 groups are joined again around further pivots, and at last pair by pair, leaving
-out pairs that are already connected. The distance from a set to that of all
-shingles depends on its size alone, so by the triangle inequality only sets of
-similar size are compared.
+out pairs that are already connected.
+
+Two bounds spare most comparisons of whole sets. The distance from a set to that
+of all shingles depends on its size alone, so by the triangle inequality only
+sets of similar size can link. And each set carries 1024 parities, one for each
+class of shingles: sets differ by at least as many shingles as parities.
 """
 
 from __future__ import annotations
@@ -35,10 +38,13 @@ PIVOT_ROUNDS = 2
 
 _NOT_SPACE = byte_class("\t\n\v\f\r ", others=True)
 
-# How often shingles occur is counted in 2**20 cells, sent as 16 parts.
-_CELL_BITS = 20
+# How often shingles occur is counted in 2**19 cells, sent as 16 parts.
+_CELL_BITS = 19
 _PARTS = 16
 
+# Shingles that several sets may share are told by 2**32 cells in 64 parts, and passed on as 2**26 bits.
+_SEEN_BITS, _SEEN_PARTS, _SHARED_BITS = 32, 64, 26
+
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """For each block of rows, the distinct shingle hashes of every row in ascending order."""
@@ -88,41 +94,105 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
 
 
 def _points(batches: Iterable[pa.RecordBatch], levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each row's set: a hash of it, its size, and its rarest shingles, one of which any linked set shares."""
+    """Each row's set: a hash of it, its size, its parities, and its rarest shingles, one of which any linked set shares."""
     for rows, sets in _shingle_sets(batches):
-        rare = [x[np.argsort(levels[_cells(x)], kind="stable")[:len(x) - -(-len(x) * SIMILARITY // 100) + 1]].view(np.int64) if len(x) else x.view(np.int64)
-                for x in sets]
+        rare = [x[np.argsort(levels[_cells(x)], kind="stable")[:len(x) - -(-len(x) * SIMILARITY // 100) + 1]] if len(x) else x for x in sets]
+        classes = np.repeat(np.arange(len(sets)) * 1024, [len(x) for x in sets]) + (np.concatenate(sets) & np.uint64(1023)).astype(np.int64)
+        odd = np.packbits(np.bincount(classes, minlength=len(sets) * 1024).astype(np.uint8) & 1).view(np.int64)
         yield pa.RecordBatch.from_arrays([
             rows.column("row"), pa.array([len(x) for x in sets], pa.int64()), pa.array(_set_hashes(sets), pa.int64()),
-            pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rare)]), pa.int32()), pa.array(np.concatenate(rare)))],
-            ["row", "size", "point", "rare"])
+            pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * 16, pa.int32()), pa.array(odd)), _lists(rare)],
+            ["row", "size", "point", "parities", "rare"])
+
+
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
 
 
 def _set_hashes(sets: list[np.ndarray]) -> list[int | None]:
     return [int(mixed(mixed(x + np.uint64(len(x))).sum(keepdims=True)).view(np.int64)[0]) if len(x) else None for x in sets]
 
 
+def _flat(shingles: pa.Array) -> np.ndarray:
+    return shingles.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _seen_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of all rare shingles, four bytes each, by part."""
+    for batch in batches:
+        cells = np.sort((_flat(batch.column("rare")) >> np.uint64(64 - _SEEN_BITS)).astype(np.uint32))
+        parts = np.split(cells, np.searchsorted(cells, np.arange(1, _SEEN_PARTS) << (_SEEN_BITS - 6)))
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SEEN_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "cells"])
+
+
+def _shared_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part, the bits of the cells that were seen more than once."""
+    width = 1 << (_SEEN_BITS - 6)
+    seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part, cells in zip(batch.column("part").to_pylist(), batch.column("cells").to_pylist()):
+            once, again = seen.setdefault(part, (np.zeros(width // 8, np.uint8), np.zeros(1 << (_SHARED_BITS - 6), bool)))
+            cells, counts = np.unique(np.frombuffer(cells, np.uint32) & np.uint32(width - 1), return_counts=True)
+            bit = np.uint8(1) << (cells & 7).astype(np.uint8)
+            again[cells[(counts > 1) | (once[cells >> 3] & bit > 0)] >> (_SEEN_BITS - _SHARED_BITS)] = True
+            np.bitwise_or.at(once, cells >> 3, bit)
+    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array([np.packbits(x[1], bitorder="little").tobytes() for x in seen.values()], pa.binary())],
+                                     ["part", "bits"])
+
+
+def _shared_filter(rows: DataFrame) -> np.ndarray:
+    """Filter of a fixed size over the rare shingles that more than one row may have."""
+    cells = rows.select("rare").mapInArrow(_seen_cells, "part int, cells binary").repartition(_SEEN_PARTS, "part")
+    bitmap = np.zeros((_SEEN_PARTS, (1 << _SHARED_BITS) // 8 // _SEEN_PARTS), np.uint8)
+    for part, bits in cells.mapInArrow(_shared_cells, "part int, bits binary").collect():
+        bitmap[part] = np.frombuffer(bytes(bits), np.uint8)
+    return bitmap.ravel()
+
+
+def _maybe_shared(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each set and rare shingle that another set may have too."""
+    for batch in batches:
+        rare = batch.column("rare")
+        shingles, owner = _flat(rare), np.repeat(np.arange(len(rare)), rare.value_lengths().to_numpy())
+        kept = maybe_in(shared, shingles)
+        owner = pa.array(owner[kept])
+        yield pa.RecordBatch.from_arrays([batch.column("point").take(owner), batch.column("size").take(owner), pa.array(shingles[kept].view(np.int64))],
+                                         ["point", "size", "shingle"])
+
+
 def _members(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The whole sets of the rows whose key may be ``wanted``."""
     kept = (b.filter(pa.array(maybe_in(wanted, b.column("key").to_numpy().view(np.uint64)))) for b in batches)
     for _, sets in _shingle_sets(kept):
         yield pa.RecordBatch.from_arrays([
-            pa.array(_set_hashes(sets), pa.int64()),
-            pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))],
-            ["point", "shingles"])
+            pa.array(_set_hashes(sets), pa.int64()), _lists(sets)], ["point", "shingles"])
 
 
 def _fits(one: Column, other: Column) -> Column:
-    """Whether sets of these sizes can be similar enough: the distance to the set of all shingles bounds their own."""
+    """Whether sets of these sizes can be similar enough."""
     return 100 * F.least(one, other) >= SIMILARITY * F.greatest(one, other)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Whether each pair (``point``, ``pivot``) links, from the whole sets."""
+def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``pairs`` (``point``, ``pivot``) whose parities allow a link, with the number of parities that differ.
+
+    At similarity s, sets differ by at most (1 - s) / (1 + s) of their summed sizes.
+    """
+    one = points.select("point", F.col("size").alias("size1"), F.col("parities").alias("odd1"))
+    other = points.select(F.col("point").alias("pivot"), F.col("size").alias("size2"), F.col("parities").alias("odd2"))
+    differ = sum((F.bit_count(F.col("odd1")[i].bitwiseXOR(F.col("odd2")[i])) for i in range(16)), F.lit(0))
+    both = pairs.join(one, "point").join(other, "pivot").withColumn("differ", differ)
+    return both.where((100 + SIMILARITY) * F.col("differ") <= (100 - SIMILARITY) * (F.col("size1") + F.col("size2"))).select("point", "pivot", "differ")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``pairs`` that link, as edges (``a``, ``b``), from the whole sets of their points."""
+    ends = pairs.select("point").unionByName(pairs.select(F.col("pivot").alias("point"))).distinct()
+    wanted = key_filter(ends.join(points, "point").select("row.key"), "key")
+    sets = saved(texts.select("text", "row.key").mapInArrow(partial(_members, wanted=wanted), "point long, shingles array<long>").dropDuplicates(["point"]))
     both = pairs.join(sets, "point").join(sets.select(F.col("point").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-    common = F.size(F.array_intersect("shingles", "others"))
-    return (both.select("point", "pivot", common.alias("common"), (F.size("shingles") + F.size("others")).alias("sizes"))
-            .select("point", "pivot", (100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).alias("linked")))
+    common = both.select("point", "pivot", F.size(F.array_intersect("shingles", "others")).alias("common"), (F.size("shingles") + F.size("others")).alias("sizes"))
+    return common.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -136,35 +206,33 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     64-bit hashes.
     """
     texts = documents.select(F.struct(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("key")).alias("row"), F.col(text_column).alias("text"))
-    schema = f"row {texts.schema['row'].dataType.simpleString()}, size long, point long, rare array<long>"
+    schema = f"row {texts.schema['row'].dataType.simpleString()}, size long, point long, parities array<long>, rare array<long>"
     rows = saved(texts.mapInArrow(partial(_points, levels=shingle_levels(texts)), schema))
+    sets = rows.where("size > 0")
 
-    points = rows.where("size > 0").groupBy("point").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-    rare = (rows.where("size > 0").dropDuplicates(["point"]).select("point", "size", F.explode("rare").alias("shingle")))
+    points = saved(sets.groupBy("point", "size", "parities").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
+    rare = sets.select("point", "size", "rare").mapInArrow(partial(_maybe_shared, shared=_shared_filter(sets)), "point long, size long, shingle long").distinct()
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     regions = rare.join(shared, "shingle")
-    typical = regions.groupBy("point").agg(F.count("*").alias("ties")).join(points, "point")
-    regions = saved(regions.join(typical.select("point", "ties", "copies"), "point"))
-
-    wanted = key_filter(typical.select("row.key"), "key")
-    sets = saved(texts.select("text", "row.key").mapInArrow(partial(_members, wanted=wanted), "point long, shingles array<long>")
-                 .join(typical.select("point"), "point", "left_semi").dropDuplicates(["point"]))
+    typical = regions.groupBy("point").agg(F.count("*").alias("ties")).join(points.select("point", "copies"), "point")
+    regions = saved(regions.join(typical, "point"))
 
     links, groups = None, None
     open_regions = regions.withColumn("component", F.col("point"))
-    for round_ in range(PIVOT_ROUNDS + 1):
-        if round_ < PIVOT_ROUNDS:
-            pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "component")).alias("pivot"))
-            pairs = open_regions.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _fits(F.col("size"), F.col("pivot.size")))
-            pairs = pairs.select("point", F.col("pivot.point").alias("pivot")).distinct()
-        else:
+    for last in [False] * PIVOT_ROUNDS + [True]:
+        if last:
             other = open_regions.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("point", "size", "component")))
             pairs = open_regions.join(other, "shingle").where((F.col("component") < F.col("component2")) & _fits(F.col("size"), F.col("size2")))
-            pairs = pairs.select("point", F.col("point2").alias("pivot")).distinct()
-        found = saved(_compared(pairs, sets)).where("linked").select(F.col("point").alias("a"), F.col("pivot").alias("b"))
+            pairs = saved(_close(pairs.select("point", F.col("point2").alias("pivot")).distinct(), points))
+        else:
+            pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "component")).alias("pivot"))
+            pairs = open_regions.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _fits(F.col("size"), F.col("pivot.size")))
+            nearest = _close(pairs.select("point", F.col("pivot.point").alias("pivot")).distinct(), points).groupBy("point").agg(F.min(F.struct("differ", "pivot")).alias("nearest"))
+            pairs = saved(nearest.select("point", "nearest.pivot"))
+        found = saved(_linked(pairs, texts, points))
         links = found if links is None else links.unionByName(found)
         groups = components(links)
-        if round_ < PIVOT_ROUNDS:
+        if not last:
             labelled = (regions.join(groups.withColumnRenamed("node", "point"), "point", "left")
                         .withColumn("component", F.coalesce("component", "point")))
             several = labelled.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several")).where("several").select("shingle")
