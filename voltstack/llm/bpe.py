@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+CACHED_ARCS = 200_000
 _NEVER = 1 << 60
 
 
@@ -78,23 +79,32 @@ class TokenAutomaton:
         """:meth:`follows`, from the table of arcs met so far."""
         known = self.arcs.get((last, token))
         if known is None:
-            if len(self.arcs) > 4 * CACHED_WORDS:
+            if len(self.arcs) > CACHED_ARCS:
                 self.arcs.clear()
             known = self.arcs[last, token] = self.follows(last, token)
         return known
 
 
+def _specification(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+@cache
+def arc_labels(path: str) -> dict[int, str]:
+    """The label of each token, special ones included."""
+    spec = _specification(path)
+    return {number: label for label, number in spec["model"]["vocab"].items()} | {token["id"]: token["content"] for token in spec["added_tokens"]}
+
+
 class WordEncoder(dict):
     """Token numbers of each word met so far; others are encoded when they are looked up."""
 
     def __init__(self, path: str):
         super().__init__()
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        vocabulary, byte = spec["model"]["vocab"], byte_symbols()
-        self.labels = {number: label for label, number in vocabulary.items()}
+        spec = _specification(path)
+        vocabulary, byte, labels = spec["model"]["vocab"], byte_symbols(), arc_labels(path)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.labels |= {number: label for label, number in self.special.items()}
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in spec["model"]["merges"]]
         symbols = [n for label, n in vocabulary.items() if len(label.removesuffix(WORD_END)) == 1]
         self.automaton = TokenAutomaton(symbols, merges)
@@ -102,7 +112,7 @@ class WordEncoder(dict):
         self.inner: dict[bytes, int] = {}
         self.final: dict[bytes, int] = {}
         for token in self.automaton.made:
-            label = self.labels[token]
+            label = labels[token]
             kind = self.final if label.endswith(WORD_END) else self.inner
             kind[bytes(byte[c] for c in label.removesuffix(WORD_END))] = token
         self.longest = max(map(len, chain(self.inner, self.final)))
@@ -183,7 +193,7 @@ def decode(tokens: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        label = _encoder(path).labels.__getitem__
+        label = arc_labels(path).__getitem__
         return pa.array([" ".join(map(label, row.as_py() or ())) for row in rows], pa.string())
 
     return decoded.asNondeterministic()(tokens)

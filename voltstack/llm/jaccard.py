@@ -10,10 +10,10 @@ be. Points near a pivot are linked through it. Regions that still hold several
 groups are joined again around further pivots, and at last pair by pair, leaving
 out pairs that are already connected.
 
-Two bounds spare most comparisons of whole sets. The distance from a set to that
-of all shingles depends on its size alone, so by the triangle inequality only
-sets of similar size can link. And each set carries 1024 parities, one for each
-class of shingles: sets differ by at least as many shingles as parities.
+Two bounds spare most comparisons of whole sets. The rarest shingle that two
+sets share stands at some rank in each, and they can have no more in common than
+what follows it. And each set carries 1024 parities, one for each class of
+shingles: sets differ by at least as many shingles as parities.
 """
 
 from __future__ import annotations
@@ -154,10 +154,12 @@ def _maybe_shared(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iter
     for batch in batches:
         rare = batch.column("rare")
         shingles, owner = _flat(rare), np.repeat(np.arange(len(rare)), rare.value_lengths().to_numpy())
+        lengths = rare.value_lengths().to_numpy()
+        rank = np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         kept = maybe_in(shared, shingles)
         owner = pa.array(owner[kept])
-        yield pa.RecordBatch.from_arrays([batch.column("point").take(owner), batch.column("size").take(owner), pa.array(shingles[kept].view(np.int64))],
-                                         ["point", "size", "shingle"])
+        yield pa.RecordBatch.from_arrays([batch.column("point").take(owner), batch.column("size").take(owner), pa.array(rank[kept]), pa.array(shingles[kept].view(np.int64))],
+                                         ["point", "size", "rank", "shingle"])
 
 
 def _members(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -168,9 +170,12 @@ def _members(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[
             pa.array(_set_hashes(sets), pa.int64()), _lists(sets)], ["point", "shingles"])
 
 
-def _fits(one: Column, other: Column) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return 100 * F.least(one, other) >= SIMILARITY * F.greatest(one, other)
+def _fits(size1: Column, rank1: Column, size2: Column, rank2: Column) -> Column:
+    """Whether sets can be similar enough if their rarest common shingle has these ranks.
+
+    At similarity s, they share at least s / (1 + s) of their summed sizes.
+    """
+    return (100 + SIMILARITY) * F.least(size1 - rank1, size2 - rank2) >= SIMILARITY * (size1 + size2)
 
 
 def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -211,7 +216,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sets = rows.where("size > 0")
 
     points = saved(sets.groupBy("point", "size", "parities").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
-    rare = sets.select("point", "size", "rare").mapInArrow(partial(_maybe_shared, shared=_shared_filter(sets)), "point long, size long, shingle long").distinct()
+    rare = sets.select("point", "size", "rare").mapInArrow(partial(_maybe_shared, shared=_shared_filter(sets)), "point long, size long, rank long, shingle long").distinct()
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     regions = rare.join(shared, "shingle")
     typical = regions.groupBy("point").agg(F.count("*").alias("ties")).join(points.select("point", "copies"), "point")
@@ -221,12 +226,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     open_regions = regions.withColumn("component", F.col("point"))
     for last in [False] * PIVOT_ROUNDS + [True]:
         if last:
-            other = open_regions.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("point", "size", "component")))
-            pairs = open_regions.join(other, "shingle").where((F.col("component") < F.col("component2")) & _fits(F.col("size"), F.col("size2")))
+            other = open_regions.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("point", "size", "rank", "component")))
+            pairs = open_regions.join(other, "shingle").where((F.col("component") < F.col("component2")) & _fits(F.col("size"), F.col("rank"), F.col("size2"), F.col("rank2")))
             pairs = saved(_close(pairs.select("point", F.col("point2").alias("pivot")).distinct(), points))
         else:
-            pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "component")).alias("pivot"))
-            pairs = open_regions.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _fits(F.col("size"), F.col("pivot.size")))
+            pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "rank", "component")).alias("pivot"))
+            pairs = open_regions.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _fits(F.col("size"), F.col("rank"), F.col("pivot.size"), F.col("pivot.rank")))
             nearest = _close(pairs.select("point", F.col("pivot.point").alias("pivot")).distinct(), points).groupBy("point").agg(F.min(F.struct("differ", "pivot")).alias("nearest"))
             pairs = saved(nearest.select("point", "nearest.pivot"))
         found = saved(_linked(pairs, texts, points))
