@@ -9,6 +9,7 @@ from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
 from voltstack.llm.jaccard import near_duplicates
 from voltstack.llm.personal_data import KINDS, as_text, fit_spans
+from voltstack.llm.shards import balanced_shards
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
 from voltstack.session import apply_job_conf
 from voltstack.sources.tables import table_path
@@ -67,3 +68,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = found.withColumn("checked", F.filter("found", lambda x: x["checked"]))
     counts = [F.size(F.filter("checked", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return checked.select("doc_id", *counts, sha256(as_text(F.col("checked"))).alias("base_sha256"), as_text(F.col("found")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents dealt to 40 shards of near equal bytes, with their place in the shard."""
+    placed = balanced_shards(corpus_table(spark, data_dir, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
