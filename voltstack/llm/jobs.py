@@ -9,6 +9,8 @@ from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
 from voltstack.llm.jaccard import near_duplicates
 from voltstack.llm.personal_data import KINDS, as_text, fit_spans
+from voltstack.llm.quality_trees import fit_quality
+from voltstack.llm.reputation import host_of, judged_pages
 from voltstack.llm.shards import balanced_shards
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
 from voltstack.session import apply_job_conf
@@ -74,3 +76,30 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents dealt to 40 shards of near equal bytes, with their place in the shard."""
     placed = balanced_shards(corpus_table(spark, data_dir, "documents"), 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+QUALITY_FOLDS = 3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their chance of being of good quality; fold 1 took no part in fitting."""
+    documents = corpus_table(spark, data_dir, "documents")
+    model = fit_quality(labelled_sample(documents, corpus_table(spark, data_dir, "labels"), "quality", QUALITY_FOLDS, held_out=1))
+    return (documents.select("doc_id", (fold(F.col("doc_id"), QUALITY_FOLDS) == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with the verdict on their url.
+
+    A page's path names the document made from it; pages whose document is
+    labelled as bad or toxic count against their host.
+    """
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    made = F.regexp_extract("url", r"^[^?#]*/([0-9]{1,18})(?:\.html)?/?(?:[?#]|$)", 1).try_cast("long")
+    labels = corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    outcomes = pages.select(host_of(F.col("url")).alias("host"), made.alias("doc_id")).join(labels, "doc_id").select("host", "bad")
+    return judged_pages(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
