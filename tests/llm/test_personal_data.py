@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from voltstack.llm.jobs import personal_data_spans
 from voltstack.llm.personal_data import SpanClassifier, as_text, fit_spans, redacted
 
 PLAIN = {
@@ -65,3 +67,11 @@ def test_redaction(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("spans", SpanClassifier({}).spans(F.col("text")))
     result = [r[0] for r in frame.select("id", redacted(F.col("text"), F.col("spans")).alias("r")).orderBy("id").select("r").collect()]
     assert result == ["mail <email> or +<card> now", "none", "", None, "<ip>"]
+
+
+def test_counts_of_the_job(spark, sf_small):
+    for r in personal_data_spans(spark, sf_small).join(spark.read.parquet(os.path.join(sf_small, "documents.parquet")), "doc_id").collect():
+        spans = expected(r.text)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(spans.count(kind) for kind in PLAIN)
+        assert r.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert set(filter(None, spans.split(","))) <= set(r.spans.split(","))

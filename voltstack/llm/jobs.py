@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
+from voltstack.llm.divergence import judged_documents
 from voltstack.llm.jaccard import near_duplicates
 from voltstack.llm.personal_data import KINDS, as_text, fit_spans
 from voltstack.llm.quality_trees import fit_quality
@@ -68,7 +69,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = corpus_table(spark, data_dir, "documents")
     found = documents.select("doc_id", fit_spans(documents).spans(F.col("text")).alias("found"))
     checked = found.withColumn("checked", F.filter("found", lambda x: x["checked"]))
-    counts = [F.size(F.filter("checked", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    kinds = F.transform("checked", lambda x: x["kind"])
+    counts = [(F.size("checked") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return checked.select("doc_id", *counts, sha256(as_text(F.col("checked"))).alias("base_sha256"), as_text(F.col("found")).alias("spans"))
 
 
@@ -103,3 +105,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
     outcomes = pages.select(host_of(F.col("url")).alias("host"), made.alias("doc_id")).join(labels, "doc_id").select("host", "bad")
     return judged_pages(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with counts of what makes text poor, and whether the rules keep them."""
+    return judged_documents(corpus_table(spark, data_dir, "documents"))
