@@ -109,9 +109,14 @@ class ByteHashes:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self._sums[1:])
 
-    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
+    def of_length(self, length: int) -> np.ndarray:
+        """Hashes of the ranges of ``length`` bytes from each place on."""
+        sums = self._sums[length:] - self._sums[:-length]
+        return mixed(sums * self._down[:len(sums)])
+
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of each ``n`` consecutive word hashes, by first word; different ``n`` hash apart."""

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltstack.llm.bitmaps import key_filter, maybe_in
+from voltstack.llm.bitmaps import key_filter, maybe_in, shared_filter, values_of
 from voltstack.llm.blocks import LOWER, ByteHashes, byte_class, mixed, ngram_hashes, spans, text_blocks
 from voltstack.llm.frames import row_key, saved
 from voltstack.llm.graph import components
@@ -42,9 +42,6 @@ _NOT_SPACE = byte_class("\t\n\v\f\r ", others=True)
 _CELL_BITS = 19
 _PARTS = 16
 
-# Shingles that several sets may share are told by 2**32 cells in 64 parts, and passed on as 2**26 bits.
-_SEEN_BITS, _SEEN_PARTS, _SHARED_BITS = 32, 64, 26
-
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """For each block of rows, the distinct shingle hashes of every row in ascending order."""
@@ -113,47 +110,11 @@ def _set_hashes(sets: list[np.ndarray]) -> list[int | None]:
     return [int(mixed(mixed(x + np.uint64(len(x))).sum(keepdims=True)).view(np.int64)[0]) if len(x) else None for x in sets]
 
 
-def _flat(shingles: pa.Array) -> np.ndarray:
-    return shingles.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-
-
-def _seen_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of all rare shingles, four bytes each, by part."""
-    for batch in batches:
-        cells = np.sort((_flat(batch.column("rare")) >> np.uint64(64 - _SEEN_BITS)).astype(np.uint32))
-        parts = np.split(cells, np.searchsorted(cells, np.arange(1, _SEEN_PARTS) << (_SEEN_BITS - 6)))
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SEEN_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "cells"])
-
-
-def _shared_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each part, the bits of the cells that were seen more than once."""
-    width = 1 << (_SEEN_BITS - 6)
-    seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for part, cells in zip(batch.column("part").to_pylist(), batch.column("cells").to_pylist()):
-            once, again = seen.setdefault(part, (np.zeros(width // 8, np.uint8), np.zeros(1 << (_SHARED_BITS - 6), bool)))
-            cells, counts = np.unique(np.frombuffer(cells, np.uint32) & np.uint32(width - 1), return_counts=True)
-            bit = np.uint8(1) << (cells & 7).astype(np.uint8)
-            again[cells[(counts > 1) | (once[cells >> 3] & bit > 0)] >> (_SEEN_BITS - _SHARED_BITS)] = True
-            np.bitwise_or.at(once, cells >> 3, bit)
-    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array([np.packbits(x[1], bitorder="little").tobytes() for x in seen.values()], pa.binary())],
-                                     ["part", "bits"])
-
-
-def _shared_filter(rows: DataFrame) -> np.ndarray:
-    """Filter of a fixed size over the rare shingles that more than one row may have."""
-    cells = rows.select("rare").mapInArrow(_seen_cells, "part int, cells binary").repartition(_SEEN_PARTS, "part")
-    bitmap = np.zeros((_SEEN_PARTS, (1 << _SHARED_BITS) // 8 // _SEEN_PARTS), np.uint8)
-    for part, bits in cells.mapInArrow(_shared_cells, "part int, bits binary").collect():
-        bitmap[part] = np.frombuffer(bytes(bits), np.uint8)
-    return bitmap.ravel()
-
-
 def _maybe_shared(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each set and rare shingle that another set may have too."""
     for batch in batches:
         rare = batch.column("rare")
-        shingles, owner = _flat(rare), np.repeat(np.arange(len(rare)), rare.value_lengths().to_numpy())
+        shingles, owner = values_of(rare), np.repeat(np.arange(len(rare)), rare.value_lengths().to_numpy())
         lengths = rare.value_lengths().to_numpy()
         rank = np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         kept = maybe_in(shared, shingles)
@@ -216,7 +177,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sets = rows.where("size > 0")
 
     points = saved(sets.groupBy("point", "size", "parities").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
-    rare = sets.select("point", "size", "rare").mapInArrow(partial(_maybe_shared, shared=_shared_filter(sets)), "point long, size long, rank long, shingle long").distinct()
+    rare = sets.select("point", "size", "rare").mapInArrow(partial(_maybe_shared, shared=shared_filter(sets.select("rare"))), "point long, size long, rank long, shingle long").distinct()
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     regions = rare.join(shared, "shingle")
     typical = regions.groupBy("point").agg(F.count("*").alias("ties")).join(points.select("point", "copies"), "point")

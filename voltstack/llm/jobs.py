@@ -11,6 +11,7 @@ from voltstack.llm.divergence import judged_documents
 from voltstack.llm.jaccard import near_duplicates
 from voltstack.llm.personal_data import KINDS, as_text, fit_spans
 from voltstack.llm.quality_trees import fit_quality
+from voltstack.llm.repeats import without_repeats
 from voltstack.llm.reputation import host_of, judged_pages
 from voltstack.llm.shards import balanced_shards
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
@@ -110,3 +111,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with counts of what makes text poor, and whether the rules keep them."""
     return judged_documents(corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with how much of them also stands elsewhere, and a digest of the rest."""
+    cut = without_repeats(corpus_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["last"] - x["first"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
