@@ -126,7 +126,7 @@ def renewable_share(consolidated: DataFrame, renewable_codes=RENEWABLE_CODES) ->
     share = F.round(amount * 100 / total, 2)
     pct = (F.when(F.col("generation_type").isin(*renewable_codes) & amount.isNotNull() & (total > 0),
                   share).otherwise(F.lit(0)))
-    return consolidated.withColumn("renewable_percentage", pct.cast("decimal(5,2)"))
+    return consolidated.withColumn("renewable_percentage", pct.try_cast("decimal(5,2)"))
 
 
 def deviation_expr(actual, forecast):
@@ -192,7 +192,7 @@ def zone_hour_profile(current: DataFrame, renewable_codes=RENEWABLE_CODES) -> Da
     amount = F.col("generation_amount")
     share = F.when(F.col("is_generation") & F.col("generation_type").isin(*renewable_codes)
                    & amount.isNotNull() & (total > 0),
-                   F.round(amount * 100 / total, 2).cast("decimal(5,2)"))
+                   F.round(amount * 100 / total, 2).try_cast("decimal(5,2)"))
     load_row = ~F.col("is_generation")
     per = (sums.withColumn("_share", share)
            .groupBy(*ZONE_HOUR)
@@ -205,5 +205,5 @@ def zone_hour_profile(current: DataFrame, renewable_codes=RENEWABLE_CODES) -> Da
     return (per.filter(F.col("_has_load") == 1)
             .select("timestamp", "zone_code", "country", "actual_consumption", "forecasted_consumption",
                     deviation_expr(a, f).alias("consumption_deviation"),
-                    F.round(F.coalesce(F.col("_share_sum"), F.lit(0)), 2).cast("decimal(5,2)")
+                    F.round(F.coalesce(F.col("_share_sum"), F.lit(0)), 2).try_cast("decimal(5,2)")
                     .alias("renewable_share_pct")))

@@ -64,7 +64,7 @@ def load_hourly_weather(st: Staging, existing: DataFrame) -> DataFrame:
     ``existing`` holds (timestamp, zone_code) cells already loaded; they are skipped.
     """
     cur = E.current_by_zone_hour(st.grid_readings).filter(F.col("data_type") == "actual_load")
-    zones = F.broadcast(st.zone_registry.select("zone_code", F.col("country").alias("_country")))
+    zones = st.zone_registry.select("zone_code", F.col("country").alias("_country"))
     load = cur.join(zones, "zone_code").select("timestamp", "zone_code", "_country",
                                                F.col("quantity").alias("actual_load"))
     load = load.join(existing.select("timestamp", "zone_code"), ["timestamp", "zone_code"], "left_anti")

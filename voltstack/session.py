@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,8 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root folder of written tables: ``voltstack.store.dir``, else under the checkpoint folder."""
+    """Root folder of written tables: ``voltstack.store.dir``, where they outlast the session, else a new one for each job."""
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/voltstack-store"
+    return f"{checkpoint_dir(spark).rstrip('/')}/voltstack-store-{uuid.uuid4()}"

@@ -178,7 +178,7 @@ def grid_xml_rejects(parsed: DataFrame) -> DataFrame:
 def grid_series_tag(parsed: DataFrame, registry: DataFrame) -> DataFrame:
     """Resolution-stepped points labelled with data type, zone name and country."""
     pts = grid_xml_resolution(parsed)
-    zones = F.broadcast(registry.select("zone_code", "zone_name", "country"))
+    zones = registry.select("zone_code", "zone_name", "country")
     return (pts.join(zones, "zone_code", "left")
             .select("payload_id", "zone_code", "generation_type", "timestamp", "data_type",
                     "zone_name", "country", "quantity"))
@@ -197,7 +197,7 @@ def grid_staged_rows(parsed: DataFrame, registry: DataFrame) -> DataFrame:
             .select("timestamp", "zone_code", "data_type", "generation_type",
                     F.col("b.quantity_text").try_cast("decimal(15,2)").alias("quantity"),
                     F.col("b.payload_id").alias("payload_id")))
-    zones = F.broadcast(registry.select("zone_code", "zone_name", "country"))
+    zones = registry.select("zone_code", "zone_name", "country")
     return (rows.join(zones, "zone_code", "left")
             .select("timestamp", "zone_code", "data_type", "generation_type", "quantity",
                     "zone_name", "country", "payload_id"))

@@ -84,7 +84,7 @@ def payload_decode_result(store: TableStore, table: str, registry: DataFrame) ->
             .select("timestamp", "zone_code", "data_type", "generation_type",
                     F.col("b.quantity_text").try_cast("decimal(15,2)").alias("quantity"),
                     F.col("b.payload_id").alias("payload_id")))
-    zones = F.broadcast(registry.select("zone_code", "zone_name", "country"))
+    zones = registry.select("zone_code", "zone_name", "country")
     return rows.join(zones, "zone_code", "left").select(
         "timestamp", "zone_code", "data_type", "generation_type", "quantity", "zone_name", "country", "payload_id")
 
@@ -125,7 +125,7 @@ def fact_refresh_handler(store: TableStore, warehouse, readings_table: str, fact
         log = store.read_appended(readings_table, READINGS_LOG_SCHEMA)
         touched = (log.filter(F.col("batch_id") == batch_id)
                    .select("reading_day", "timestamp", "zone_code").distinct())
-        affected = (log.join(F.broadcast(touched), ["reading_day", "timestamp", "zone_code"], "left_semi")
+        affected = (log.join(touched, ["reading_day", "timestamp", "zone_code"], "left_semi")
                     .drop("batch_id", "reading_day"))
         logged = store.read_appended(fact_table, FACT_LOG_SCHEMA).filter(F.col("batch_id") == batch_id)
         if logged.limit(1).count() > 0:
