@@ -6,7 +6,8 @@ at distance 1 from almost any pivot, so pivots are taken locally: two points
 that link must share one of their rarest shingles, and each shingle's points
 form a region around the pivot that is most typical of them. A point belongs to
 the regions of all its rare shingles, which replicates it wherever a partner may
-be. Points near a pivot are linked through it. Regions that still hold several
+be, and is compared with the most typical of their pivots. Points near a pivot
+are linked through it. Regions that still hold several
 groups are joined again around further pivots, and at last pair by pair, leaving
 out pairs that are already connected.
 
@@ -140,7 +141,7 @@ def _fits(size1: Column, rank1: Column, size2: Column, rank2: Column) -> Column:
 
 
 def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The ``pairs`` (``point``, ``pivot``) whose parities allow a link, with the number of parities that differ.
+    """The ``pairs`` (``point``, ``pivot``) whose parities allow a link.
 
     At similarity s, sets differ by at most (1 - s) / (1 + s) of their summed sizes.
     """
@@ -148,7 +149,7 @@ def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
     other = points.select(F.col("point").alias("pivot"), F.col("size").alias("size2"), F.col("parities").alias("odd2"))
     differ = sum((F.bit_count(F.col("odd1")[i].bitwiseXOR(F.col("odd2")[i])) for i in range(16)), F.lit(0))
     both = pairs.join(one, "point").join(other, "pivot").withColumn("differ", differ)
-    return both.where((100 + SIMILARITY) * F.col("differ") <= (100 - SIMILARITY) * (F.col("size1") + F.col("size2"))).select("point", "pivot", "differ")
+    return both.where((100 + SIMILARITY) * F.col("differ") <= (100 - SIMILARITY) * (F.col("size1") + F.col("size2"))).select("point", "pivot")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, points: DataFrame) -> DataFrame:
@@ -193,8 +194,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         else:
             pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "rank", "component")).alias("pivot"))
             pairs = open_regions.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _fits(F.col("size"), F.col("rank"), F.col("pivot.size"), F.col("pivot.rank")))
-            nearest = _close(pairs.select("point", F.col("pivot.point").alias("pivot")).distinct(), points).groupBy("point").agg(F.min(F.struct("differ", "pivot")).alias("nearest"))
-            pairs = saved(nearest.select("point", "nearest.pivot"))
+            best = pairs.groupBy("point").agg(F.max(F.struct("pivot.copies", "pivot.ties", "pivot.point")).alias("best"))
+            pairs = saved(_close(best.select("point", F.col("best.point").alias("pivot")), points))
         found = saved(_linked(pairs, texts, points))
         links = found if links is None else links.unionByName(found)
         groups = components(links)
