@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-CACHED_WORDS = 150_000
-CACHED_ARCS = 200_000
+CACHED_WORDS = 250_000
+CACHED_ARCS = 300_000
 _NEVER = 1 << 60
 
 
@@ -115,7 +115,9 @@ class WordEncoder(dict):
             label = labels[token]
             kind = self.final if label.endswith(WORD_END) else self.inner
             kind[bytes(byte[c] for c in label.removesuffix(WORD_END))] = token
-        self.longest = max(map(len, chain(self.inner, self.final)))
+        self.longest: dict[bytes, int] = {}  # length of the longest token with the same first three bytes
+        for token in sorted(chain(self.inner, self.final), key=len):
+            self.longest[token[:3]] = len(token)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
@@ -124,23 +126,28 @@ class WordEncoder(dict):
         return tokens
 
     def path(self, word: bytes) -> tuple[int, ...]:
-        """Tokens of the accepted path that spells ``word``, found by stepping from the end of every prefix."""
+        """Tokens of the accepted path that spells ``word``.
+
+        Takes the longest arc at each step. If none is left, the last step was too long and is
+        shortened; as only one accepted path leads to each place, no place is left twice.
+        """
         if (whole := self.final.get(word)) is not None:
             return (whole,)
-        size, accepts = len(word), self.automaton.accepts
-        tokens, starts = [-1] * (size + 1), [0] * (size + 1)
-        for end in range(1, size + 1):
-            arcs = self.final if end == size else self.inner
-            for start in range(max(0, end - self.longest), end):
-                token = arcs.get(word[start:end])
-                if token is not None and (not start or accepts(tokens[start], token)):
-                    tokens[end], starts[end] = token, start
+        size, final, inner, accepts, longest = len(word), self.final.get, self.inner.get, self.automaton.accepts, self.longest.get
+        tokens, places, start, limit = [], [0], 0, size
+        while start < size:
+            for end in range(min(size, start + limit, start + longest(word[start:start + 3], 2)), start, -1):
+                token = (final if end == size else inner)(word[start:end])
+                if token is not None and (not tokens or accepts(tokens[-1], token)):
+                    tokens.append(token)
+                    places.append(end)
+                    start, limit = end, size
                     break
-        found, end = [], size
-        while end:
-            found.append(tokens[end])
-            end = starts[end]
-        return tuple(reversed(found))
+            else:
+                tokens.pop()
+                limit = places.pop() - places[-1] - 1
+                start = places[-1]
+        return tuple(tokens)
 
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
