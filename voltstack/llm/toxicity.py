@@ -90,7 +90,7 @@ def _telling_terms(texts: DataFrame, toxic: int, clean: int, limit: int) -> np.n
     return np.array([r.term for r in best.collect()], np.int64).view(np.uint64)
 
 
-def fit_toxicity(texts: DataFrame, max_terms: int = 300, swap_penalty: float = 1.0, ridge: float = 1.0, steps: int = 12) -> ToxicityModel:
+def fit_toxicity(texts: DataFrame, max_terms: int = 300, swap_penalty: float = 1.0, ridge: float = 0.1, steps: int = 12) -> ToxicityModel:
     """Fit to ``texts`` (text, label: 1 toxic, 0 clean); rows without label are left out.
 
     The driver holds a label and up to ``max_terms`` term numbers for each row,
