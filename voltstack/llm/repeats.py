@@ -7,6 +7,11 @@ can hold equal strings. Equal segments are counted. Different segments of one
 anchor meet in the same shard, where a suffix array, refined by doubling as by
 Larsson and Sadakane, sorts them by the first 400 bytes; neighbours with that
 long a common prefix are repeats.
+
+A line that many documents hold between different neighbours gives its anchor more
+segments than fit a shard. These are cut into pieces of fewer strings, which have
+more bytes in common than the anchor. Those bytes are the pieces' new anchor, so
+equal strings still meet, and shards stay small whatever the documents share.
 """
 
 from __future__ import annotations
@@ -27,15 +32,18 @@ LENGTH = 400
 GRAM = 64
 SHARD_BYTES = 1 << 20
 
+# Most strings in a piece, for each time that segments are cut. Pieces of one string are equal if their anchors are.
+PIECE_STRINGS = (128, 32, 8, 1)
+
 _PLACE_BITS = 30  # of a gram's place in a block, which breaks ties between equal hashes
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, ByteHashes]:
-    """First and last start of each run of strings that share an anchor, and the anchor's hash."""
+def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, ByteHashes]:
+    """First and last start of each run of strings that share an anchor, and the anchor's place and hash."""
     hashes = ByteHashes(data)
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none.astype(np.uint64), hashes
+        return none, none, none, none.astype(np.uint64), hashes
     grams = hashes.of_length(GRAM)
     low = np.uint64((1 << _PLACE_BITS) - 1)
     least, reach, span = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, LENGTH - GRAM + 1
@@ -51,12 +59,13 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     edges = np.flatnonzero(np.diff(anchor)) + 1
     first, last = np.concatenate([[0], edges]), np.concatenate([edges - 1, [len(anchor) - 1]])
     inside = anchor[first] >= 0
-    return first[inside], last[inside], grams[anchor[first[inside]]], hashes
+    place = anchor[first[inside]]
+    return first[inside], last[inside], place, grams[place], hashes
 
 
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, data, offsets in text_blocks(batches):
-        _, _, anchors, _ = _segments(data, offsets)
+        _, _, _, anchors, _ = _segments(data, offsets)
         yield pa.RecordBatch.from_arrays([pa.array([anchors.view(np.int64)], pa.list_(pa.int64()))], ["anchors"])
 
 
@@ -66,9 +75,9 @@ _PLACES = pa.list_(pa.struct([("text", pa.binary()), ("first", pa.int64()), ("la
 def _shared_segments(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The segments whose anchor may occur elsewhere, each once for a block with all its places."""
     for rows, data, offsets in text_blocks(batches):
-        first, last, anchors, hashes = _segments(data, offsets)
+        first, last, place, anchors, hashes = _segments(data, offsets)
         kept = maybe_in(shared, anchors)
-        first, last, anchors = first[kept], last[kept], anchors[kept]
+        first, last, place, anchors = first[kept], last[kept], place[kept], anchors[kept]
         names = hashes.of(first, last + LENGTH) ^ (last - first).astype(np.uint64)
         order = np.argsort(names, kind="stable")
         names, starts = np.unique(names[order], return_index=True)
@@ -77,9 +86,9 @@ def _shared_segments(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> I
         groups = np.split(order, starts[1:]) if len(names) else []
         one = order[starts]
         yield pa.RecordBatch.from_arrays([
-            pa.array(anchors[one].view(np.int64)), pa.array(names.view(np.int64)), pa.array([text[first[i]:last[i] + LENGTH] for i in one], pa.binary()),
+            pa.array(anchors[one].view(np.int64)), pa.array(names.view(np.int64)), pa.array((place - first)[one]), pa.array([text[first[i]:last[i] + LENGTH] for i in one], pa.binary()),
             pa.array([[{"text": keys[row[i]], "first": int(first[i] - offsets[row[i]]), "last": int(last[i] - offsets[row[i]])} for i in group] for group in groups], _PLACES)],
-            ["anchor", "name", "bytes", "places"])
+            ["anchor", "name", "lead", "bytes", "places"])
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -152,6 +161,46 @@ def _sorted_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _repeats_in(names, texts)
 
 
+def pieces(segments: DataFrame, strings: int) -> DataFrame:
+    """Cut ``segments`` into pieces of up to ``strings`` strings, by how many bytes before the anchor these start.
+
+    ``lead`` is that number for a segment's first string. All strings that start
+    ``low`` to ``low + strings - 1`` bytes before the anchor hold the same bytes
+    around it if they are equal; these bytes are the piece's anchor.
+    """
+    lead, low = F.col("lead"), F.col("part") * strings
+    least = lead - F.octet_length("bytes") + LENGTH
+    parts = segments.withColumn("part", F.explode(F.sequence(F.floor(least / strings), F.floor(lead / strings))))
+    top, bottom = F.least(lead, low + strings - 1), F.greatest(least, low)
+    common = F.substring(F.col("bytes"), (lead - low + 1).cast("int"), F.lit(LENGTH - strings + 1))
+    cut = parts.select(F.xxhash64("anchor", "part", common).alias("common"), top.alias("top"),
+                       F.substring(F.col("bytes"), (lead - top + 1).cast("int"), (top - bottom + LENGTH).cast("int")).alias("piece"),
+                       F.transform("places", lambda x: F.struct(x["text"].alias("text"), (x["first"] + lead - top).alias("first"), (x["first"] + lead - bottom).alias("last"))).alias("moved"))
+    return cut.select(F.col("common").alias("anchor"), F.xxhash64("top", "piece").alias("name"), F.col("top").alias("lead"), F.col("piece").alias("bytes"), F.col("moved").alias("places"))
+
+
+def _repeats(segments: DataFrame, cuts: tuple[int, ...] = PIECE_STRINGS) -> DataFrame:
+    """Runs of strings that start elsewhere too: their ``text``, and the ``first`` and ``last`` start."""
+    counted = segments.groupBy("anchor", "name").agg(F.sum(F.size("places")).alias("times"), F.max(F.octet_length("bytes")).alias("size"))
+    mixed = saved(counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"), F.sum("size").alias("size"))
+                  .where("kinds > 1 AND least = 1").select("anchor", "size"))
+    crowded = mixed.where(F.col("size") > SHARD_BYTES).select("anchor")
+    cut = not crowded.isEmpty()
+    fitting = segments.join(F.broadcast(crowded), "anchor", "left_anti") if cut else segments
+    meeting = fitting.select("anchor", "name", "bytes").join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "name"])
+    found = meeting.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shards, "name long, runs array<struct<first:bigint,last:bigint>>")
+
+    # Strings of a segment that occurs twice are all repeats, whatever its shard found.
+    places = segments.select("name", F.explode("places").alias("place")).select("name", "place.*").distinct()
+    whole = places.join(counted.where("times > 1").select("name"), "name").select("text", "first", "last")
+    partly = (places.join(found, "name").select("text", F.col("first").alias("at"), F.explode("runs").alias("run"))
+              .select("text", (F.col("at") + F.col("run.first")).alias("first"), (F.col("at") + F.col("run.last")).alias("last")))
+    repeats = whole.unionByName(partly)
+    if not cut:
+        return repeats
+    return repeats.unionByName(_repeats(saved(pieces(segments.join(F.broadcast(crowded), "anchor", "left_semi"), cuts[0])), cuts[1:]))
+
+
 def _merged(runs: Column) -> Column:
     """Byte ranges (first, last exclusive) covered by the strings that start in ``runs``, joined where they touch."""
     kind = "array<struct<first:bigint,last:bigint>>"
@@ -178,20 +227,8 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = documents.select(F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     shared = shared_filter(texts.select("text").mapInArrow(_anchors, "anchors array<long>"))
     segments = saved(texts.mapInArrow(partial(_shared_segments, shared=shared),
-                                      "anchor long, name long, bytes binary, places array<struct<text:binary,first:bigint,last:bigint>>"))
-
-    counted = segments.groupBy("anchor", "name").agg(F.sum(F.size("places")).alias("times"))
-    mixed = counted.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    single = counted.where("times = 1").select("anchor").distinct()
-    meeting = segments.select("anchor", "name", "bytes").join(mixed, "anchor", "left_semi").join(single, "anchor", "left_semi").dropDuplicates(["anchor", "name"])
-    found = meeting.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shards, "name long, runs array<struct<first:bigint,last:bigint>>")
-
-    # Strings of a segment that occurs twice are all repeats, whatever its shard found.
-    places = segments.select("name", F.explode("places").alias("place")).select("name", "place.*").distinct()
-    repeats = places.join(counted.where("times > 1").select("name"), "name").select("text", "first", "last")
-    partly = (places.join(found, "name").select("text", F.col("first").alias("at"), F.explode("runs").alias("run"))
-              .select("text", (F.col("at") + F.col("run.first")).alias("first"), (F.col("at") + F.col("run.last")).alias("last")))
-    removed = repeats.unionByName(partly).groupBy("text").agg(_merged(F.collect_set(F.struct("first", "last"))).alias("removed"))
+                                      "anchor long, name long, lead long, bytes binary, places array<struct<text:binary,first:bigint,last:bigint>>"))
+    removed = _repeats(segments).groupBy("text").agg(_merged(F.collect_set(F.struct("first", "last"))).alias("removed"))
 
     data = F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8")
     joined = (documents.select(F.col(id_column).alias("id"), data.alias("data"), F.unhex(F.md5(data)).alias("text")).join(removed, "text", "left")
