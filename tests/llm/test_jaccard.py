@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from voltstack.llm.jaccard import near_duplicates
+from voltstack.llm.jaccard import near_duplicates, sides
 
 
 def shingles(text):
@@ -42,5 +42,25 @@ def test_groups_match_all_pairs(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in result.collect()) == sorted(expected(rows))
 
 
+def test_sets_that_share_too_little_do_not_meet(spark):
+    # 400 sets of 100 shingles share 85, which come after 15 rarer ones of their own; then the same with one large linked group.
+    far = [(1, i, 100, 15, i) for i in range(400)]
+    linked = [(2, i, 100, 0, 0 if i < 390 else i) for i in range(400)]
+    regions = spark.createDataFrame(far + linked, "shingle long, point long, size long, rank long, component long")
+    smaller, larger = sides(regions)
+    met = {r.shingle: r["count"] for r in smaller.join(larger, ["shingle", "band", "side"]).groupBy("shingle").count().collect()}
+    assert 1 not in met and met[2] == 2 * 390 * 10 + 10 * 10
+
+
+def test_every_pair_that_may_link_meets(spark):
+    rng = random.Random(9)
+    rows = [(n := rng.randrange(1, 60), rng.randrange(n // 5 + 1)) for _ in range(150)]
+    smaller, larger = sides(spark.createDataFrame([(1, i, n, r, i % 90) for i, (n, r) in enumerate(rows)], "shingle long, point long, size long, rank long, component long"))
+    met = {frozenset((r.point, r.point2)) for r in smaller.join(larger, ["shingle", "band", "side"]).collect()}
+    for i, (n, r) in enumerate(rows):
+        for j, (m, q) in enumerate(rows[:i]):
+            assert i % 90 == j % 90 or 180 * min(n - r, m - q) < 80 * (n + m) or frozenset((i, j)) in met
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []

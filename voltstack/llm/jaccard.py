@@ -8,8 +8,10 @@ form a region around the pivot that is most typical of them. A point belongs to
 the regions of all its rare shingles, which replicates it wherever a partner may
 be, and is compared with the most typical of their pivots. Points near a pivot
 are linked through it. Regions that still hold several
-groups are joined again around further pivots, and at last pair by pair, leaving
-out pairs that are already connected.
+groups are joined again around further pivots, for as long as that spares many
+comparisons, and at last pair by pair. For that they are divided by set size and by
+the rank of the shingle, which bounds the size of a partner, and the largest group
+of a region is not compared with itself.
 
 Two bounds spare most comparisons of whole sets. The rarest shingle that two
 sets share stands at some rank in each, and they can have no more in common than
@@ -36,6 +38,9 @@ SHINGLE = 5
 # Links need this share of common shingles, in percent.
 SIMILARITY = 80
 PIVOT_ROUNDS = 2
+# Further pivots are tried while a point meets more others than this and the last ones at least halved the pairs.
+MEETINGS = 64
+_BANDS = 16  # size bands from one power of two to the next
 
 _NOT_SPACE = byte_class("\t\n\v\f\r ", others=True)
 
@@ -140,6 +145,35 @@ def _fits(size1: Column, rank1: Column, size2: Column, rank2: Column) -> Column:
     return (100 + SIMILARITY) * F.least(size1 - rank1, size2 - rank2) >= SIMILARITY * (size1 + size2)
 
 
+def sides(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The smaller and the larger sets of the pairs that may link, which meet where ``shingle``, ``band`` and ``side`` are equal.
+
+    A set's size and the rank of its rarest common shingle bound the size of its
+    partner. Sets whose bound is below their own size are never the smaller one,
+    so sets that share only what is common to a whole region do not meet.
+    """
+    def band(size: Column) -> Column:
+        return F.floor(_BANDS * F.log2(size)).cast("int")
+
+    groups = regions.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("largest"))
+    marked = regions.join(largest, "shingle").withColumn("inside", F.col("component") == F.col("largest.component"))
+    most = F.floor(((100 + SIMILARITY) * (F.col("size") - F.col("rank")) - SIMILARITY * F.col("size")) / SIMILARITY)
+    smaller = (marked.withColumn("most", most).where("most >= size")
+               .select("shingle", F.explode(F.sequence(band(F.col("size")), band(F.col("most")))).alias("band"), F.col("inside").alias("side"), "point", "size", "rank", "component"))
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    larger = marked.select("shingle", band(F.col("size")).alias("band"), F.explode(meets).alias("side"), *(F.col(c).alias(f"{c}2") for c in ("point", "size", "rank", "component")))
+    return smaller, larger
+
+
+def _meetings(regions: DataFrame) -> float:
+    """How many pairs of ``regions`` meet, for each of their rows."""
+    keys = ["shingle", "band", "side"]
+    smaller, larger = (side.groupBy(*keys).agg(F.count("*").cast("double").alias(n)) for side, n in zip(sides(regions), ("n1", "n2")))
+    pairs = smaller.join(larger, keys).agg(F.sum(F.col("n1") * F.col("n2"))).first()[0]
+    return (pairs or 0.0) / max(1, regions.count())
+
+
 def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The ``pairs`` (``point``, ``pivot``) whose parities allow a link.
 
@@ -186,10 +220,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     links, groups = None, None
     open_regions = regions.withColumn("component", F.col("point"))
-    for last in [False] * PIVOT_ROUNDS + [True]:
+    rounds, meetings, last = 0, float("inf"), False
+    while True:
         if last:
-            other = open_regions.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("point", "size", "rank", "component")))
-            pairs = open_regions.join(other, "shingle").where((F.col("component") < F.col("component2")) & _fits(F.col("size"), F.col("rank"), F.col("size2"), F.col("rank2")))
+            smaller, larger = sides(open_regions)
+            ordered = F.struct("size", "point") < F.struct("size2", "point2")
+            pairs = smaller.join(larger, ["shingle", "band", "side"]).where(ordered & (F.col("component") != F.col("component2")) & _fits(F.col("size"), F.col("rank"), F.col("size2"), F.col("rank2")))
             pairs = saved(_close(pairs.select("point", F.col("point2").alias("pivot")).distinct(), points))
         else:
             pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "rank", "component")).alias("pivot"))
@@ -199,11 +235,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         found = saved(_linked(pairs, texts, points))
         links = found if links is None else links.unionByName(found)
         groups = components(links)
-        if not last:
-            labelled = (regions.join(groups.withColumnRenamed("node", "point"), "point", "left")
-                        .withColumn("component", F.coalesce("component", "point")))
-            several = labelled.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several")).where("several").select("shingle")
-            open_regions = saved(labelled.join(several, "shingle"))
+        if last:
+            break
+        labelled = (regions.join(groups.withColumnRenamed("node", "point"), "point", "left")
+                    .withColumn("component", F.coalesce("component", "point")))
+        several = labelled.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several")).where("several").select("shingle")
+        open_regions = saved(labelled.join(several, "shingle"))
+        rounds += 1
+        if rounds >= PIVOT_ROUNDS:
+            before, meetings = meetings, _meetings(open_regions)
+            last = meetings <= MEETINGS or 2 * meetings > before
 
     named = points.join(groups.withColumnRenamed("node", "point"), "point", "left").withColumn("component", F.coalesce("component", "point"))
     names = named.groupBy("component").agg(F.min("row.id").alias("component_id"))
