@@ -13,7 +13,8 @@ def test_rules_and_reputations(spark):
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://a.net/es/1": ("a.net", "/es/1", "net/es/", "block"), "http://com": ("com", "", None, "allow"),
         "http://spam.org/1://2": ("spam.org", "/1://2", None, "block"), "http://once.org#f": ("once.org", "", None, "allow"),
-        "http://new.spam.org?q/": ("new.spam.org", "", None, "allow"), "no url": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow"),
+        "http://new.spam.org?q/": ("new.spam.org", "", None, "block"), "http://new.h1.org": ("new.h1.org", "", None, "allow"),
+        "http://unseen.org": ("unseen.org", "", None, "allow"), "http://unseen.xyz": ("unseen.xyz", "", None, "allow"), "no url": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(expected)] * 2, "page_id int, url string, bad string")
     outcomes = spark.createDataFrame([("spam.org", 1)] * 60 + [("once.org", 1)] + [(f"h{i % 9}.org", 0) for i in range(90)] + [(None, 1), ("h1.org", None)], "host string, bad int")

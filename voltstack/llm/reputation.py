@@ -4,8 +4,9 @@ Rules name a host and the start of a path; the longest that fits decides. For
 all other pages the share of bad outcomes on their host does. Hosts with few
 labelled pages lean on their registered domain, and domains on their suffix: each
 level's share is the mean of a beta-binomial posterior whose prior is the level
-above, as strong as the spread between its members suggests. A page is blocked
-only if even the lower bound of that share is high.
+above, as strong as the spread between its members suggests. A host without
+labelled pages has the share of its domain, or else of its suffix. A page is
+blocked only if even the lower bound of that share is high.
 """
 
 from __future__ import annotations
@@ -63,16 +64,18 @@ def _strength(members: DataFrame) -> float:
     return min(1000.0, max(1.0, (found.most - found.spread) / (found.spread - found.chance)))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(``host``, ``bad_share``, ``lowest_share``) from labelled pages (``host``, ``bad`` 0 or 1).
+def reputations(outcomes: DataFrame) -> DataFrame:
+    """(``depth``, ``name``, ``bad_share``, ``lowest_share``) from labelled pages (``host``, ``bad`` 0 or 1).
 
-    Rows without host or outcome are left out. Without any outcomes there are no hosts.
+    Names are suffixes at depth 1, registered domains at 2 and hosts at 3. Rows
+    without host or outcome are left out. Without any outcomes there are no names.
     """
     suffix, domain, host = _levels(F.col("host"))
     counts = (outcomes.where((F.col("host") != "") & F.col("bad").isNotNull()).groupBy("host")
               .agg(F.sum("bad").cast("double").alias("bad"), F.count("*").cast("double").alias("n")))
     level = counts.select(F.lit("").alias("key0"), suffix.alias("key1"), domain.alias("key2"), host.alias("key3"), "bad", "n")
     above = level.groupBy("key0").agg(F.sum("bad").alias("all_bad"), F.sum("n").alias("all_n")).select("*", F.lit(0.5).alias("all_share"), F.lit(2.0).alias("all_strength"))
+    found = []
     for depth in (1, 2, 3):
         own = level.groupBy(f"key{depth - 1}", f"key{depth}").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).join(above, f"key{depth - 1}")
         # A member's prior comes from its siblings, so that no page counts twice.
@@ -82,18 +85,28 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         share = (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)
         above = own.select(f"key{depth}", F.col("bad").alias("all_bad"), F.col("n").alias("all_n"), F.col("prior").alias("all_share"), F.lit(strength).alias("all_strength"),
                            share.alias("share"), (F.col("n") + strength).alias("weight"))
-    error = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
-    return above.select(F.col("key3").alias("host"), F.col("share").alias("bad_share"), (F.col("share") - _BOUND * error).alias("lowest_share"))
+        error = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
+        found.append(above.select(F.lit(depth).alias("depth"), F.col(f"key{depth}").alias("name"), F.col("share").alias("bad_share"), (F.col("share") - _BOUND * error).alias("lowest_share")))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(``host``, ``bad_share``, ``lowest_share``) of each of ``hosts`` by the nearest of its levels that has outcomes."""
+    levels = F.array(*(F.struct(F.lit(depth).alias("depth"), name.alias("name")) for depth, name in enumerate(_levels(F.col("host")), 1)))
+    named = hosts.where("host <> ''").distinct().select("host", F.inline(levels))
+    nearest = named.join(reputations(outcomes), ["depth", "name"]).groupBy("host").agg(F.max(F.struct("depth", "bad_share", "lowest_share")).alias("nearest"))
+    return nearest.select("host", "nearest.bad_share", "nearest.lowest_share")
 
 
 def judged_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """``host``, ``path``, the deciding ``rule`` if any, and ``verdict`` (allow or block) of each page's url.
 
-    Returns a row for each row of ``pages``, with its id. Hosts without labelled
-    pages, and urls without host, are allowed unless a rule blocks them.
+    Returns a row for each row of ``pages``, with its id. Urls without
+    host, and hosts whose suffix has no labelled pages, are allowed unless a rule
+    blocks them.
     """
     split = pages.select(id_column, host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("lowest_share") >= BLOCKED_SHARE, "block").otherwise("allow")
-    return (split.join(host_reputation(outcomes), "host", "left")
+    return (split.join(host_reputation(split.select("host"), outcomes), "host", "left")
             .select(id_column, "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "bad_share"))
