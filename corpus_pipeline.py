@@ -22,9 +22,12 @@ from voltstack.session import checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic. Null and empty texts stay."""
+    """Documents that are more likely clean than toxic. Null and empty texts stay.
+
+    All documents stay if the labels teach the model nothing, as without toxic or without clean ones.
+    """
     model = toxicity_model(docs, corpus_table(spark, sf_dir, "labels"))
-    return docs.where(model.score(F.col("text")) < 0.5)
+    return docs.where(model.score(F.col("text")) < 0.5) if model.tells_apart else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -25,3 +27,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(result) == [*range(40), 100, 103, 104, 105]
     assert result[104].tokens == result[105].tokens == []
     assert len(result[103].tokens) > 60
+
+
+@pytest.mark.parametrize("toxic", [[], [1, 1, 1]])
+def test_all_documents_stay_without_both_labels(spark, tmp_path, toxic):
+    spark.createDataFrame([(i, t, 1) for i, t in enumerate(toxic)], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(0, "some text"), (1, "other text"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3

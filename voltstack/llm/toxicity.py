@@ -42,6 +42,11 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether any word counts. If not, all texts have the same score, which says nothing about them."""
+        return bool(np.any(self.weights))
+
     def present(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each block of texts: its rows, then each row and term that occur together, once."""
         for rows, words, row in word_hashes(texts):
