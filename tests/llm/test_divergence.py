@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from voltstack.llm.divergence import judged_documents
 
 
@@ -39,3 +41,10 @@ def test_prose_stays_and_symbols_go(spark):
     kept = {r.doc_id for r in judged_documents(frame).where("kept OR base_failed").collect()}
     assert kept == set(range(30))
     assert judged_documents(frame.limit(0)).collect() == []
+
+
+def test_tables_go_and_good_documents_stay(spark, sf_mid):
+    documents, labels = (spark.read.parquet(os.path.join(sf_mid, f"{name}.parquet")) for name in ("documents", "labels"))
+    judged = judged_documents(documents).where("NOT base_failed").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {r.quality: r.kept for r in judged.where("quality IS NOT NULL").collect()}
+    assert kept[1] >= 0.99 and kept[0] <= 0.25

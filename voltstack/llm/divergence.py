@@ -3,7 +3,8 @@
 Each document is described by two histograms: of its characters by class, and of
 its words by whether they are common words of a language. The Jensen-Shannon
 distance to the mean histograms of the documents in the same language tells
-tables, symbol runs and shouting from prose. Short texts vary by chance, so the
+tables, symbol runs and shouting from prose. How far is too far follows from the
+spread of the distances in that language. Short texts vary by chance, so the
 histograms only judge texts of a minimum length. All rules are SQL expressions.
 """
 
@@ -31,7 +32,7 @@ _CLASSES = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:!?'\"()-", SYMBOLS]
 MIN_WORDS = 50  # shorter documents fail
 MAX_REPEATED = 0.5  # so do those with a larger share of repeated words
 MIN_JUDGED_WORDS = 100  # for the histogram of words
-LIMIT = 0.35  # largest distance, from 0 to 1, to either reference
+LIMIT = 2  # largest distance to either reference, in root mean squares of the language's distances
 
 
 def _shares(counts: list[Column]) -> Column:
@@ -112,8 +113,16 @@ def judged_documents(documents: DataFrame, **columns: str) -> DataFrame:
         return F.array(*(F.avg(F.col(name)[i]) for i in range(size))).alias(f"usual_{name}")
 
     usual = frame.where("NOT base_failed").groupBy("language").agg(mean("characters", len(_CLASSES) + 1), mean("word_kinds", len(COMMON_WORDS) + 1))
-    both = frame.join(usual, "language", "left")
+    # One row a language is sent to all tasks, so that a language's documents need not meet in one.
+    both = frame.join(F.broadcast(usual), "language", "left")
     both = both.withColumn("character_distance", F.coalesce(distance(F.col("characters"), F.col("usual_characters")), F.lit(0.0)))
     both = both.withColumn("word_distance", F.when(F.col("n_words") >= MIN_JUDGED_WORDS, distance(F.col("word_kinds"), F.col("usual_word_kinds"))).otherwise(0.0))
+
+    def spread(name: str, judged: Column) -> Column:
+        return F.sqrt(F.avg(F.when(judged, F.col(name) * F.col(name)))).alias(f"{name}_spread")
+
+    spreads = both.where("NOT base_failed").groupBy("language").agg(spread("character_distance", F.lit(True)), spread("word_distance", F.col("n_words") >= MIN_JUDGED_WORDS))
+    both = both.join(F.broadcast(spreads), "language", "left")
+    usual_enough = [F.col(name) <= LIMIT * F.coalesce(F.col(f"{name}_spread"), F.lit(0.0)) for name in ("character_distance", "word_distance")]
     return both.select(F.col("id").alias(columns.get("id_column", "doc_id")), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                       (~F.col("base_failed") & (F.greatest("character_distance", "word_distance") <= LIMIT)).alias("kept"), "character_distance", "word_distance")
+                       (~F.col("base_failed") & usual_enough[0] & usual_enough[1]).alias("kept"), "character_distance", "word_distance")
