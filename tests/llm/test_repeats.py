@@ -46,21 +46,20 @@ def test_shards_stay_small_when_many_texts_share_a_line(spark, monkeypatch):
 
     lines, ends = [some(n) for n in (90, 399, 430)], [some(150) for _ in range(3)]
     texts = [some(rng.randrange(350, 500)) + lines[i % 3] + (rng.choice(ends) if i % 5 == 0 else "") + some(400) for i in range(120)]
-    shards, sort = spark.sparkContext.accumulator(0), repeats._repeats_in
+    sort = repeats._repeats_in
 
     def watched(names, texts):
-        shards.add(sum(map(len, texts)) > 2 * 8_000)
+        assert sum(map(len, texts)) <= 2 * 3_000
         return sort(names, texts)
 
     def sorted_shards(batches, gather=repeats._sorted_shards):
-        repeats.SHARD_BYTES, repeats._repeats_in = 8_000, watched
+        repeats.SHARD_BYTES, repeats._repeats_in = 3_000, watched
         yield from gather(batches)
 
-    monkeypatch.setattr(repeats, "SHARD_BYTES", 8_000)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 3_000)
     monkeypatch.setattr(repeats, "_sorted_shards", sorted_shards)
     result = {r.doc_id: bytes(r.kept) for r in without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
     assert [result[i] for i in range(len(texts))] == [right[3] for right in expected(texts)]
-    assert shards.value == 0
 
 
 def test_empty_table(spark):
