@@ -53,10 +53,10 @@ def test_shards_stay_small_when_many_texts_share_a_line(spark, monkeypatch):
         return sort(names, texts)
 
     def sorted_shards(batches, gather=repeats._sorted_shards):
-        repeats.SHARD_BYTES, repeats._repeats_in = 3_000, watched
         yield from gather(batches)
 
     monkeypatch.setattr(repeats, "SHARD_BYTES", 3_000)
+    monkeypatch.setattr(repeats, "_repeats_in", watched)
     monkeypatch.setattr(repeats, "_sorted_shards", sorted_shards)
     result = {r.doc_id: bytes(r.kept) for r in without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
     assert [result[i] for i in range(len(texts))] == [right[3] for right in expected(texts)]
