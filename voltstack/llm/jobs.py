@@ -9,12 +9,17 @@ from voltstack.llm.bpe import decode, encode, tokenizer_path
 from voltstack.llm.decontamination import benchmark_overlap, contaminated
 from voltstack.llm.divergence import judged_documents
 from voltstack.llm.jaccard import near_duplicates
+from voltstack.llm.middles import fill_in_middle, restored
 from voltstack.llm.personal_data import KINDS, as_text, fit_spans
 from voltstack.llm.quality_trees import fit_quality
 from voltstack.llm.repeats import without_repeats
 from voltstack.llm.reputation import host_of, judged_pages
+from voltstack.llm.secret_scan import KINDS as SECRET_KINDS
+from voltstack.llm.secret_scan import as_text as secrets_as_text
+from voltstack.llm.secret_scan import fit_scan
 from voltstack.llm.shards import balanced_shards
 from voltstack.llm.toxicity import ToxicityModel, fit_toxicity, fold, labelled_sample
+from voltstack.llm.whitening import fit_whitening
 from voltstack.session import apply_job_conf
 from voltstack.sources.tables import table_path
 
@@ -118,3 +123,37 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = without_repeats(corpus_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["last"] - x["first"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings along the four directions in which they spread most, scaled to equal spread; a row for each direction.
+
+    Vectors with null or non-finite entries are left out.
+    """
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    found = fit_whitening(vectors, components=4)
+    shares = F.array(*(F.lit(float(v) / found.spread) for v in found.variances)).cast("array<double>")
+    return found.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), "deviation", "whitened",
+        F.try_element_at(shares, F.col("place") + 1).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+MIDDLE_SEED = 7
+
+
+def documents_with_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle training: their form and lengths, and digests of the output and of the text rebuilt from it."""
+    documents = corpus_table(spark, data_dir, "documents")
+    made = documents.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id"), MIDDLE_SEED).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha256(F.col("output")).alias("output_sha256"),
+                       sha256(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the secrets found in them: counts and a digest of those in known forms, and all spans."""
+    documents = corpus_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", fit_scan(documents).spans(F.col("text")).alias("found"))
+    known = found.withColumn("known", F.filter("found", lambda x: x["kind"] < SECRET_KINDS.index("random")))
+    kinds = F.transform("known", lambda x: x["kind"])
+    counts = [(F.size("known") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(SECRET_KINDS[:3])]
+    return known.select("doc_id", *counts, sha256(secrets_as_text(F.col("known"))).alias("base_sha256"), secrets_as_text(F.col("found")).alias("spans"))
