@@ -10,6 +10,11 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hour_of(ts) -> Column:
+    """Start of the full hour that holds ``ts``."""
+    return F.date_trunc("HOUR", _c(ts)).cast("timestamp_ntz")
+
+
 def date_key(ts="timestamp") -> Column:
     """Integer yyyyMMdd of a timestamp or date."""
     t = _c(ts)

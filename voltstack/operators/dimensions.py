@@ -158,13 +158,13 @@ def dim_socioeconomic_profile(registry: DataFrame, wide_imputed: DataFrame) -> D
     versions = wide_imputed.filter(F.col("data_quality_score") > 0).select(
         "country_code", "year", F.col("gdp_per_capita").alias("avg_income_level"), "unemployment_rate",
         F.col("poverty_by_degree_of_urbanization").alias("urbanization_rate"), "energy_poverty_rate",
-        "primary_heating_type", "population")
+        "primary_heating_type", "population", F.col("profile_class").alias("profile_name"))
     versions = I.validity_intervals(versions)
     joined = countries.join(versions, "country_code", "left")
     matched = F.col("valid_from").isNotNull()
     res, com, ind = CONSUMPTION_SPLIT
     out = joined.select(
-        "country_code", F.col("year").cast("int"), "bidding_zone_code",
+        "country_code", F.col("year").cast("int"), F.coalesce("profile_name", F.lit("Standard")).alias("profile_name"), "bidding_zone_code",
         F.coalesce(F.round("avg_income_level", 2), F.lit(0)).try_cast("decimal(12,2)").alias("avg_income_level"),
         *[F.coalesce(F.round(c, 2), F.lit(0)).try_cast("decimal(5,2)").alias(c) for c in PROFILE_MEASURES[1:]],
         F.coalesce("primary_heating_type", F.lit("Natural Gas")).alias("primary_heating_type"),
@@ -174,13 +174,12 @@ def dim_socioeconomic_profile(registry: DataFrame, wide_imputed: DataFrame) -> D
         F.coalesce(F.round("population", 0), F.lit(0)).try_cast("bigint").alias("population"),
         F.when(matched, F.col("valid_from")).otherwise(F.lit("2020-01-01").cast("date")).alias("valid_from"),
         F.when(matched, F.col("valid_to")).otherwise(F.lit(OPEN_END).cast("date")).alias("valid_to"),
-        F.when(matched, F.col("is_current")).otherwise(F.lit("Yes")).alias("is_current"),
-        F.when(matched, F.lit("Versioned")).otherwise(F.lit("Standard")).alias("profile_kind"))
+        F.when(matched, F.col("is_current")).otherwise(F.lit("Yes")).alias("is_current"))
     out = numbered(out, "profile_id", F.col("country_code"), F.col("year").asc_nulls_first())
-    return out.select("profile_id", "country_code", "year", "bidding_zone_code", "avg_income_level",
+    return out.select("profile_id", "country_code", "year", "profile_name", "bidding_zone_code", "avg_income_level",
                       "unemployment_rate", "urbanization_rate", "energy_poverty_rate", "primary_heating_type",
                       "residential_percentage", "commercial_percentage", "industrial_percentage", "population",
-                      "valid_from", "valid_to", "is_current", "profile_kind")
+                      "valid_from", "valid_to", "is_current")
 
 
 def unknown_row(df: DataFrame, id_col: str) -> DataFrame:

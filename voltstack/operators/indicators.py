@@ -198,12 +198,15 @@ def impute_wide(wide: DataFrame) -> DataFrame:
 
 
 def indicator_scaffold(indicators: DataFrame, first_year: int = 2020) -> DataFrame:
-    """Every dataset x country x period from ``first_year``; NULL and flagged where no value exists."""
+    """Every dataset x country x period from ``first_year``; NULL and flagged where the latest extraction has no row.
+
+    Datasets, countries and years are those of all extractions.
+    """
     clean = clean_latest(indicators)
-    countries = clean.select(F.array_sort(F.collect_set("country_code"))).scalar()
-    last_year = clean.select(F.max(period_year())).scalar()
+    countries = indicators.select(F.array_sort(F.collect_set("country_code"))).scalar()
+    last_year = indicators.select(F.max(period_year())).scalar()
     years = F.when(last_year >= first_year, F.sequence(F.lit(first_year), last_year)).otherwise(F.array())
-    datasets = clean.select("dataset_name").distinct()
+    datasets = indicators.select("dataset_name").distinct()
     by_year = (datasets.select("dataset_name", F.explode(countries).alias("country_code"))
                .select("dataset_name", "country_code", F.explode(years).alias("year")))
     y = F.col("year").cast("string")

@@ -91,6 +91,17 @@ def to_utc(weather: DataFrame, registry: DataFrame, collapsed: bool = False) ->
     return w.withColumn("timestamp_utc", first_utc)
 
 
+def one_per_city_hour(weather: DataFrame) -> DataFrame:
+    """One row per city and UTC hour: each column's greatest non-NULL value among the city's rows of that hour.
+
+    Rows whose UTC time is unknown are dropped. On input from :func:`by_city_day`
+    the rows are where they are needed already.
+    """
+    keys = ["country_code", "subzone_code", "timestamp_utc"] + ([LOCAL_DATE] if LOCAL_DATE in weather.columns else [])
+    rest = [c for c in weather.columns if c not in (*keys, LANDING_ORDER)]
+    return weather.filter(F.col("timestamp_utc").isNotNull()).groupBy(*keys).agg(*[F.max(c).alias(c) for c in rest])
+
+
 def daily_temperature_range(weather: DataFrame, temperature: str = "temperature_avg") -> DataFrame:
     """Add min and max of non-NULL temperatures over the row's city and local date."""
     day = F.col(LOCAL_DATE) if LOCAL_DATE in weather.columns else F.to_date("timestamp")

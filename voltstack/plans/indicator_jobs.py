@@ -274,9 +274,9 @@ FROM v
 
 INDICATOR_SCAFFOLD_SQL = f"""
 WITH clean AS ({CLEAN_LATEST_SQL}),
-ds AS (SELECT DISTINCT dataset_name FROM clean),
-cc AS (SELECT DISTINCT country_code FROM clean),
-yy AS (SELECT range AS year FROM range(2020, (SELECT max(year) FROM clean) + 1)),
+ds AS (SELECT DISTINCT dataset_name FROM indicator_values),
+cc AS (SELECT DISTINCT country_code FROM indicator_values),
+yy AS (SELECT range AS year FROM range(2020, (SELECT max(TRY_CAST(left(time_period, 4) AS INTEGER)) FROM indicator_values) + 1)),
 periods AS (SELECT dataset_name, CAST(year AS VARCHAR) AS time_period FROM ds, yy WHERE dataset_name <> 'electricity_prices'
             UNION ALL
             SELECT dataset_name, CAST(year AS VARCHAR) || s FROM ds, yy, (VALUES ('-S1'), ('-S2')) v(s)

@@ -50,12 +50,12 @@ def insert_missing_locations(existing: DataFrame, members: DataFrame) -> DataFra
 
 
 def first_city_weather(st: Staging, order_col: str) -> DataFrame:
-    """UTC weather of one city per country: the smallest ``order_col``; exact repeats collapsed."""
+    """UTC weather of one city per country: the smallest ``order_col``, one row per hour."""
     w = WX.collapse_repeats(st.table("weather_hourly", with_landing_order=True))
     chosen = (w.groupBy("country_code").agg(F.min(F.struct(order_col, "subzone_code")).alias("c"))
               .select("country_code", F.col("c.subzone_code").alias("subzone_code")))
     w = w.join(chosen, ["country_code", "subzone_code"], "left_semi")
-    return WX.to_utc(w, st.zone_registry, collapsed=True)
+    return WX.one_per_city_hour(WX.to_utc(w, st.zone_registry, collapsed=True))
 
 
 def load_hourly_weather(st: Staging, existing: DataFrame) -> DataFrame:

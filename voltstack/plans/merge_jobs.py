@@ -36,7 +36,7 @@ def zone_dimension_from(indicators: DataFrame, registry: DataFrame, wide: DataFr
 
 def profile_dimension_from(indicators: DataFrame, registry: DataFrame, wide: DataFrame | None = None) -> DataFrame:
     wide = wide if wide is not None else I.indicator_pivot(indicators)
-    dim = D.dim_socioeconomic_profile(registry, I.impute_wide(wide)).drop("profile_kind")
+    dim = D.dim_socioeconomic_profile(registry, I.impute_wide(wide))
     return (dim.withColumn("business_key", F.concat(F.col("country_code"), F.lit("_"),
                                                     F.coalesce(F.col("year").cast("string"), F.lit(""))))
             .withColumn("row_hash", F.md5(D.canonical_text(*PROFILE_TRACKED))))

@@ -23,6 +23,7 @@ from voltstack.operators import lookups as L
 from voltstack.operators import quality as Q
 from voltstack.operators import weather as WX
 from voltstack.operators.sizing import with_row_bound
+from voltstack.plans.weather_jobs import WEATHER_BY_CITY_HOUR_SQL
 from voltstack.session import apply_job_conf
 from voltstack.sources.store import TableStore
 from voltstack.sources.tables import Staging
@@ -168,16 +169,17 @@ class Warehouse:
         """Weather per city and UTC hour: condition, daily range, defaults and degree days."""
         if self.staged_weather is not None:
             # Decoded from payloads: already in UTC with condition, range and defaults.
-            return WX.weather_climate_join(self.staged_weather, self.st.climate_daily)
+            return WX.weather_climate_join(WX.one_per_city_hour(self.staged_weather), self.st.climate_daily)
         w = WX.distinct_by_city_day(self.st.table("weather_hourly", with_landing_order=True))
         if drop_implausible:
             w = w.withColumn("temperature_avg", W.plausible_temperature())
-        w = WX.to_utc(w, self.registry, collapsed=True)
+        w = WX.one_per_city_hour(WX.to_utc(w, self.registry, collapsed=True))
         w = WX.with_condition(w)
         w = WX.daily_temperature_range(w)
         w = w.withColumns({
             "solar_radiation": F.coalesce(F.col("solar_radiation"), W.solar_proxy()).cast("decimal(8,2)"),
             "air_pressure": F.coalesce(F.col("air_pressure"), F.lit(W.STANDARD_PRESSURE)).cast("decimal(8,2)"),
+            "wind_direction": F.coalesce(F.col("wind_direction"), F.lit(0)),
         })
         return WX.weather_climate_join(w, self.st.climate_daily).drop(WX.LOCAL_DATE)
 
@@ -241,25 +243,10 @@ def energy_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_zero_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero fill over the energy-weather join rows; reports how many of the 18 measures were filled per row.
-
-    The rows carry the consolidated energy and the staged weather values (exact
-    repeats collapsed, UTC time); fact measures those rows do not carry are
-    NULL before the fill.
-    """
-    wh = Warehouse(spark, data_dir)
-    weather = (WX.to_utc(WX.distinct_by_city_day(wh.st.table("weather_hourly", with_landing_order=True)),
-                         wh.registry, collapsed=True)
-               .select(F.col("timestamp_utc").alias("timestamp"), F.col("country_code").alias("country"),
-                       "subzone_code", "temperature_avg", "humidity", "precipitation", "wind_speed", "wind_direction",
-                       "cloud_cover", "solar_radiation", "air_pressure"))
-    rows = E.energy_consolidate(wh.current).join(weather, ["timestamp", "country"], "left")
-    present = set(rows.columns)
-    filled = None
-    for c in ZERO_FILLED:
-        part = F.col(c).isNull().cast("int") if c in present else F.lit(1)
-        filled = part if filled is None else filled + part
-    return rows.select(*FACT_KEY, filled.cast("int").alias("filled_measures"), "cloud_cover")
+    """Fact rows with the number of measures, of the 18 that are zero-filled, that are NULL before the fill."""
+    rows = Warehouse(spark, data_dir).fact_rows(zero_fill=False)
+    missing = F.filter(F.array(*[F.col(c).isNull() for c in ZERO_FILLED]), lambda is_null: is_null)
+    return rows.select(*FACT_KEY, F.size(missing).alias("filled_measures"), "cloud_cover")
 
 
 def dimension_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +335,7 @@ def dim_weather_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_socioeconomic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned country-year socioeconomic profiles for countries with a zone."""
-    return Warehouse(spark, data_dir).dim_socioeconomic_profile().drop("profile_kind")
+    return Warehouse(spark, data_dir).dim_socioeconomic_profile()
 
 
 def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -598,7 +585,7 @@ SQL = {
     "weather_zone_lookup": WEATHER_ZONE_LOOKUP_SQL,
 }
 
-ENERGY_WEATHER_JOIN_SQL = """
+ENERGY_WEATHER_JOIN_SQL = f"""
 WITH cur AS (SELECT * FROM grid_readings
              QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
                                         ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
@@ -611,9 +598,7 @@ gen AS (SELECT timestamp, zone_code, generation_type, CAST(sum(quantity) AS DECI
         FROM cur WHERE data_type = 'generation' GROUP BY 1, 2, 3),
 cons AS (SELECT k.timestamp, k.country, k.zone_code, g.generation_type, l.actual_consumption, g.generation_amount
          FROM keys k LEFT JOIN load l USING (timestamp, zone_code) LEFT JOIN gen g USING (timestamp, zone_code)),
-w AS (SELECT DISTINCT * FROM weather_hourly),
-wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.*
-       FROM w LEFT JOIN zone_registry r ON r.zone_name = w.zone_name)
+wu AS ({WEATHER_BY_CITY_HOUR_SQL})
 SELECT c.timestamp, c.zone_code, c.generation_type, wu.subzone_code, c.actual_consumption, c.generation_amount,
        wu.temperature_avg, wu.wind_speed, wu.cloud_cover
 FROM cons c LEFT JOIN wu ON wu.ts_utc = c.timestamp AND wu.country_code = c.country
@@ -622,10 +607,28 @@ FROM cons c LEFT JOIN wu ON wu.ts_utc = c.timestamp AND wu.country_code = c.coun
 SQL["energy_weather_join"] = ENERGY_WEATHER_JOIN_SQL
 
 
-def _fact_sql() -> str:
+def _fact_sql(count_missing: bool = False) -> str:
     from voltstack.plans.energy_jobs import ENERGY_CONSOLIDATE_SQL, RENEWABLE_LIST_SQL
     from voltstack.plans.indicator_jobs import INDICATOR_PIVOT_SQL
     from voltstack.plans.weather_jobs import WEATHER_CONDITION_CASE_SQL
+    measures = [
+        ("actual_consumption", "ew.actual_consumption"), ("forecasted_consumption", "ew.forecasted_consumption"),
+        ("generation_amount", "ew.generation_amount"), ("consumption_deviation", "ew.consumption_deviation"),
+        ("per_capita_consumption", "CASE WHEN prpick.population > 0 THEN round(ew.actual_consumption / prpick.population, 6) END"),
+        ("capacity_factor", "NULL"), ("renewable_percentage", "ew.renewable_percentage"),
+        *[(c, f"ew.{c}") for c in ("temperature_avg", "temperature_min", "temperature_max", "humidity", "precipitation", "wind_speed",
+                                   "wind_direction", "cloud_cover", "solar_radiation", "air_pressure")],
+        ("heating_degree_days", "ew.hdd"), ("cooling_degree_days", "ew.cdd")]
+    types = dict(FACT_MEASURES)
+    if count_missing:
+        columns = " + ".join(f"({e} IS NULL)::INT" for c, e in measures if c != "cloud_cover") + " AS filled_measures, ew.cloud_cover"
+    else:
+        keys = """coalesce(dd.date_id, 0) AS date_id,
+       CAST(CASE WHEN minute(ew.timestamp) = 0 THEN hour(ew.timestamp) + 1 ELSE 0 END AS INTEGER) AS time_id,
+       CAST(coalesce(bzpick.bid, 0) AS INTEGER) AS bidding_zone_id, coalesce(wz.wzid, 0) AS weather_zone_id,
+       coalesce(gt.gid, 0) AS generation_type_id, coalesce(wc.cid, 0) AS weather_condition_id,
+       CAST(coalesce(prpick.pid, 0) AS INTEGER) AS profile_id"""
+        columns = ", ".join([keys] + [f"CAST({e if c == 'cloud_cover' else f'coalesce({e}, 0)'} AS {types[c]}) AS {c}" for c, e in measures])
     return f"""
 WITH cons AS ({ENERGY_CONSOLIDATE_SQL}),
 e AS (SELECT *, sum(generation_amount) OVER (PARTITION BY timestamp, zone_code) AS total FROM cons),
@@ -636,10 +639,11 @@ e2 AS (SELECT e.*,
               THEN CAST(round((forecasted_consumption - actual_consumption) * 100.0 / actual_consumption, 2)
                         AS DECIMAL(10,2)) END AS consumption_deviation
        FROM e),
-w AS (SELECT DISTINCT * FROM weather_hourly),
+w AS ({WEATHER_BY_CITY_HOUR_SQL}),
 cl AS (SELECT subzone_code, date, max(temperature_mean) AS m FROM climate_daily GROUP BY 1, 2),
-wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.country_code, w.subzone_code,
-              w.temperature_avg, w.humidity, w.precipitation, w.wind_speed, w.wind_direction, w.cloud_cover,
+wu AS (SELECT w.ts_utc, w.country_code, w.subzone_code,
+              w.temperature_avg, w.humidity, w.precipitation, w.wind_speed,
+              coalesce(w.wind_direction, 0) AS wind_direction, w.cloud_cover,
               {WEATHER_CONDITION_CASE_SQL} AS weather_condition,
               min(w.temperature_avg) OVER (PARTITION BY w.subzone_code, CAST(w.timestamp AS DATE)) AS temperature_min,
               max(w.temperature_avg) OVER (PARTITION BY w.subzone_code, CAST(w.timestamp AS DATE)) AS temperature_max,
@@ -647,8 +651,7 @@ wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.co
               coalesce(w.air_pressure, 1013.25) AS air_pressure,
               CASE WHEN cl.date IS NULL THEN 0 WHEN cl.m IS NULL THEN NULL ELSE greatest(18 - cl.m, 0) END AS hdd,
               CASE WHEN cl.date IS NULL THEN 0 WHEN cl.m IS NULL THEN NULL ELSE greatest(cl.m - 18, 0) END AS cdd
-       FROM w LEFT JOIN zone_registry r ON r.zone_name = w.zone_name
-       LEFT JOIN cl ON cl.subzone_code = w.subzone_code AND cl.date = CAST(w.timestamp AS DATE)),
+       FROM w LEFT JOIN cl ON cl.subzone_code = w.subzone_code AND cl.date = CAST(w.timestamp AS DATE)),
 ew AS (SELECT e2.*, wu.* EXCLUDE (ts_utc, country_code) FROM e2
        LEFT JOIN wu ON wu.ts_utc = e2.timestamp AND wu.country_code = e2.country),
 b AS (SELECT CAST(min(timestamp) AS DATE) AS s, CAST(max(timestamp) AS DATE) AS t FROM grid_readings),
@@ -671,33 +674,7 @@ bzpick AS (SELECT fy.zone_code, fy.y, arg_max(bz.bid, coalesce(bz.year, -1)) AS
 prpick AS (SELECT fy.country, fy.y, arg_max(pr.pid, coalesce(pr.year, -1)) AS pid,
                   arg_max(pr.population, coalesce(pr.year, -1)) AS population
            FROM fy JOIN pr ON pr.country_code = fy.country AND (pr.year <= fy.y OR pr.year IS NULL) GROUP BY 1, 2)
-SELECT ew.timestamp, ew.zone_code, ew.generation_type, ew.subzone_code,
-       coalesce(dd.date_id, 0) AS date_id,
-       CAST(CASE WHEN minute(ew.timestamp) = 0 THEN hour(ew.timestamp) + 1 ELSE 0 END AS INTEGER) AS time_id,
-       CAST(coalesce(bzpick.bid, 0) AS INTEGER) AS bidding_zone_id, coalesce(wz.wzid, 0) AS weather_zone_id,
-       coalesce(gt.gid, 0) AS generation_type_id, coalesce(wc.cid, 0) AS weather_condition_id,
-       CAST(coalesce(prpick.pid, 0) AS INTEGER) AS profile_id,
-       CAST(coalesce(ew.actual_consumption, 0) AS DECIMAL(18,2)) AS actual_consumption,
-       CAST(coalesce(ew.forecasted_consumption, 0) AS DECIMAL(18,2)) AS forecasted_consumption,
-       CAST(coalesce(ew.generation_amount, 0) AS DECIMAL(18,2)) AS generation_amount,
-       CAST(coalesce(ew.consumption_deviation, 0) AS DECIMAL(10,2)) AS consumption_deviation,
-       CAST(coalesce(CASE WHEN prpick.population > 0 AND ew.actual_consumption IS NOT NULL
-                          THEN round(ew.actual_consumption / prpick.population, 6) END, 0) AS DECIMAL(18,6))
-         AS per_capita_consumption,
-       CAST(0 AS DECIMAL(5,2)) AS capacity_factor,
-       CAST(coalesce(ew.renewable_percentage, 0) AS DECIMAL(5,2)) AS renewable_percentage,
-       CAST(coalesce(ew.temperature_avg, 0) AS DECIMAL(5,2)) AS temperature_avg,
-       CAST(coalesce(ew.temperature_min, 0) AS DECIMAL(5,2)) AS temperature_min,
-       CAST(coalesce(ew.temperature_max, 0) AS DECIMAL(5,2)) AS temperature_max,
-       CAST(coalesce(ew.humidity, 0) AS DECIMAL(5,2)) AS humidity,
-       CAST(coalesce(ew.precipitation, 0) AS DECIMAL(8,2)) AS precipitation,
-       CAST(coalesce(ew.wind_speed, 0) AS DECIMAL(5,2)) AS wind_speed,
-       CAST(coalesce(ew.wind_direction, 0) AS INTEGER) AS wind_direction,
-       CAST(ew.cloud_cover AS DECIMAL(5,2)) AS cloud_cover,
-       CAST(coalesce(ew.solar_radiation, 0) AS DECIMAL(8,2)) AS solar_radiation,
-       CAST(coalesce(ew.air_pressure, 0) AS DECIMAL(8,2)) AS air_pressure,
-       CAST(coalesce(ew.hdd, 0) AS DECIMAL(5,2)) AS heating_degree_days,
-       CAST(coalesce(ew.cdd, 0) AS DECIMAL(5,2)) AS cooling_degree_days
+SELECT ew.timestamp, ew.zone_code, ew.generation_type, ew.subzone_code, {columns}
 FROM ew
 LEFT JOIN dd ON dd.d = CAST(ew.timestamp AS DATE)
 LEFT JOIN gt ON gt.psr_code = ew.generation_type
@@ -713,12 +690,12 @@ SQL["fact_energy_weather"] = FACT_ENERGY_WEATHER_SQL
 
 
 def _dimension_sql() -> tuple[str, str]:
-    from voltstack.plans.indicator_jobs import ENERGY_POVERTY_CASE_SQL, INDICATOR_PIVOT_SQL, _default_case
+    from voltstack.plans.indicator_jobs import ENERGY_POVERTY_CASE_SQL, INDICATOR_PIVOT_SQL, PROFILE_CLASS_CASE_SQL, _default_case
     pov = _default_case("poverty_by_degree_of_urbanization", *I.COUNTRY_DEFAULTS["poverty_by_degree_of_urbanization"])
     heat = _default_case("primary_heating_type", *I.HEATING_IMPUTE)
     profile = f"""
 WITH wide AS ({INDICATOR_PIVOT_SQL}),
-imp AS (SELECT country_code, year, data_quality_score, gdp_per_capita, unemployment_rate, population,
+imp AS (SELECT country_code, year, data_quality_score, gdp_per_capita, unemployment_rate, population, {PROFILE_CLASS_CASE_SQL} AS profile_class,
                CAST({pov} AS DOUBLE) AS pov, coalesce(energy_poverty_rate, {ENERGY_POVERTY_CASE_SQL}) AS epr,
                {heat} AS heat FROM wide),
 ver AS (SELECT *, lead(year) OVER (PARTITION BY country_code ORDER BY year) AS nxt FROM imp
@@ -727,7 +704,7 @@ cz AS (SELECT country AS country_code, min(zone_code) AS bidding_zone_code FROM
 j AS (SELECT cz.country_code, cz.bidding_zone_code, ver.* EXCLUDE (country_code)
       FROM cz LEFT JOIN ver USING (country_code))
 SELECT CAST(row_number() OVER (ORDER BY country_code, year NULLS FIRST) AS INTEGER) AS profile_id, country_code,
-       CAST(year AS INTEGER) AS year, bidding_zone_code,
+       CAST(year AS INTEGER) AS year, CASE WHEN year IS NULL THEN 'Standard' ELSE profile_class END AS profile_name, bidding_zone_code,
        CAST(coalesce(round(gdp_per_capita, 2), 0) AS DECIMAL(12,2)) AS avg_income_level,
        CAST(coalesce(round(unemployment_rate, 2), 0) AS DECIMAL(5,2)) AS unemployment_rate,
        CAST(coalesce(round(pov, 2), 0) AS DECIMAL(5,2)) AS urbanization_rate,
@@ -839,29 +816,5 @@ UNION ALL SELECT 'dim_weather_condition', 1, (SELECT count(*) FROM condition_cod
 
 SQL.update({"asof_year_lookup": ASOF_YEAR_LOOKUP_SQL, "unknown_members": UNKNOWN_MEMBERS_SQL})
 
-MEASURE_ZERO_FILL_SQL = """
-WITH cur AS (SELECT * FROM grid_readings
-             QUALIFY row_number() OVER (PARTITION BY timestamp, zone_code, data_type, generation_type
-                                        ORDER BY loaded_at DESC, quantity DESC NULLS LAST) = 1),
-keys AS (SELECT timestamp, zone_code, max(country) AS country FROM cur
-         WHERE data_type IN ('actual_load', 'forecast', 'generation') GROUP BY 1, 2),
-load AS (SELECT timestamp, zone_code, sum(CASE WHEN data_type = 'actual_load' THEN quantity END) AS a,
-                sum(CASE WHEN data_type = 'forecast' THEN quantity END) AS f
-         FROM cur WHERE data_type IN ('actual_load', 'forecast') GROUP BY 1, 2),
-gen AS (SELECT timestamp, zone_code, generation_type, sum(quantity) AS g FROM cur
-        WHERE data_type = 'generation' GROUP BY 1, 2, 3),
-cons AS (SELECT k.timestamp, k.country, k.zone_code, g.generation_type, l.a, l.f, g.g
-         FROM keys k LEFT JOIN load l USING (timestamp, zone_code) LEFT JOIN gen g USING (timestamp, zone_code)),
-w AS (SELECT DISTINCT * FROM weather_hourly),
-wu AS (SELECT timezone('UTC', timezone(r.timezone, w.timestamp)) AS ts_utc, w.*
-       FROM w LEFT JOIN zone_registry r ON r.zone_name = w.zone_name)
-SELECT c.timestamp, c.zone_code, c.generation_type, wu.subzone_code,
-       CAST(8 + (c.a IS NULL)::INT + (c.f IS NULL)::INT + (c.g IS NULL)::INT + (wu.temperature_avg IS NULL)::INT
-              + (wu.humidity IS NULL)::INT + (wu.precipitation IS NULL)::INT + (wu.wind_speed IS NULL)::INT
-              + (wu.wind_direction IS NULL)::INT + (wu.solar_radiation IS NULL)::INT + (wu.air_pressure IS NULL)::INT
-            AS INTEGER) AS filled_measures,
-       wu.cloud_cover
-FROM cons c LEFT JOIN wu ON wu.ts_utc = c.timestamp AND wu.country_code = c.country
-"""
-
+MEASURE_ZERO_FILL_SQL = _fact_sql(count_missing=True)
 SQL["measure_zero_fill"] = MEASURE_ZERO_FILL_SQL
