@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voltstack.operators import lookups as L
 from voltstack.operators import merge as M
+from voltstack.sources.store import TableStore
 from voltstack.plans import merge_jobs
 from voltstack.schemas import GRID_READINGS
 
@@ -66,12 +67,12 @@ def test_generation_upsert_null_safe_and_idempotent(spark):
                                                                                     ("B02", 30.0)]
 
 
-def test_append_new_keys_first_row_wins(spark):
+def test_append_new_keys_first_row_wins(spark, tmp_path):
     target = merge_jobs.first_landed(grid(spark, [(T, 1, "Z1", "actual_load", None, L0)]))
     source = grid(spark, [(T, 5, "Z1", "actual_load", None, L1),
                           (T, None, "Z2", "actual_load", None, L1), (T, 7, "Z2", "actual_load", None, L1),
                           (T, 3, "Z2", "actual_load", None, L1 + dt.timedelta(hours=1))])
-    appended, counts = merge_jobs.append_new_keys(target, source)
+    appended, counts = merge_jobs.append_new_keys(target, source, TableStore(spark, str(tmp_path)), "grid")
     rows = appended.collect()
     assert [(r.zone_code, float(r.quantity)) for r in rows] == [("Z2", 7.0)]
     c = counts.first()

@@ -106,7 +106,7 @@ def implausible_to_null(spark: SparkSession, data_dir: str, sector_rule: bool =
 def csv_json_export(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Export the latest indicators as one CSV folder per dataset and a JSON summary; return the summary."""
     latest = I.latest_extraction(_indicators(spark, data_dir))
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     folder = store.run_folder("indicator_export")
     (latest.drop("extracted_at").write.partitionBy("dataset_name").option("header", "true").csv(f"{folder}/csv"))
     summary = latest.groupBy("dataset_name").agg(

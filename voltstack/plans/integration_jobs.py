@@ -114,6 +114,30 @@ def time_location_spine(st: Staging, end=None, existing: DataFrame | None = None
                       F.coalesce(F.col("weather_key"), F.lit(L.DEFAULT_BAND)).cast("int").alias("weather_key"))
 
 
+LOCATION_FACT_SCHEMA = ("timestamp timestamp_ntz, zone_code string, location_key int, load double, price double, "
+                        "weather_key int")
+
+
+def location_spine_integration(st: Staging, store: TableStore, first_locations: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Insert missing locations, then the facts of the last 30 days' zone-hours that are not loaded yet; returns those.
+
+    Cells in ``loaded`` (timestamp, zone_code) and in the stored facts are
+    skipped, so a second run inserts nothing. ``first_locations`` is the
+    dimension to start from when none is stored.
+    """
+    stored = store.read("dim_location")
+    members = location_members(st.weather_hourly, st.zone_registry)
+    dim = store.replace(insert_missing_locations(first_locations if stored is None else stored, members), "dim_location")
+    facts = store.read_appended("fact_location_hour", LOCATION_FACT_SCHEMA).select("timestamp", "zone_code")
+    rows = time_location_spine(st, existing=loaded.select("timestamp", "zone_code").unionByName(facts))
+    totals = dim.filter(F.col("is_total")).select(F.col("country_code").alias("country"), "location_key")
+    zones = st.zone_registry.select("zone_code", "country")
+    inserted = store.replace(rows.join(zones, "zone_code", "left").join(totals, "country", "left").select(
+        "timestamp", "zone_code", "location_key", "load", "price", "weather_key"), "fact_location_hour_inserted")
+    store.append(inserted, "fact_location_hour")
+    return inserted
+
+
 # --------------------------------------------------------------------- the jobs
 CALENDAR_SCHEMA = ("timestamp timestamp_ntz, date_key int, time_key int, hour int, day_of_week int, month int, "
                    "season string, day_period string, is_peak boolean")
@@ -133,7 +157,7 @@ def warehouse_incremental_upsert(spark: SparkSession, data_dir: str, store: Tabl
     """
     apply_job_conf(spark)
     st = Staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     calendar = store.read_appended("dim_observed_calendar", CALENDAR_SCHEMA)
     added_ts = D.observed_calendar(new_timestamps(observed_timestamps(st), calendar))
     store.append(added_ts, "dim_observed_calendar")
@@ -166,7 +190,7 @@ def nightly_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None
     Returns (stage, rows) per stage.
     """
     apply_job_conf(spark)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     grid = payload_jobs.grid_staging_load(spark, data_dir, store)
     weather = payload_jobs.weather_staging_load(spark, data_dir, store)
     climate = payload_jobs.climate_staging_load(spark, data_dir, store)

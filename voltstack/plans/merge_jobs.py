@@ -66,7 +66,7 @@ def scd2_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_dimension_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Refresh both versioned dimensions from the newest extraction, write them and the change log."""
     st = _staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     iv = st.indicator_values
     first_wide = I.indicator_pivot(I.first_extraction(iv)).persist()
     latest_wide = I.indicator_pivot(iv).persist()
@@ -109,7 +109,7 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_overwrite(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the staged price table with the landed prices, NaN turned into NULL."""
     st = _staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     p = F.col("price")
     cleaned = st.day_ahead_prices.withColumn("price", F.when(~F.isnan(p), p))
     return store.replace(cleaned, "staging_day_ahead_prices")
@@ -143,12 +143,14 @@ def first_landed(rows: DataFrame) -> DataFrame:
             .select(*READING_KEY, "_r.quantity", "_r.loaded_at"))
 
 
-def append_new_keys(target: DataFrame, source: DataFrame, store: TableStore | None = None,
-                    table: str | None = None) -> tuple[DataFrame, DataFrame]:
+COUNTS_SCHEMA = "batch string, accepted long, rejected long"
+
+
+def append_new_keys(target: DataFrame, source: DataFrame, store: TableStore, table: str) -> tuple[DataFrame, DataFrame]:
     """Rows of ``source`` to append: the first per key among keys absent from ``target``.
 
-    Returns (appended rows, counts of accepted and rejected source rows). When
-    ``table`` is given the rows are appended to it in ``store``.
+    The rows are appended to ``table`` in ``store``, and the numbers of accepted and
+    rejected source rows to ``<table>_counts``. Returns both, as written.
     """
     candidates = first_landed(source)
     tk = target.select(*READING_KEY)
@@ -156,13 +158,13 @@ def append_new_keys(target: DataFrame, source: DataFrame, store: TableStore | No
     for k in READING_KEY:
         part = candidates[k].eqNullSafe(tk[k])
         cond = part if cond is None else cond & part
-    appended = candidates.join(tk, cond, "left_anti")
-    if store is not None and table is not None:
-        store.append(appended, table)
+    appended = store.replace(candidates.join(tk, cond, "left_anti"), f"{table}_batch")
+    store.append(appended, table)
     total = source.select(F.count(F.lit(1))).scalar()
     counts = appended.agg(F.count(F.lit(1)).alias("accepted")).select(
-        "accepted", (total - F.col("accepted")).alias("rejected"))
-    return appended, counts
+        F.lit(store.current_location(f"{table}_batch")).alias("batch"), "accepted", (total - F.col("accepted")).alias("rejected"))
+    store.append(counts, f"{table}_counts")
+    return appended, store.read_appended(f"{table}_counts", COUNTS_SCHEMA)
 
 
 # DuckDB formulations of label resolution, over the staged tables as views.

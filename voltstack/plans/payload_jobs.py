@@ -130,7 +130,7 @@ def grid_staging_load(spark: SparkSession, data_dir: str, store: TableStore | No
     type report, and returns the staged rows as written.
     """
     st = _staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     parsed = _parsed_grid(st).persist()
     staged = store.replace(P.grid_staged_rows(parsed, st.zone_registry), "staging_grid_series")
     store.replace(P.grid_xml_rejects(parsed), "staging_grid_quarantine")
@@ -186,7 +186,7 @@ def weather_staged_rows(parsed: DataFrame) -> DataFrame:
 def weather_staging_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Decode landed hourly weather into staged city-hour rows; quarantine ragged or unparseable payloads."""
     st = _staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     parsed = P.parse_weather(landed(st))
     staged = store.replace(weather_staged_rows(parsed), "staging_weather")
     store.replace(parsed.filter(F.col("status").isin("ragged", "unparseable"))
@@ -217,7 +217,7 @@ def climate_staged_rows(parsed: DataFrame) -> DataFrame:
 def climate_staging_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Decode daily climate into staged city-day rows, falling back when the preferred payload lacks daily data."""
     st = _staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     parsed = P.parse_climate(landed(st))
     staged = store.replace(climate_staged_rows(parsed), "staging_climate")
     missing = (parsed.groupBy("request_key").agg(F.max(F.col("has_daily").cast("int")).alias("ok"))
@@ -245,7 +245,7 @@ def statistics_staged_rows(payloads: DataFrame) -> DataFrame:
 def statistics_staging_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Decode statistics cubes into the long indicator table, with fallback, CSV export and JSON summary."""
     st = _staging(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     payloads = landed(st)
     staged = store.replace(statistics_staged_rows(payloads), "staging_indicators")
     export = store.run_folder("indicator_export")

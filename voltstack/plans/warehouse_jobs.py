@@ -183,14 +183,14 @@ class Warehouse:
         })
         return WX.weather_climate_join(w, self.st.climate_daily).drop(WX.LOCAL_DATE)
 
-    def energy_weather(self, current: DataFrame | None = None) -> DataFrame:
-        """Energy rows left-joined to the same-hour weather of every city of the country."""
+    def energy_weather(self, energy: DataFrame | None = None) -> DataFrame:
+        """Energy rows (by default those of all readings) left-joined to the same-hour weather of every city of the country."""
         weather = self.weather_utc().select(
             F.col("timestamp_utc").alias("timestamp"), F.col("country_code").alias("country"), "subzone_code",
             "weather_condition", "temperature_avg", "temperature_min", "temperature_max", "humidity",
             F.col("precipitation").cast("decimal(8,2)").alias("precipitation"), "wind_speed", "wind_direction",
             "cloud_cover", "solar_radiation", "air_pressure", "heating_degree_days", "cooling_degree_days")
-        return self.energy(current).join(weather, ["timestamp", "country"], "left")
+        return (self.energy() if energy is None else energy).join(weather, ["timestamp", "country"], "left")
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Add the seven dimension keys (0 on a miss) and the profile population."""
@@ -210,13 +210,14 @@ class Warehouse:
                                  "profile_id", carry=("population",), lag_years=self.lag_years, prefer_last=False)
         return out
 
-    def fact_rows(self, zero_fill: bool = True, current: DataFrame | None = None) -> DataFrame:
+    def fact_rows(self, zero_fill: bool = True, energy: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
         """The energy-weather fact: one row per (timestamp, zone_code, generation_type, subzone_code).
 
-        ``current`` restricts the build to given current readings (a refresh
-        of some zone-hours); by default all staged readings are used.
+        ``energy`` restricts the build to given rows of :meth:`energy` (a refresh of
+        some zone-hours), of which the columns ``carry`` are kept; by default all
+        staged readings are used.
         """
-        rows = self.with_keys(self.energy_weather(current))
+        rows = self.with_keys(self.energy_weather(energy))
         pop = F.col("population")
         rows = rows.withColumn(
             "per_capita_consumption",
@@ -224,7 +225,7 @@ class Warehouse:
                    F.round(F.col("actual_consumption") / pop, 6)).try_cast("decimal(18,6)"))
         rows = rows.withColumn("capacity_factor", F.lit(None).cast("decimal(5,2)"))
         typed = [F.col(m).try_cast(t).alias(m) for m, t in FACT_MEASURES]
-        fact = rows.select(*FACT_KEY, *[F.col(k).cast("int") for k in FACT_KEYS], *typed)
+        fact = rows.select(*carry, *FACT_KEY, *[F.col(k).cast("int") for k in FACT_KEYS], *typed)
         return measure_zero_fill(fact) if zero_fill else fact
 
 
@@ -371,7 +372,7 @@ def row_counts(tables: list[tuple[str, DataFrame]], name_col: str) -> DataFrame:
 def dimension_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write all seven dimensions, each with one unknown member; report rows written per dimension."""
     wh = Warehouse(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     written = store.replace_all(dimensions_with_unknown(wh))
     return row_counts(list(written.items()), "dimension")
 
@@ -386,7 +387,7 @@ def write_fact(store: TableStore, fact: DataFrame, name: str = "fact_energy_weat
 def fact_energy_weather(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and write the energy-weather fact with seven keys and nineteen measures."""
     wh = Warehouse(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     return write_fact(store, wh.fact_rows()).select(*FACT_COLUMNS)
 
 
@@ -443,7 +444,7 @@ def quality_audit_repair(spark: SparkSession, data_dir: str, store: TableStore |
     fact plan runs once and the audits start from a short lineage.
     """
     wh = Warehouse(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     fact = write_fact(store, wh.fact_rows())
     repaired = write_fact(store, orphan_key_repair_of(fact, wh), "fact_energy_weather_repaired")
     before = Q.to_rows(_audit_row(fact, wh, "before"), "check_name", "before")
@@ -455,7 +456,7 @@ def quality_audit_repair(spark: SparkSession, data_dir: str, store: TableStore |
 def null_repair(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Profile fact NULLs, fill sentinels, verify none remain; the not-null fact is written only when the gate passes."""
     wh = Warehouse(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     fact = write_fact(store, wh.fact_rows())
     filled = Q.sentinel_fill(fact)
     before = Q.null_profile(fact, "fact").select("column_name", F.col("null_count").alias("nulls_before"))
@@ -486,7 +487,7 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, store: TableStore | No
     Tables within each group are independent and written concurrently.
     """
     wh = Warehouse(spark, data_dir)
-    store = store or TableStore(spark)
+    store = store or TableStore.of(spark, data_dir)
     dims = store.replace_all(dimensions_with_unknown(wh))
     sources = store.replace_all({name: Q.conform_columns(src, src.schema) for name, src in source_copies(wh).items()})
     fact = wh.fact_rows()

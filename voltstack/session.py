@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,9 +60,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def store_root(spark: SparkSession) -> str:
-    """Root folder of written tables: ``voltstack.store.dir``, where they outlast the session, else a new one for each job."""
-    root = spark.conf.get(STORE_CONF, None)
-    if root:
-        return root.rstrip("/")
-    return f"{checkpoint_dir(spark).rstrip('/')}/voltstack-store-{uuid.uuid4()}"
+def store_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables written from the staging folder ``data_dir``; each staging folder has its own.
+
+    It lies in ``voltstack.store.dir``, where later sessions find it again, else
+    in the session's checkpoint folder.
+    """
+    base = spark.conf.get(STORE_CONF, None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/store-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"

@@ -30,9 +30,14 @@ def _missing(exc: Exception) -> bool:
 class TableStore:
     """Snapshot-replaced and append-only tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = (root or store_root(spark)).rstrip("/")
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> TableStore:
+        """The store of the staging folder ``data_dir``, with what earlier jobs wrote for it."""
+        return cls(spark, store_root(spark, data_dir))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

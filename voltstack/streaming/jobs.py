@@ -131,7 +131,7 @@ def fact_refresh_handler(store: TableStore, warehouse, readings_table: str, fact
         if logged.limit(1).count() > 0:
             return  # this batch's refresh was logged before a restart
         current = E.current_by_zone_hour(affected)
-        fact = warehouse.fact_rows(current=current).select(*FACT_REFRESH_COLUMNS)
+        fact = warehouse.fact_rows(energy=warehouse.energy(current)).select(*FACT_REFRESH_COLUMNS)
         store.append(fact.withColumn("batch_id", F.lit(batch_id)), fact_table, partition_by=["batch_id"])
     return handle
 
