@@ -11,8 +11,10 @@ from voltstack.plans.indicator_jobs import SQL as INDICATOR_SQL
 from voltstack.plans.merge_jobs import SQL as MERGE_SQL
 from voltstack.plans.ops_jobs import SQL as OPS_SQL
 from voltstack.plans.payload_jobs import SQL as PAYLOAD_SQL
+from voltstack.plans.report_jobs import SQL as REPORT_SQL
+from voltstack.plans.series_jobs import SQL as SERIES_SQL
 from voltstack.plans.warehouse_jobs import SQL as WAREHOUSE_SQL
 from voltstack.plans.weather_jobs import SQL as WEATHER_SQL
 
 ORACLE_SQL: dict[str, str] = {**ENERGY_SQL, **WEATHER_SQL, **INDICATOR_SQL, **OPS_SQL, **WAREHOUSE_SQL,
-                              **MERGE_SQL, **ANALYTICS_SQL, **PAYLOAD_SQL}
+                              **MERGE_SQL, **ANALYTICS_SQL, **PAYLOAD_SQL, **SERIES_SQL, **REPORT_SQL}
