@@ -24,9 +24,10 @@ from voltstack.operators import quality as Q
 from voltstack.operators import weather as WX
 from voltstack.operators.sizing import with_row_bound
 from voltstack.plans.weather_jobs import WEATHER_BY_CITY_HOUR_SQL
+from voltstack.schemas import TABLES, warehouse_schema
 from voltstack.session import apply_job_conf
 from voltstack.sources.store import TableStore
-from voltstack.sources.tables import Staging
+from voltstack.sources.tables import Staging, read_as_stored
 
 FACT_KEY = ("timestamp", "zone_code", "generation_type", "subzone_code")
 FACT_KEYS = ("date_id", "time_id", "bidding_zone_id", "weather_zone_id", "generation_type_id",
@@ -469,30 +470,73 @@ def null_repair(spark: SparkSession, data_dir: str, store: TableStore | None = N
 
 
 # ------------------------------------------------------------------ jobs: rebuild
+# Staged table that each source copy is taken from, and the kind of reading it holds.
+SOURCE_TABLES = {"src_load": "grid_readings", "src_forecast": "grid_readings", "src_generation": "grid_readings",
+                 "src_weather": "weather_hourly", "src_climate": "climate_daily", "src_indicators": "indicator_values"}
+SOURCE_KINDS = {"src_load": "actual_load", "src_forecast": "forecast", "src_generation": "generation"}
+
+
+def source_rows(name: str, staged: DataFrame) -> DataFrame:
+    """The rows of a staged table that belong to source copy ``name``."""
+    if name in SOURCE_KINDS:
+        return staged.filter(F.col("data_type") == SOURCE_KINDS[name])
+    return I.latest_extraction(staged) if name == "src_indicators" else staged
+
+
 def source_copies(wh: Warehouse) -> dict[str, DataFrame]:
-    grid = wh.st.grid_readings
-    return {
-        "src_load": grid.filter(F.col("data_type") == "actual_load"),
-        "src_forecast": grid.filter(F.col("data_type") == "forecast"),
-        "src_generation": grid.filter(F.col("data_type") == "generation"),
-        "src_weather": wh.st.weather_hourly,
-        "src_climate": wh.st.climate_daily,
-        "src_indicators": I.latest_extraction(wh.st.indicator_values),
-    }
+    return {name: source_rows(name, wh.st.table(table)) for name, table in SOURCE_TABLES.items()}
+
+
+def rebuild_tables(wh: Warehouse, store: TableStore) -> dict[str, DataFrame]:
+    """Replace all fourteen tables, each in its declared columns and types, and return them as written.
+
+    Dimensions with unknown members go first, the fact last. Tables within each
+    group are independent and written concurrently.
+    """
+    def declared(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: Q.conform_columns(frame, warehouse_schema(name)) for name, frame in tables.items()}
+
+    written = store.replace_all(declared(dimensions_with_unknown(wh))) | store.replace_all(declared(source_copies(wh)))
+    name = "fact_energy_weather"
+    return written | {name: write_fact(store, declared({name: wh.fact_rows()})[name])}
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Replace all fourteen tables: dimensions with unknown members first, six source copies, the fact last.
+    """Replace all fourteen warehouse tables and report the rows of each."""
+    tables = rebuild_tables(Warehouse(spark, data_dir), store or TableStore.of(spark, data_dir))
+    return row_counts(list(tables.items()), "table_name")
 
-    Tables within each group are independent and written concurrently.
+
+def warehouse_declared_schemas(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build the warehouse from staged files whose columns may lack, exceed or be typed otherwise than declared.
+
+    Returns one row per warehouse table and column: its type as written, the rows,
+    and for copies of sources the type in the staged file (NULL if it has no such
+    column) and how many values there the declared type could not hold.
     """
-    wh = Warehouse(spark, data_dir)
-    store = store or TableStore.of(spark, data_dir)
-    dims = store.replace_all(dimensions_with_unknown(wh))
-    sources = store.replace_all({name: Q.conform_columns(src, src.schema) for name, src in source_copies(wh).items()})
-    fact = wh.fact_rows()
-    written = write_fact(store, Q.conform_columns(fact, fact.schema))
-    return row_counts(list(dims.items()) + list(sources.items()) + [("fact_energy_weather", written)], "table_name")
+    apply_job_conf(spark)
+    files = {name: read_as_stored(spark, data_dir, name) for name in TABLES}
+    typed = {name: {f.name: f.dataType for f in frame.schema} for name, frame in files.items()}
+    other = {name: Q.conform_columns(files[name], schema) for name, schema in TABLES.items()
+             if any(typed[name].get(f.name, f.dataType) != f.dataType for f in schema)}
+    tables = rebuild_tables(Warehouse(spark, data_dir, overrides=other), store or TableStore.of(spark, data_dir))
+    out = None
+    for name, frame in tables.items():
+        source = SOURCE_TABLES.get(name)
+        lost = lost_values(source_rows(name, files[source]), TABLES[source]) if source in other else {}
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                     F.lit(typed[source][f.name].simpleString() if source and f.name in typed[source] else None).cast("string").alias("source_type"),
+                                     F.lit(lost.get(f.name, 0)).cast("long").alias("lost_values")) for f in frame.schema])
+        one = frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.inline(columns))
+        out = one if out is None else out.unionByName(one)
+    return out.select("table_name", "column_name", "data_type", "source_type", "rows", "lost_values")
+
+
+def lost_values(rows: DataFrame, schema: T.StructType) -> dict[str, int]:
+    """Per column of another type than declared, the values that the declared type cannot hold."""
+    other = [f for f in schema if f.name in rows.columns and rows.schema[f.name].dataType != f.dataType]
+    counts = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name) for f in other]
+    return rows.agg(*counts).first().asDict() if counts else {}
 
 
 def conform_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,3 +92,45 @@ TABLES: dict[str, StructType] = {
     "production_types": PRODUCTION_TYPES,
     "condition_codes": CONDITION_CODES,
 }
+
+# Declared columns of the fourteen warehouse tables: seven dimensions, six copies of sources, the fact.
+WAREHOUSE_TABLES: dict[str, str | StructType] = {
+    "dim_date": "date_id int, full_date date, day_of_week string, day_of_month int, month int, month_name string, quarter int, "
+                "year int, season string, is_weekend string, is_holiday string, holiday_name string, holiday_type string, "
+                "is_school_day string",
+    "dim_time": "time_id int, hour int, minute int, day_period string, is_peak_hour string",
+    "dim_bidding_zone": "bidding_zone_id int, bidding_zone_code string, bidding_zone_name string, primary_country string, "
+                        "timezone string, year int, population double, gdp_per_capita double, energy_intensity double, "
+                        "electricity_price_avg double, valid_from date, valid_to date, is_current string, business_key string, "
+                        "row_hash string",
+    "dim_weather_zone": "weather_zone_id int, weather_zone_name string, bidding_zone_code string, climate_zone string, "
+                        "elevation_avg decimal(8,2), coastal_proximity string, urbanization_level string",
+    "dim_socioeconomic_profile": "profile_id int, country_code string, year int, profile_name string, bidding_zone_code string, "
+                                 "avg_income_level decimal(12,2), unemployment_rate decimal(5,2), urbanization_rate decimal(5,2), "
+                                 "energy_poverty_rate decimal(5,2), primary_heating_type string, "
+                                 "residential_percentage decimal(5,2), commercial_percentage decimal(5,2), "
+                                 "industrial_percentage decimal(5,2), population bigint, valid_from date, valid_to date, "
+                                 "is_current string",
+    "dim_generation_type": "generation_type_id int, entso_code string, generation_category string, generation_type string, "
+                           "is_intermittent string, fuel_source string",
+    "dim_weather_condition": "weather_condition_id int, condition_type string, condition_severity string, "
+                             "is_extreme_weather string, extreme_weather_type string",
+    "src_load": GRID_READINGS, "src_forecast": GRID_READINGS, "src_generation": GRID_READINGS,
+    "src_weather": WEATHER_HOURLY, "src_climate": CLIMATE_DAILY, "src_indicators": INDICATOR_VALUES,
+    "fact_energy_weather": "timestamp timestamp_ntz, zone_code string, generation_type string, subzone_code string, date_id int, "
+                           "time_id int, bidding_zone_id int, weather_zone_id int, generation_type_id int, "
+                           "weather_condition_id int, profile_id int, actual_consumption decimal(18,2), "
+                           "forecasted_consumption decimal(18,2), generation_amount decimal(18,2), "
+                           "consumption_deviation decimal(10,2), per_capita_consumption decimal(18,6), "
+                           "capacity_factor decimal(5,2), renewable_percentage decimal(5,2), temperature_avg decimal(5,2), "
+                           "temperature_min decimal(5,2), temperature_max decimal(5,2), humidity decimal(5,2), "
+                           "precipitation decimal(8,2), wind_speed decimal(5,2), wind_direction int, cloud_cover decimal(5,2), "
+                           "solar_radiation decimal(8,2), air_pressure decimal(8,2), heating_degree_days decimal(5,2), "
+                           "cooling_degree_days decimal(5,2)",
+}
+
+
+def warehouse_schema(name: str) -> StructType:
+    """Declared schema of a warehouse table."""
+    declared = WAREHOUSE_TABLES[name]
+    return StructType.fromDDL(declared) if isinstance(declared, str) else declared
