@@ -74,10 +74,24 @@ def dim_time(spark: SparkSession, step_minutes: int = 60) -> DataFrame:
 
 
 def numbered(df: DataFrame, id_col: str, *order: Column | str) -> DataFrame:
-    """Dense 1-based keys in ``order`` (dimensions only: a global ordering)."""
+    """Dense 1-based keys in ``order``, for short code tables: all rows are ordered in one task."""
     return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def numbered_by_code(df: DataFrame, id_col: str, code: str, *then: Column | str) -> DataFrame:
+    """Dense 1-based keys by ``code``, then ``then``.
+
+    Rows are ordered within groups of codes that begin alike. Only the sizes of
+    the groups are ordered as a whole, to tell where each group's keys start.
+    """
+    group = F.coalesce(F.left(F.col(code), F.lit(8)), F.lit(""))
+    rows = df.withColumn("_group", group)
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")).select("_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(code, *then))
+    return rows.join(starts, "_group").withColumn(id_col, (place + F.col("_start")).cast("int")).drop("_group", "_start")
+
+
 def dim_generation_type(production_types: DataFrame) -> DataFrame:
     """Production code table numbered 1..n by psr_code."""
     return numbered(production_types, "generation_type_id", "psr_code").select(
@@ -128,7 +142,7 @@ def dim_bidding_zone(registry: DataFrame, wide: DataFrame) -> DataFrame:
         F.when(matched, F.col("valid_from")).otherwise(F.lit("2020-01-01").cast("date")).alias("valid_from"),
         F.when(matched, F.col("valid_to")).otherwise(F.lit(OPEN_END).cast("date")).alias("valid_to"),
         F.when(matched, F.col("is_current")).otherwise(F.lit("Yes")).alias("is_current"))
-    out = numbered(out, "bidding_zone_id", F.col("bidding_zone_code"), F.col("year").asc_nulls_first())
+    out = numbered_by_code(out, "bidding_zone_id", "bidding_zone_code", F.col("year").asc_nulls_first())
     out = zone_row_hash(out)
     return out.select("bidding_zone_id", "bidding_zone_code", "bidding_zone_name", "primary_country", "timezone",
                       "year", "population", "gdp_per_capita", "energy_intensity", "electricity_price_avg",
@@ -137,7 +151,7 @@ def dim_bidding_zone(registry: DataFrame, wide: DataFrame) -> DataFrame:
 
 def dim_weather_zone(registry: DataFrame) -> DataFrame:
     """One weather zone per bidding zone, linked by zone code; Unknown and 0 defaults."""
-    out = numbered(registry, "weather_zone_id", "zone_code")
+    out = numbered_by_code(registry, "weather_zone_id", "zone_code")
     return out.select(
         "weather_zone_id", F.col("zone_name").alias("weather_zone_name"), F.col("zone_code").alias("bidding_zone_code"),
         F.coalesce("climate_zone", F.lit("Unknown")).alias("climate_zone"),
@@ -175,7 +189,7 @@ def dim_socioeconomic_profile(registry: DataFrame, wide_imputed: DataFrame) -> D
         F.when(matched, F.col("valid_from")).otherwise(F.lit("2020-01-01").cast("date")).alias("valid_from"),
         F.when(matched, F.col("valid_to")).otherwise(F.lit(OPEN_END).cast("date")).alias("valid_to"),
         F.when(matched, F.col("is_current")).otherwise(F.lit("Yes")).alias("is_current"))
-    out = numbered(out, "profile_id", F.col("country_code"), F.col("year").asc_nulls_first())
+    out = numbered_by_code(out, "profile_id", "country_code", F.col("year").asc_nulls_first())
     return out.select("profile_id", "country_code", "year", "profile_name", "bidding_zone_code", "avg_income_level",
                       "unemployment_rate", "urbanization_rate", "energy_poverty_rate", "primary_heating_type",
                       "residential_percentage", "commercial_percentage", "industrial_percentage", "population",
@@ -217,7 +231,7 @@ def assign_new_keys(existing: DataFrame, candidates: DataFrame, natural_key: lis
     """
     start = existing.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     new = candidates.select(*natural_key).distinct().join(existing.select(*natural_key), natural_key, "left_anti")
-    return new.withColumn(id_col, (F.row_number().over(Window.orderBy(*natural_key)) + start).cast("int"))
+    return numbered_by_code(new, id_col, *natural_key).withColumn(id_col, (F.col(id_col) + start).cast("int"))
 
 
 def observed_calendar(timestamps: DataFrame) -> DataFrame:

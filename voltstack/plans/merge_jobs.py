@@ -42,12 +42,11 @@ def profile_dimension_from(indicators: DataFrame, registry: DataFrame, wide: Dat
             .withColumn("row_hash", F.md5(D.canonical_text(*PROFILE_TRACKED))))
 
 
-def zone_merge(st: Staging, first_wide: DataFrame | None = None,
-               latest_wide: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def zone_merge(st: Staging) -> tuple[DataFrame, DataFrame]:
     """Merge the zone dimension of the newest extraction into the state built from the first one."""
     iv = st.indicator_values
-    state = M.initial_versions(zone_dimension_from(I.first_extraction(iv), st.zone_registry, first_wide))
-    staging = zone_dimension_from(iv, st.zone_registry, latest_wide)
+    state = M.initial_versions(zone_dimension_from(I.first_extraction(iv), st.zone_registry))
+    staging = zone_dimension_from(iv, st.zone_registry)
     return M.scd2_merge(state, staging, run_date(iv))
 
 
@@ -57,30 +56,12 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("business_key", "valid_from", "valid_to", "is_current", "population", "gdp_per_capita")
 
 
-def scd2_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts and updates of one versioned zone merge."""
-    _, log = zone_merge(_staging(spark, data_dir))
-    return log
-
-
-def scd2_dimension_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Refresh both versioned dimensions from the newest extraction, write them and the change log."""
-    st = _staging(spark, data_dir)
+def scd2_change_log(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Inserts and updates of one versioned zone merge; the number of each is written beside the log."""
     store = store or TableStore.of(spark, data_dir)
-    iv = st.indicator_values
-    first_wide = I.indicator_pivot(I.first_extraction(iv)).persist()
-    latest_wide = I.indicator_pivot(iv).persist()
-    zones, zone_log = zone_merge(st, first_wide, latest_wide)
-    p_state = M.initial_versions(profile_dimension_from(None, st.zone_registry, first_wide))
-    profiles, profile_log = M.scd2_merge(p_state, profile_dimension_from(None, st.zone_registry, latest_wide),
-                                         run_date(iv))
-    log = (zone_log.withColumn("dimension", F.lit("dim_bidding_zone"))
-           .unionByName(profile_log.withColumn("dimension", F.lit("dim_socioeconomic_profile"))))
-    written = store.replace_all({"dim_bidding_zone_versions": zones, "dim_socioeconomic_profile_versions": profiles,
-                                 "scd2_change_log": log})
-    first_wide.unpersist()
-    latest_wide.unpersist()
-    return written["scd2_change_log"].groupBy("dimension", "change_type").agg(F.count(F.lit(1)).alias("changes"))
+    log = store.replace(zone_merge(_staging(spark, data_dir))[1], "zone_merge_log")
+    store.replace(log.groupBy("change_type").agg(F.count(F.lit(1)).alias("changes")), "zone_merge_counts")
+    return log
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from voltstack.plans.weather_jobs import WEATHER_BY_CITY_HOUR_SQL
 from voltstack.schemas import TABLES, warehouse_schema
 from voltstack.session import apply_job_conf
 from voltstack.sources.store import TableStore
-from voltstack.sources.tables import Staging, read_as_stored
+from voltstack.sources.tables import Staging, stored_table
 
 FACT_KEY = ("timestamp", "zone_code", "generation_type", "subzone_code")
 FACT_KEYS = ("date_id", "time_id", "bidding_zone_id", "weather_zone_id", "generation_type_id",
@@ -515,7 +515,7 @@ def warehouse_declared_schemas(spark: SparkSession, data_dir: str, store: TableS
     column) and how many values there the declared type could not hold.
     """
     apply_job_conf(spark)
-    files = {name: read_as_stored(spark, data_dir, name) for name in TABLES}
+    files = {name: stored_table(spark, data_dir, name) or spark.createDataFrame([], schema) for name, schema in TABLES.items()}
     typed = {name: {f.name: f.dataType for f in frame.schema} for name, frame in files.items()}
     other = {name: Q.conform_columns(files[name], schema) for name, schema in TABLES.items()
              if any(typed[name].get(f.name, f.dataType) != f.dataType for f in schema)}

@@ -23,11 +23,14 @@ JOB_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "voltstack",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    Local sessions use 8 shuffle partitions unless told otherwise; a cluster keeps its own setting.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    if shuffle_partitions or master.startswith("local["):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -20,10 +20,9 @@ def _f(name: str, dtype) -> T.StructField:
     return T.StructField(name, dtype, True)
 
 
-def spread_payloads(payloads: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread payload rows evenly over tasks before parsing them."""
-    n = partitions or payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(n, "payload_id")
+def spread_payloads(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows evenly before parsing them, over as many tasks as the session's settings give their volume."""
+    return payloads.repartition("payload_id")
 
 
 # --------------------------------------------------------------------- grid XML

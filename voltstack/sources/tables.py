@@ -44,14 +44,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Staged table ``name`` with the columns and types its files have; a missing one is empty and as declared."""
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Staged table ``name`` with the columns and types its files have; None if there is none."""
     try:
         return spark.read.parquet(table_path(data_dir, name))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        return spark.createDataFrame([], TABLES[name])
+        return None
 
 
 class Staging:
