@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from voltstack.llm.bitmaps import key_filter, maybe_in, shared_filter, values_of
 from voltstack.llm.blocks import LOWER, ByteHashes, byte_class, mixed, ngram_hashes, spans, text_blocks
-from voltstack.llm.frames import row_key, saved
+from voltstack.llm.frames import discard, row_key, short_batches, stored
 from voltstack.llm.graph import components
 
 SHINGLE = 5
@@ -187,13 +187,15 @@ def _close(pairs: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, points: DataFrame) -> DataFrame:
-    """The ``pairs`` that link, as edges (``a``, ``b``), from the whole sets of their points."""
+    """The stored ``pairs`` that link, as edges (``a``, ``b``), from the whole sets of their points. The pairs are discarded."""
     ends = pairs.select("point").unionByName(pairs.select(F.col("pivot").alias("point"))).distinct()
     wanted = key_filter(ends.join(points, "point").select("row.key"), "key")
-    sets = saved(texts.select("text", "row.key").mapInArrow(partial(_members, wanted=wanted), "point long, shingles array<long>").dropDuplicates(["point"]))
+    sets = stored(texts.select("text", "row.key").mapInArrow(partial(_members, wanted=wanted), "point long, shingles array<long>").dropDuplicates(["point"]))
     both = pairs.join(sets, "point").join(sets.select(F.col("point").alias("pivot"), F.col("shingles").alias("others")), "pivot")
     common = both.select("point", "pivot", F.size(F.array_intersect("shingles", "others")).alias("common"), (F.size("shingles") + F.size("others")).alias("sizes"))
-    return common.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
+    links = stored(common.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select(F.col("point").alias("a"), F.col("pivot").alias("b")))
+    discard(sets, pairs)
+    return links
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -206,17 +208,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     name them. Other columns are ignored. Shingles and sets are told apart by
     64-bit hashes.
     """
+    short_batches(documents.sparkSession)
     texts = documents.select(F.struct(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("key")).alias("row"), F.col(text_column).alias("text"))
     schema = f"row {texts.schema['row'].dataType.simpleString()}, size long, point long, parities array<long>, rare array<long>"
-    rows = saved(texts.mapInArrow(partial(_points, levels=shingle_levels(texts)), schema))
+    rows = stored(texts.mapInArrow(partial(_points, levels=shingle_levels(texts)), schema))
     sets = rows.where("size > 0")
 
-    points = saved(sets.groupBy("point", "size", "parities").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
+    points = stored(sets.groupBy("point", "size", "parities").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
     rare = sets.select("point", "size", "rare").mapInArrow(partial(_maybe_shared, shared=shared_filter(sets.select("rare"))), "point long, size long, rank long, shingle long").distinct()
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     regions = rare.join(shared, "shingle")
     typical = regions.groupBy("point").agg(F.count("*").alias("ties")).join(points.select("point", "copies"), "point")
-    regions = saved(regions.join(typical, "point"))
+    regions = stored(regions.join(typical, "point"))
 
     links, groups = None, None
     open_regions = regions.withColumn("component", F.col("point"))
@@ -226,13 +229,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             smaller, larger = sides(open_regions)
             ordered = F.struct("size", "point") < F.struct("size2", "point2")
             pairs = smaller.join(larger, ["shingle", "band", "side"]).where(ordered & (F.col("component") != F.col("component2")) & _fits(F.col("size"), F.col("rank"), F.col("size2"), F.col("rank2")))
-            pairs = saved(_close(pairs.select("point", F.col("point2").alias("pivot")).distinct(), points))
+            pairs = stored(_close(pairs.select("point", F.col("point2").alias("pivot")).distinct(), points))
         else:
             pivots = open_regions.groupBy("shingle").agg(F.max(F.struct("copies", "ties", "point", "size", "rank", "component")).alias("pivot"))
             pairs = open_regions.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _fits(F.col("size"), F.col("rank"), F.col("pivot.size"), F.col("pivot.rank")))
             best = pairs.groupBy("point").agg(F.max(F.struct("pivot.copies", "pivot.ties", "pivot.point")).alias("best"))
-            pairs = saved(_close(best.select("point", F.col("best.point").alias("pivot")), points))
-        found = saved(_linked(pairs, texts, points))
+            pairs = stored(_close(best.select("point", F.col("best.point").alias("pivot")), points))
+        found = _linked(pairs, texts, points)
         links = found if links is None else links.unionByName(found)
         groups = components(links)
         if last:
@@ -240,7 +243,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         labelled = (regions.join(groups.withColumnRenamed("node", "point"), "point", "left")
                     .withColumn("component", F.coalesce("component", "point")))
         several = labelled.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several")).where("several").select("shingle")
-        open_regions = saved(labelled.join(several, "shingle"))
+        open_regions = stored(labelled.join(several, "shingle"))
         rounds += 1
         if rounds >= PIVOT_ROUNDS:
             before, meetings = meetings, _meetings(open_regions)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from voltstack.llm.bitmaps import maybe_in, shared_filter
 from voltstack.llm.blocks import ByteHashes, text_blocks
-from voltstack.llm.frames import saved
+from voltstack.llm.frames import discard, stored
 
 LENGTH = 400
 GRAM = 64
@@ -182,13 +182,15 @@ def pieces(segments: DataFrame, strings: int) -> DataFrame:
 def _repeats(segments: DataFrame, cuts: tuple[int, ...] = PIECE_STRINGS) -> DataFrame:
     """Runs of strings that start elsewhere too: their ``text``, and the ``first`` and ``last`` start."""
     counted = segments.groupBy("anchor", "name").agg(F.sum(F.size("places")).alias("times"), F.max(F.octet_length("bytes")).alias("size"))
-    mixed = saved(counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"), F.sum("size").alias("size"))
+    mixed = stored(counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"), F.sum("size").alias("size"))
                   .where("kinds > 1 AND least = 1").select("anchor", "size"))
     crowded = mixed.where(F.col("size") > SHARD_BYTES).select("anchor")
     cut = not crowded.isEmpty()
     fitting = segments.join(F.broadcast(crowded), "anchor", "left_anti") if cut else segments
-    meeting = fitting.select("anchor", "name", "bytes").join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "name"])
-    found = meeting.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shards, "name long, runs array<struct<first:bigint,last:bigint>>")
+    # The bytes move twice; each step is stored, so that what the one before moved is gone by then.
+    meeting = stored(fitting.select("anchor", "name", "bytes").join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "name"]))
+    found = stored(meeting.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shards, "name long, runs array<struct<first:bigint,last:bigint>>"))
+    discard(meeting)
 
     # Strings of a segment that occurs twice are all repeats, whatever its shard found.
     places = segments.select("name", F.explode("places").alias("place")).select("name", "place.*").distinct()
@@ -198,7 +200,7 @@ def _repeats(segments: DataFrame, cuts: tuple[int, ...] = PIECE_STRINGS) -> Data
     repeats = whole.unionByName(partly)
     if not cut:
         return repeats
-    return repeats.unionByName(_repeats(saved(pieces(segments.join(F.broadcast(crowded), "anchor", "left_semi"), cuts[0])), cuts[1:]))
+    return repeats.unionByName(_repeats(stored(pieces(segments.join(F.broadcast(crowded), "anchor", "left_semi"), cuts[0])), cuts[1:]))
 
 
 def _merged(runs: Column) -> Column:
@@ -226,7 +228,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     shared = shared_filter(texts.select("text").mapInArrow(_anchors, "anchors array<long>"))
-    segments = saved(texts.mapInArrow(partial(_shared_segments, shared=shared),
+    segments = stored(texts.mapInArrow(partial(_shared_segments, shared=shared),
                                       "anchor long, name long, lead long, bytes binary, places array<struct<text:binary,first:bigint,last:bigint>>"))
     removed = _repeats(segments).groupBy("text").agg(_merged(F.collect_set(F.struct("first", "last"))).alias("removed"))
 
