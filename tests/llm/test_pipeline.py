@@ -34,3 +34,11 @@ def test_all_documents_stay_without_both_labels(spark, tmp_path, toxic):
     spark.createDataFrame([(i, t, 1) for i, t in enumerate(toxic)], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([(0, "some text"), (1, "other text"), (2, None)], "doc_id long, text string")
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
+
+
+def test_columns_with_any_name_survive(spark, tmp_path):
+    spark.createDataFrame([(1, "unrelated words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, f"one two three four five six number {i * 7919}", "kept", "too", 0) for i in range(3)], "doc_id long, text string, _key string, _spans string, n_chars long")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_contaminated, corpus_pipeline.mask_personal_data):
+        result = stage(spark, docs, str(tmp_path))
+        assert result.columns == docs.columns and {(r._key, r._spans) for r in result.collect()} == {("kept", "too")}
