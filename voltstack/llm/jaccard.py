@@ -38,6 +38,8 @@ SHINGLE = 5
 # Links need this share of common shingles, in percent.
 SIMILARITY = 80
 PIVOT_ROUNDS = 2
+# Text bytes that a task turns into shingles at once.
+BLOCK = 512 << 10
 # Further pivots are tried while a point meets more others than this and the last ones at least halved the pairs.
 MEETINGS = 64
 _BANDS = 16  # size bands from one power of two to the next
@@ -51,7 +53,7 @@ _PARTS = 16
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """For each block of rows, the distinct shingle hashes of every row in ascending order."""
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, limit=BLOCK):
         data = LOWER[data]
         starts, ends, firsts = spans(_NOT_SPACE[data], offsets)
         words = ByteHashes(data).of(starts, ends)
