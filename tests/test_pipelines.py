@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from voltstack.plans import integration_jobs, merge_jobs
+from voltstack.plans import history_jobs, integration_jobs, merge_jobs
 from voltstack.sources.store import TableStore
 from voltstack.sources.tables import Staging
 
@@ -17,8 +17,9 @@ def test_incremental_upsert_second_run_changes_nothing(spark, sf_mid, tmp_path):
 
 def test_scd2_refresh_logs_both_dimensions(spark, sf_mid, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    out = {(r.dimension, r.change_type): r.changes
-           for r in merge_jobs.scd2_dimension_refresh(spark, sf_mid, store).collect()}
+    out, again = ({(r.dimension, r.change_type): r.changes
+                   for r in history_jobs.scd2_dimension_refresh(spark, sf_mid, store).collect()} for _ in range(2))
+    assert out == again and store.read("dim_bidding_zone_versions").filter("version_no = 3").isEmpty()
     assert {d for d, _ in out} <= {"dim_bidding_zone", "dim_socioeconomic_profile"}
     merged, log = merge_jobs.zone_merge(Staging(spark, sf_mid))
     assert log.filter("change_type = 'UPDATE'").count() == out.get(("dim_bidding_zone", "UPDATE"), 0)
