@@ -22,13 +22,13 @@ _PART_BITS = 15
 _SEEN_BITS, _SEEN_PARTS, _SHARED_BITS = 32, 64, 26
 
 
-def key_filter(keys: DataFrame, key: str) -> np.ndarray:
-    """Filter over the bigint column ``key``; nulls are left out."""
-    cell = F.shiftrightunsigned(F.col(key), 64 - CELL_BITS)
+def key_filter(keys: DataFrame, key: str, cell_bits: int = CELL_BITS) -> np.ndarray:
+    """Filter of 2**``cell_bits`` cells over the bigint column ``key``; nulls are left out."""
+    cell = F.shiftrightunsigned(F.col(key), 64 - cell_bits)
     parts = (keys.where(F.col(key).isNotNull())
              .groupBy(F.shiftright(cell, _PART_BITS).alias("part"))
              .agg(F.bitmap_construct_agg(cell.bitwiseAND(F.lit((1 << _PART_BITS) - 1).cast("long"))).alias("bits")))
-    bitmap = np.zeros((1 << CELL_BITS) // 8, np.uint8)
+    bitmap = np.zeros((1 << cell_bits) // 8, np.uint8)
     width = (1 << _PART_BITS) // 8
     for part, bits in parts.collect():
         bitmap[part * width:(part + 1) * width] = np.frombuffer(bytes(bits), np.uint8)

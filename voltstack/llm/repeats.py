@@ -17,33 +17,50 @@ equal strings still meet, and shards stay small whatever the documents share.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltstack.llm.bitmaps import maybe_in, shared_filter
-from voltstack.llm.blocks import ByteHashes, text_blocks
-from voltstack.llm.frames import discard, stored
+from voltstack.llm.bitmaps import key_filter, maybe_in, shared_filter
+from voltstack.llm.blocks import ByteHashes, mixed, text_blocks
+from voltstack.llm.frames import discard, short_batches, stored
 
 LENGTH = 400
 GRAM = 64
 SHARD_BYTES = 1 << 20
+# Text bytes that a task searches at once.
+BLOCK = 512 << 10
 
 # Most strings in a piece, for each time that segments are cut. Pieces of one string are equal if their anchors are.
 PIECE_STRINGS = (128, 32, 8, 1)
 
 _PLACE_BITS = 30  # of a gram's place in a block, which breaks ties between equal hashes
+_ANCHOR_BITS = 26  # filters of anchors have 2**26 cells
+_SENT_ROWS = 4096
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, ByteHashes]:
-    """First and last start of each run of strings that share an anchor, and the anchor's place and hash."""
+class Runs(NamedTuple):
+    """Strings that start in a row and share an anchor: first and last start, and the anchor's place and hash."""
+
+    first: np.ndarray
+    last: np.ndarray
+    place: np.ndarray
+    anchor: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Runs:
+        return Runs(*(x[kept] for x in self))
+
+
+def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[Runs, ByteHashes]:
+    """The segments of the texts in ``data``."""
     hashes = ByteHashes(data)
-    none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none.astype(np.uint64), hashes
+        none = np.zeros(0, np.int64)
+        return Runs(none, none, none, none.astype(np.uint64)), hashes
     grams = hashes.of_length(GRAM)
     low = np.uint64((1 << _PLACE_BITS) - 1)
     least, reach, span = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, LENGTH - GRAM + 1
@@ -60,35 +77,71 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     first, last = np.concatenate([[0], edges]), np.concatenate([edges - 1, [len(anchor) - 1]])
     inside = anchor[first] >= 0
     place = anchor[first[inside]]
-    return first[inside], last[inside], place, grams[place], hashes
+    return Runs(first[inside], last[inside], place, grams[place]), hashes
+
+
+def _cut(runs: Runs, hashes: ByteHashes, strings: int) -> Runs:
+    """Cut ``runs`` into pieces of up to ``strings`` strings, by how many bytes before the anchor these start.
+
+    All strings that start ``part * strings`` to ``part * strings + strings - 1``
+    bytes before the anchor hold the same bytes around it if they are equal; these
+    bytes, with the anchor, are the piece's new anchor.
+    """
+    low, high = (runs.place - runs.last) // strings, (runs.place - runs.first) // strings
+    times = high - low + 1
+    whole = runs.where(np.repeat(np.arange(len(times)), times))
+    part = np.repeat(high + np.cumsum(times) - times, times) - np.arange(len(whole.first))
+    end = whole.place - part * strings
+    begin = end - strings + 1
+    anchor = mixed(hashes.of(end, begin + LENGTH) + mixed(whole.anchor + part.astype(np.uint64)))
+    return Runs(np.maximum(whole.first, begin), np.minimum(whole.last, end), whole.place, anchor)
+
+
+def _levels(data: np.ndarray, offsets: np.ndarray, shared: np.ndarray, crowded: list[np.ndarray]) -> list[tuple[Runs, np.ndarray]]:
+    """The segments whose anchor may occur elsewhere, then their pieces, each with its name, a hash of its bytes.
+
+    Runs whose anchor is in the filter of their level are cut and count for the next level only.
+    """
+    runs, hashes = _segments(data, offsets)
+    runs = runs.where(maybe_in(shared, runs.anchor))
+    levels = []
+    for many, strings in zip(crowded, PIECE_STRINGS):
+        cut = maybe_in(many, runs.anchor)
+        levels.append(runs.where(~cut))
+        runs = _cut(runs.where(cut), hashes, strings)
+    return [(x, hashes.of(x.first, x.last + LENGTH) ^ (x.last - x.first + (level << 32)).astype(np.uint64)) for level, x in enumerate([*levels, runs])]
 
 
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, offsets in text_blocks(batches):
-        _, _, _, anchors, _ = _segments(data, offsets)
-        yield pa.RecordBatch.from_arrays([pa.array([anchors.view(np.int64)], pa.list_(pa.int64()))], ["anchors"])
-
-
-_PLACES = pa.list_(pa.struct([("text", pa.binary()), ("first", pa.int64()), ("last", pa.int64())]))
-
-
-def _shared_segments(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The segments whose anchor may occur elsewhere, each once for a block with all its places."""
-    for rows, data, offsets in text_blocks(batches):
-        first, last, place, anchors, hashes = _segments(data, offsets)
-        kept = maybe_in(shared, anchors)
-        first, last, place, anchors = first[kept], last[kept], place[kept], anchors[kept]
-        names = hashes.of(first, last + LENGTH) ^ (last - first).astype(np.uint64)
-        order = np.argsort(names, kind="stable")
-        names, starts = np.unique(names[order], return_index=True)
-        row = np.searchsorted(offsets, first, "right") - 1
-        keys, text = rows.column("key").to_pylist(), data.tobytes()
-        groups = np.split(order, starts[1:]) if len(names) else []
-        one = order[starts]
+    for _, data, offsets in text_blocks(batches, limit=BLOCK):
+        yield pa.RecordBatch.from_arrays([pa.array([_segments(data, offsets)[0].anchor.view(np.int64)], pa.list_(pa.int64()))], ["anchors"])
+
+
+def _places(batches: Iterable[pa.RecordBatch], shared: np.ndarray, crowded: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Where the runs of the last level stand."""
+    for rows, data, offsets in text_blocks(batches, limit=BLOCK):
+        runs, names = _levels(data, offsets, shared, crowded)[-1]
+        row = np.searchsorted(offsets, runs.first, "right") - 1
         yield pa.RecordBatch.from_arrays([
-            pa.array(anchors[one].view(np.int64)), pa.array(names.view(np.int64)), pa.array((place - first)[one]), pa.array([text[first[i]:last[i] + LENGTH] for i in one], pa.binary()),
-            pa.array([[{"text": keys[row[i]], "first": int(first[i] - offsets[row[i]]), "last": int(last[i] - offsets[row[i]])} for i in group] for group in groups], _PLACES)],
-            ["anchor", "name", "lead", "bytes", "places"])
+            pa.array(runs.anchor.view(np.int64)), pa.array(names.view(np.int64)), rows.column("key").take(pa.array(row)),
+            pa.array(runs.first - offsets[row]), pa.array(runs.last - offsets[row])], ["anchor", "name", "text", "first", "last"])
+
+
+def _bytes(batches: Iterable[pa.RecordBatch], shared: np.ndarray, crowded: list[np.ndarray], mixed_anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The bytes of the runs that must be compared. Those sent a short while ago are left out, so a common run is sent a few times only."""
+    recent = np.zeros(1 << 16, np.uint64)
+    for _, data, offsets in text_blocks(batches, limit=BLOCK):
+        for runs, names in _levels(data, offsets, shared, crowded):
+            names, one = np.unique(names, return_index=True)
+            slots = names >> np.uint64(48)
+            fresh = maybe_in(mixed_anchors, runs.anchor[one]) & (recent[slots] != names)
+            names, one = names[fresh], one[fresh]
+            recent[slots[fresh]] = names
+            for at in range(0, len(one), _SENT_ROWS):
+                some = runs.where(one[at:at + _SENT_ROWS])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(some.anchor.view(np.int64)), pa.array(names[at:at + _SENT_ROWS].view(np.int64)),
+                    pa.array([data[a:b].tobytes() for a, b in zip(some.first.tolist(), (some.last + LENGTH).tolist())], pa.binary())], ["anchor", "name", "bytes"])
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -147,74 +200,65 @@ def _repeats_in(names: list[int], texts: list[bytes]) -> pa.RecordBatch:
 
 
 def _sorted_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather whole anchors, which arrive in order, into shards of a bounded size."""
+    """Gather whole anchors, which arrive in order, into shards of a bounded size. Runs that arrive again are left out."""
     names, texts, size, last = [], [], 0, None
     for batch in batches:
         for anchor, name, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "name", "bytes"))):
-            if size > SHARD_BYTES and anchor != last:
+            if (anchor, name) == last:
+                continue
+            if size > SHARD_BYTES and anchor != last[0]:
                 yield _repeats_in(names, texts)
                 names, texts, size = [], [], 0
             names.append(name)
             texts.append(text)
-            size, last = size + len(text), anchor
+            size, last = size + len(text), (anchor, name)
     if names:
         yield _repeats_in(names, texts)
 
 
-def pieces(segments: DataFrame, strings: int) -> DataFrame:
-    """Cut ``segments`` into pieces of up to ``strings`` strings, by how many bytes before the anchor these start.
+def _repeats(texts: DataFrame) -> DataFrame:
+    """Runs of strings that start elsewhere too: their ``text``, and the ``first`` and ``last`` start.
 
-    ``lead`` is that number for a segment's first string. All strings that start
-    ``low`` to ``low + strings - 1`` bytes before the anchor hold the same bytes
-    around it if they are equal; these bytes are the piece's anchor.
+    Only places and hashes are kept and counted. Bytes move once, for anchors that
+    have different runs, of which one at least occurs once.
     """
-    lead, low = F.col("lead"), F.col("part") * strings
-    least = lead - F.octet_length("bytes") + LENGTH
-    parts = segments.withColumn("part", F.explode(F.sequence(F.floor(least / strings), F.floor(lead / strings))))
-    top, bottom = F.least(lead, low + strings - 1), F.greatest(least, low)
-    common = F.substring(F.col("bytes"), (lead - low + 1).cast("int"), F.lit(LENGTH - strings + 1))
-    cut = parts.select(F.xxhash64("anchor", "part", common).alias("common"), top.alias("top"),
-                       F.substring(F.col("bytes"), (lead - top + 1).cast("int"), (top - bottom + LENGTH).cast("int")).alias("piece"),
-                       F.transform("places", lambda x: F.struct(x["text"].alias("text"), (x["first"] + lead - top).alias("first"), (x["first"] + lead - bottom).alias("last"))).alias("moved"))
-    return cut.select(F.col("common").alias("anchor"), F.xxhash64("top", "piece").alias("name"), F.col("top").alias("lead"), F.col("piece").alias("bytes"), F.col("moved").alias("places"))
-
-
-def _repeats(segments: DataFrame, cuts: tuple[int, ...] = PIECE_STRINGS) -> DataFrame:
-    """Runs of strings that start elsewhere too: their ``text``, and the ``first`` and ``last`` start."""
-    counted = segments.groupBy("anchor", "name").agg(F.sum(F.size("places")).alias("times"), F.max(F.octet_length("bytes")).alias("size"))
-    mixed = stored(counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"), F.sum("size").alias("size"))
-                  .where("kinds > 1 AND least = 1").select("anchor", "size"))
-    crowded = mixed.where(F.col("size") > SHARD_BYTES).select("anchor")
-    cut = not crowded.isEmpty()
-    fitting = segments.join(F.broadcast(crowded), "anchor", "left_anti") if cut else segments
-    # The bytes move twice; each step is stored, so that what the one before moved is gone by then.
-    meeting = stored(fitting.select("anchor", "name", "bytes").join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "name"]))
-    found = stored(meeting.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shards, "name long, runs array<struct<first:bigint,last:bigint>>"))
-    discard(meeting)
-
-    # Strings of a segment that occurs twice are all repeats, whatever its shard found.
-    places = segments.select("name", F.explode("places").alias("place")).select("name", "place.*").distinct()
-    whole = places.join(counted.where("times > 1").select("name"), "name").select("text", "first", "last")
+    shared = shared_filter(texts.select("text").mapInArrow(_anchors, "anchors array<long>"))
+    levels, crowded, mixed_anchors = [], [], np.zeros(1, np.uint8)
+    while len(levels) == len(crowded):
+        level = stored(texts.mapInArrow(partial(_places, shared=shared, crowded=crowded), "anchor long, name long, text binary, first long, last long"))
+        levels.append(level)
+        counted = level.groupBy("anchor", "name").agg(F.count("*").alias("times"), F.max(F.col("last") - F.col("first") + LENGTH).alias("size"))
+        several = stored(counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"), F.sum("size").alias("size"))
+                         .where("kinds > 1 AND least = 1").select("anchor", "size"))
+        mixed_anchors = mixed_anchors | key_filter(several, "anchor", _ANCHOR_BITS)
+        many = several.where(F.col("size") > SHARD_BYTES)
+        if not many.isEmpty():
+            crowded.append(key_filter(many, "anchor", _ANCHOR_BITS))
+        discard(several)
+
+    sent = texts.select("text").mapInArrow(partial(_bytes, shared=shared, crowded=crowded, mixed_anchors=mixed_anchors), "anchor long, name long, bytes binary")
+    found = stored(sent.repartition("anchor").sortWithinPartitions("anchor", "name").mapInArrow(_sorted_shards, "name long, runs array<struct<first:bigint,last:bigint>>"))
+
+    # Strings of a run that occurs twice are all repeats, whatever its shard found.
+    places = reduce(DataFrame.unionByName, levels)
+    twice = places.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
+    places = places.select("name", "text", "first", "last").distinct()
+    whole = places.join(twice, "name").select("text", "first", "last")
     partly = (places.join(found, "name").select("text", F.col("first").alias("at"), F.explode("runs").alias("run"))
               .select("text", (F.col("at") + F.col("run.first")).alias("first"), (F.col("at") + F.col("run.last")).alias("last")))
-    repeats = whole.unionByName(partly)
-    if not cut:
-        return repeats
-    return repeats.unionByName(_repeats(stored(pieces(segments.join(F.broadcast(crowded), "anchor", "left_semi"), cuts[0])), cuts[1:]))
+    repeats = stored(whole.unionByName(partly))
+    discard(found, *levels)
+    return repeats
 
 
-def _merged(runs: Column) -> Column:
-    """Byte ranges (first, last exclusive) covered by the strings that start in ``runs``, joined where they touch."""
-    kind = "array<struct<first:bigint,last:bigint>>"
-
-    def add(seen: Column, run: Column) -> Column:
-        previous = F.element_at(seen, -1)
-        joined = F.struct(previous["first"].alias("first"), F.greatest(previous["last"], run["last"] + LENGTH).alias("last"))
-        fresh = F.struct(run["first"].alias("first"), (run["last"] + LENGTH).alias("last"))
-        return (F.when(F.size(seen) == 0, F.array(fresh)).when(run["first"] <= F.try_element_at(seen, F.lit(-1))["last"], F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(joined)))
-                .otherwise(F.concat(seen, F.array(fresh)))).cast(kind)
-
-    return F.aggregate(F.array_sort(runs), F.array().cast(kind), add)
+def _removed(repeats: DataFrame) -> DataFrame:
+    """For each text the byte ranges (``first``, ``last`` exclusive) that its ``repeats`` cover, joined where they touch."""
+    so_far = Window.partitionBy("text").orderBy("first")
+    before = F.max("last").over(so_far.rowsBetween(Window.unboundedPreceding, -1)) + LENGTH
+    ranges = (repeats.withColumn("fresh", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+              .withColumn("range", F.sum("fresh").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("text", "range").agg(F.min("first").alias("first"), (F.max("last") + LENGTH).alias("last")))
+    return ranges.groupBy("text").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
 
 
 def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -225,18 +269,20 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     for each other. Null texts count as empty; texts below 400 bytes stay whole.
     Segments are told apart by 64-bit hashes.
     """
+    short_batches(documents.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(F.unhex(F.md5(text)).alias("key"), text.alias("text"))
-    shared = shared_filter(texts.select("text").mapInArrow(_anchors, "anchors array<long>"))
-    segments = stored(texts.mapInArrow(partial(_shared_segments, shared=shared),
-                                      "anchor long, name long, lead long, bytes binary, places array<struct<text:binary,first:bigint,last:bigint>>"))
-    removed = _repeats(segments).groupBy("text").agg(_merged(F.collect_set(F.struct("first", "last"))).alias("removed"))
+    removed = _removed(_repeats(texts))
 
     data = F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8")
     joined = (documents.select(F.col(id_column).alias("id"), data.alias("data"), F.unhex(F.md5(data)).alias("text")).join(removed, "text", "left")
               .withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<first:bigint,last:bigint>>"))))
-    start = F.struct(F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("upto"))
-    end = F.array(F.struct(F.octet_length("data").cast("long").alias("first"), F.lit(0).cast("long").alias("last")))
-    kept = F.aggregate(F.concat("removed", end), start, lambda seen, cut: F.struct(
-        F.concat(seen["kept"], F.substring(F.col("data"), (seen["upto"] + 1).cast("int"), (cut["first"] - seen["upto"]).cast("int"))).alias("kept"), cut["last"].alias("upto")), lambda seen: seen["kept"])
+    ends = F.concat("removed", F.array(F.struct(F.octet_length("data").cast("long").alias("first"), F.lit(0).cast("long").alias("last"))))
+
+    def between(end: Column, i: Column) -> Column:
+        """The bytes from the removed range before to this one, in hexadecimal digits, which can be joined in one go."""
+        begin = F.coalesce(F.get("removed", i - 1)["last"], F.lit(0))
+        return F.hex(F.substring(F.col("data"), (begin + 1).cast("int"), (end["first"] - begin).cast("int")))
+
+    kept = F.unhex(F.array_join(F.transform(ends, between), ""))
     return joined.select(F.col("id").alias(id_column), F.octet_length("data").cast("long").alias("n_bytes"), "removed", F.when(F.size("removed") > 0, kept).otherwise(F.col("data")).alias("kept"))
