@@ -162,6 +162,23 @@ def test_fallback_takes_lowest_priority_with_data(spark):
     assert chosen == {"c/1": 11}
 
 
+def test_weather_without_time_zone_is_quarantined(spark, tmp_path):
+    from voltstack.plans import payload_jobs
+    from voltstack.sources.store import TableStore
+
+    def hours(**more):
+        return json.dumps({"hourly": {"time": ["2024-03-01T00:00", "2024-03-01T01:00"], "temperature_2m": [4.0, 6.0]}, **more})
+
+    landed(spark, [(1, "weather", "weather/2024/ES_A", 1, hours(timezone="Europe/Madrid")),
+                   (2, "weather", "weather/2024/ES_B", 1, hours()), (3, "weather", "weather/2024/ES_C", 1, hours(timezone=" ")),
+                   (4, "weather", "weather/2024/ES_D", 1, "{")]).write.parquet(f"{tmp_path}/landed_payloads.parquet")
+    store = TableStore.of(spark, str(tmp_path))
+    staged = payload_jobs.weather_staging_load(spark, str(tmp_path), store).collect()
+    assert sorted((r.subzone_code, r.timestamp_utc.hour, r.temperature_max) for r in staged) == [("ES_A", 0, 6), ("ES_A", 23, 6)]
+    reasons = {r.payload_id: r.reason for r in store.read("staging_weather_quarantine").collect()}
+    assert reasons == {2: "no time zone", 3: "no time zone", 4: "unparseable"}
+
+
 def test_weather_decode_matches_sql(spark, sf_mid, odd_dir):
     from tests.oracle import compare
     from voltstack.plans import payload_jobs

@@ -184,12 +184,17 @@ def weather_staged_rows(parsed: DataFrame) -> DataFrame:
 
 
 def weather_staging_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Decode landed hourly weather into staged city-hour rows; quarantine ragged or unparseable payloads."""
+    """Decode landed hourly weather into staged city-hour rows; quarantine ragged or unparseable payloads.
+
+    Payloads without a time zone are quarantined too, as their hours have no place in UTC.
+    """
     st = _staging(spark, data_dir)
     store = store or TableStore.of(spark, data_dir)
     parsed = P.parse_weather(landed(st))
+    unplaced = (F.col("status") == "ok") & (F.trim(F.coalesce("timezone", F.lit(""))) == "")
+    parsed = parsed.withColumn("status", F.when(unplaced, "no time zone").otherwise(F.col("status")))
     staged = store.replace(weather_staged_rows(parsed), "staging_weather")
-    store.replace(parsed.filter(F.col("status").isin("ragged", "unparseable"))
+    store.replace(parsed.filter(F.col("status").isin("ragged", "unparseable", "no time zone"))
                   .select("payload_id", "request_key", F.col("status").alias("reason")),
                   "staging_weather_quarantine")
     return staged
