@@ -101,3 +101,8 @@ def test_fact_refresh_replayed_batch_changes_nothing(spark, sf_mid, tmp_path):
     twice = SJ.fact_refresh_result(store, "fact")
     assert n > 0 and twice.count() == n
     assert once.exceptAll(twice).count() == 0
+
+
+def test_fact_rows_repeat_for_cities_after_they_are_dealt_out(spark, sf_mid):
+    plan = warehouse_jobs.Warehouse(spark, sf_mid).fact_rows(by_month=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("hashpartitioning(date_format(")
