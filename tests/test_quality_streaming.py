@@ -106,3 +106,8 @@ def test_fact_refresh_replayed_batch_changes_nothing(spark, sf_mid, tmp_path):
 def test_fact_rows_repeat_for_cities_after_they_are_dealt_out(spark, sf_mid):
     plan = warehouse_jobs.Warehouse(spark, sf_mid).fact_rows(by_month=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate inline") < plan.index("hashpartitioning(date_format(")
+
+
+def test_null_report_is_kept_for_gate_and_caller(spark, sf_mid, tmp_path):
+    report = warehouse_jobs.null_repair(spark, sf_mid, TableStore(spark, str(tmp_path / "store")))
+    assert "InMemoryTableScan" in report._jdf.queryExecution().executedPlan().toString()
