@@ -111,3 +111,14 @@ def test_fact_rows_repeat_for_cities_after_they_are_dealt_out(spark, sf_mid):
 def test_null_report_is_kept_for_gate_and_caller(spark, sf_mid, tmp_path):
     report = warehouse_jobs.null_repair(spark, sf_mid, TableStore(spark, str(tmp_path / "store")))
     assert "InMemoryTableScan" in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grid_append_logs_only_rows_landed_earlier(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    handle = SJ.grid_append_handler(store, "grid")
+    for i, (landed, quantity) in enumerate([("02", 5), ("03", 6), ("01", 7)]):  # readings made up for the test
+        handle(spark.sql(f"""SELECT TIMESTAMP_NTZ'2024-03-01 00:00:00' AS timestamp, 'Z' AS zone_code, 'forecast' AS data_type,
+            CAST(NULL AS string) AS generation_type, CAST({quantity} AS decimal(15,2)) AS quantity,
+            TIMESTAMP_NTZ'2024-03-{landed} 00:00:00' AS loaded_at"""), i)
+    assert sorted(int(r.quantity) for r in store.read_appended("grid", SJ.GRID_LOG_SCHEMA).collect()) == [5, 7]
+    assert [int(r.quantity) for r in SJ.grid_append_result(store, "grid").collect()] == [7]

@@ -31,10 +31,15 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, trigger_once: bool =
 
 # ---------------------------------------------------------------- grid append
 def grid_append_handler(store: TableStore, table: str):
+    """Per micro-batch: append the first landed row of each key whose logged rows, if any, landed later."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = first_landed(batch)
         log = store.read_appended(table, GRID_LOG_SCHEMA)
-        store.append(_new_rows(candidates, log, READING_KEY + ["loaded_at", "quantity"]), table)
+        landed = F.struct("loaded_at", F.col("quantity").isNull().alias("no_quantity"), "quantity")
+        both = (batch.select(*READING_KEY, landed.alias("new"))
+                .unionByName(log.select(*READING_KEY, landed.alias("old")), allowMissingColumns=True))
+        first = both.groupBy(*READING_KEY).agg(F.min("new").alias("new"), F.min("old").alias("old"))
+        better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
+        store.append(first.filter(better).select(*READING_KEY, "new.quantity", "new.loaded_at"), table)
     return handle
 
 
