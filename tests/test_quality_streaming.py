@@ -122,3 +122,11 @@ def test_grid_append_logs_only_rows_landed_earlier(spark, tmp_path):
             TIMESTAMP_NTZ'2024-03-{landed} 00:00:00' AS loaded_at"""), i)
     assert sorted(int(r.quantity) for r in store.read_appended("grid", SJ.GRID_LOG_SCHEMA).collect()) == [5, 7]
     assert [int(r.quantity) for r in SJ.grid_append_result(store, "grid").collect()] == [7]
+
+
+def test_new_readings_are_found_with_one_shuffle(spark):
+    readings = spark.range(9).selectExpr("id", "'DE' AS country")
+    new = SJ._new_rows(readings.unionByName(readings), readings.filter("id < 4"), ["id"], ["country"])
+    assert sorted(r.id for r in new.collect()) == [4, 5, 6, 7, 8]
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1

@@ -14,12 +14,15 @@ GRID_LOG_SCHEMA = ("timestamp timestamp_ntz, zone_code string, data_type string,
                    "quantity decimal(15,2), loaded_at timestamp_ntz")
 
 
-def _new_rows(batch: DataFrame, log: DataFrame, identity: list[str]) -> DataFrame:
-    cond = None
-    for k in identity:
-        part = batch[k].eqNullSafe(log[k])
-        cond = part if cond is None else cond & part
-    return batch.join(log.select(*identity), cond, "left_anti")
+def _new_rows(batch: DataFrame, log: DataFrame, identity: list[str], rest: list[str]) -> DataFrame:
+    """One row of ``batch`` per ``identity`` that ``log`` lacks, with the greatest ``rest``; NULLs are equal.
+
+    Both are grouped together, so each is shuffled once.
+    """
+    both = (batch.select(*identity, F.struct(*rest).alias("_rest"), F.lit(False).alias("_logged"))
+            .unionByName(log.select(*identity, F.lit(True).alias("_logged")), allowMissingColumns=True))
+    found = both.groupBy(*identity).agg(F.max("_rest").alias("_rest"), F.max("_logged").alias("_logged"))
+    return found.filter(~F.col("_logged")).select(*identity, "_rest.*")
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True):
@@ -115,28 +118,26 @@ READINGS_LOG_SCHEMA = ("timestamp timestamp_ntz, quantity decimal(15,2), zone_co
 def fact_refresh_handler(store: TableStore, warehouse, readings_table: str, fact_table: str):
     """Per micro-batch: log the readings, rebuild the fact rows of the zone-hours they touch.
 
-    The readings log is partitioned by reading day and the touched zone-hours
-    are joined on (reading_day, timestamp, zone_code), so dynamic partition
-    pruning reads only the days a batch touches, not the whole log.
+    The readings log is partitioned by reading day, and joining the days that a
+    batch touches lets dynamic partition pruning read only those, not the whole
+    log. The join with the touched zone-hours leaves the readings where the fact
+    needs them, so they are not shuffled again.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("timestamp", "quantity", "zone_code", "zone_name", "country", "data_type",
-                            "generation_type", "loaded_at")
         log = store.read_appended(readings_table, READINGS_LOG_SCHEMA)
-        fresh = _new_rows(rows.distinct(), log, ["timestamp", "zone_code", "data_type", "generation_type",
-                                                 "loaded_at", "quantity"])
+        fresh = _new_rows(batch, log, READING_KEY + ["loaded_at", "quantity"], ["country", "zone_name"])
         store.append(fresh.withColumn("batch_id", F.lit(batch_id)).withColumn("reading_day", F.to_date("timestamp")),
                      readings_table, partition_by=["reading_day"])
         log = store.read_appended(readings_table, READINGS_LOG_SCHEMA)
         touched = (log.filter(F.col("batch_id") == batch_id)
                    .select("reading_day", "timestamp", "zone_code").distinct())
-        affected = (log.join(touched, ["reading_day", "timestamp", "zone_code"], "left_semi")
+        days = F.broadcast(touched.select("reading_day").distinct())
+        affected = (log.join(days, "reading_day", "left_semi").join(touched, list(E.ZONE_HOUR), "left_semi")
                     .drop("batch_id", "reading_day"))
         logged = store.read_appended(fact_table, FACT_LOG_SCHEMA).filter(F.col("batch_id") == batch_id)
         if logged.limit(1).count() > 0:
             return  # this batch's refresh was logged before a restart
-        current = E.current_by_zone_hour(affected)
-        fact = warehouse.fact_rows(energy=warehouse.energy(current)).select(*FACT_REFRESH_COLUMNS)
+        fact = warehouse.fact_rows(energy=warehouse.energy(E.current_readings(affected))).select(*FACT_REFRESH_COLUMNS)
         store.append(fact.withColumn("batch_id", F.lit(batch_id)), fact_table, partition_by=["batch_id"])
     return handle
 
