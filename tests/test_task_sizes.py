@@ -27,3 +27,13 @@ def test_generation_by_type_groups_once(spark):
     assert got == {(0, "Z1"): (5, None), (1, "Z1"): (None, -3), (1, "Z2"): (None, None)}
     plan = wide._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Aggregate(") == 2  # partial and final
+
+
+def test_rows_are_written_by_month_without_sorting_them(spark, tmp_path):
+    apply_job_conf(spark)
+    spark.sql(f"CREATE TABLE by_month (id bigint, month string) USING parquet PARTITIONED BY (month) LOCATION '{tmp_path}/by_month'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_month SELECT id, CAST(id % 3 AS string) FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE by_month")
+    assert "WriteFiles" in plan and "Sort" not in plan
