@@ -1,7 +1,9 @@
 """What one task holds stays bounded while tables grow."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from voltstack.llm.blocks import word_hashes
 from voltstack.operators import energy as E
 from voltstack.session import apply_job_conf
 
@@ -37,3 +39,9 @@ def test_rows_are_written_by_month_without_sorting_them(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE by_month")
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_words_are_hashed_for_a_bounded_part_of_the_texts_at_once():
+    texts = pa.array(["some words " * 10_000] * 12)
+    parts = [rows for rows, _, _ in word_hashes(texts)]
+    assert [r.start for r in parts] == [0, 4, 8] and parts[-1].stop == 12
