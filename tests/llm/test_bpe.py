@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voltstack.llm.bpe import TokenAutomaton, decode, encode, tokenizer_path
+from voltstack.llm import bpe
+from voltstack.llm.bpe import TokenAutomaton, WordEncoder, decode, encode, tokenizer_path
 
 
 def texts():
@@ -37,6 +38,18 @@ def test_same_tokens_and_texts_as_the_library(spark):
         assert found[i] == (tokens, library.decode(tokens, skip_special_tokens=False)), repr(text)
 
 
+def test_rare_words_neither_pile_up_nor_drive_out_common_ones(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
+    words, met = WordEncoder(tokenizer_path()), []
+    monkeypatch.setattr(words, "path", lambda word, path=words.path: met.append(word) or path(word))
+    for i in range(1000):
+        rare = "".join("abcdefghij"[int(d)] for d in str(i))
+        assert words["common"] and words[f"x{rare}"]
+        assert len(words) + len(words.before) <= 100
+    assert met.count(b"common") == 1
+    assert words["long," * 100] and "long," * 100 not in words
+
+
 def merged(word, merges):
     """Plain byte-pair encoding: each merge in turn, from left to right."""
     for a, b, c in merges:
