@@ -1,8 +1,12 @@
 """What one task holds stays bounded while tables grow."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from voltstack.llm import blocks
 from voltstack.llm.blocks import word_hashes
 from voltstack.operators import energy as E
 from voltstack.session import apply_job_conf
@@ -45,3 +49,15 @@ def test_words_are_hashed_for_a_bounded_part_of_the_texts_at_once():
     texts = pa.array(["some words " * 10_000] * 12)
     parts = [rows for rows, _, _ in word_hashes(texts)]
     assert [r.start for r in parts] == [0, 4, 8] and parts[-1].stop == 12
+
+
+def test_hashing_a_block_takes_memory_in_proportion():
+    data = np.zeros(blocks.HASHED_BYTES - 1, np.uint8)
+    blocks._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        blocks.ByteHashes(data)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(data)
