@@ -50,6 +50,25 @@ def test_rare_words_neither_pile_up_nor_drive_out_common_ones(monkeypatch):
     assert words["long," * 100] and "long," * 100 not in words
 
 
+def test_short_tokens_are_known_from_the_next_bytes_without_a_search(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_STARTS", 40, raising=False)
+    searched = []
+
+    class Searched(dict):
+        def get(self, key, default=None):
+            searched.append(key)
+            return super().get(key, default)
+
+    library, words = Tokenizer.from_file(tokenizer_path()), WordEncoder(tokenizer_path())
+    words.inner = Searched(words.inner)
+    rng = random.Random(5)
+    for _ in range(500):
+        word = "".join(rng.choices("abcdeinorstuhwyl", k=rng.randrange(1, 14)))
+        assert list(words[word]) == library.encode(word, add_special_tokens=False).ids
+    assert searched and min(map(len, searched)) > 3
+    assert len(words.starts) <= 40
+
+
 def merged(word, merges):
     """Plain byte-pair encoding: each merge in turn, from left to right."""
     for a, b, c in merges:
