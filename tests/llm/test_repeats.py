@@ -62,5 +62,15 @@ def test_shards_stay_small_when_many_texts_share_a_line(spark, monkeypatch):
     assert [result[i] for i in range(len(texts))] == [right[3] for right in expected(texts)]
 
 
+def test_places_are_kept_as_plain_numbers(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(repeats, "stored", lambda frame, store=repeats.stored: kept.append(frame.dtypes) or store(frame))
+    line = "".join(random.Random(8).choices("abcdefgh ", k=500))
+    result = {r.doc_id: bytes(r.kept) for r in without_repeats(spark.createDataFrame([(1, line + "x"), (2, "y" + line), (3, "z")], "doc_id int, text string")).collect()}
+    assert result == {1: b"x", 2: b"y", 3: b"z"}
+    places = [dict(types) for types in kept if "text" in dict(types)]
+    assert len(places) > 1 and all(set(types.values()) == {"bigint"} for types in places)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id int, text string")).collect() == []
